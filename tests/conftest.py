@@ -1,7 +1,11 @@
 import os
+import time
 
 import pytest
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from vellum.session import build_session
 
 

@@ -88,8 +88,15 @@ def url_authority(c) -> Column:
 
 
 def url_host(c) -> Column:
-    """Host of a URL, lower-cased, without port; NULL if the URL cannot be parsed."""
-    return F.lower(F.try_parse_url(_col(c), F.lit("HOST")))
+    """Host of a URL: the authority (after ``scheme://`` up to ``/``, ``?`` or ``#``) without
+    user info and port, lower-cased; NULL when there is no ``scheme://`` or no host.
+
+    Read off the text rather than through a strict URI parser, so a path holding spaces
+    or non-ASCII letters still has its host.
+    """
+    auth = F.regexp_extract(_col(c), r"^[^:/?#]+://([^/?#]*)", 1)
+    host = F.lower(F.regexp_replace(F.regexp_replace(auth, r"^.*@", ""), r":[0-9]*$", ""))
+    return F.when(host != "", host)
 
 
 def authority_host(c) -> Column:
