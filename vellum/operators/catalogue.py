@@ -89,61 +89,101 @@ def graph_nodes(current: DataFrame) -> DataFrame:
                     F.to_json("node").alias("node_json")))
 
 
-def _parts_with_search(nodes: DataFrame) -> DataFrame:
-    parts = nodes.where((jsonld.string_field("node", "@type") == "Part")
-                        & jsonld.string_field("node", "file").isNotNull())
-    return parts.select(
-        F.col("doc_uri").alias("version_uri"),
-        F.col("pos").cast("int").alias("pos"),
-        jsonld.string_field("node", "file").alias("file_uri"),
-        jsonld.string_field("node", "@id").alias("node_id"),
-        jsonld.string_field("node", "downloadURL").alias("download_url"),
-        jsonld.integer_field("node", "byteSize").alias("byte_size"),
-        jsonld.checksum_search("node").alias("_search"),
-        "doc_id",
-    )
+_EMPTY_ITEMS = "cast(array() as array<variant>)"
 
 
-PART_COLUMNS = ("version_uri", "pos", "file_uri", "node_id", "download_url", "byte_size", "checksum")
+def _tagged(items: Column, kind: str) -> Column:
+    """Array items tagged with their kind and 0-based position."""
+    return F.transform(items, lambda x, i: F.struct(F.lit(kind).alias("kind"), i.alias("pos"), x.alias("item")))
 
 
-def parts_from_nodes(nodes: DataFrame, current: DataFrame) -> DataFrame:
-    """Part rows from a node table, settling competing checksum hits from original text.
+def _edge_entries(doc: Column, graph: Column, key: str, scalar_rejects: bool, kind: str) -> Column:
+    """Tagged edge items under ``key`` of the top-level object and every object node.
 
-    Most nodes declare at most one hash and are settled by native expressions. Nodes
-    where several hashes compete are split off by a filter and re-read from the original
-    document text with an Arrow-batched function; only those rows (and their documents)
-    take the Python route.
+    A list is taken item by item, a single object as a one-item list. Any other value
+    gives nothing; with ``scalar_rejects`` it voids every edge of the document.
     """
-    searched = _parts_with_search(nodes)
-    plain = (searched.where(~F.col("_search.needs_walk"))
-                     .withColumn("checksum", F.col("_search.checksum")))
-    walk = (searched.where(F.col("_search.needs_walk"))
-                    .join(current.select("doc_id", "body"), "doc_id")
-                    .withColumn("checksum", jsonld.walk_checksum("body", "pos")))
-    return plain.select(*PART_COLUMNS).unionByName(walk.select(*PART_COLUMNS))
+    top = F.when(jsonld.vtype(doc).startswith("OBJECT"), F.array(doc)).otherwise(F.expr(_EMPTY_ITEMS))
+    holders = F.concat(top, F.filter(F.coalesce(graph, F.expr(_EMPTY_ITEMS)),
+                                     lambda n: jsonld.vtype(n).startswith("OBJECT")))
+    values = F.filter(F.transform(holders, lambda h: jsonld.field(h, key)), lambda v: v.isNotNull())
+    items = F.flatten(F.transform(values, lambda v: _tagged(F.coalesce(jsonld.as_items(v), F.expr(_EMPTY_ITEMS)),
+                                                            kind)))
+    if not scalar_rejects:
+        return items
+    bad = F.exists(values, lambda v: ~(jsonld.vtype(v).startswith("ARRAY") | jsonld.vtype(v).startswith("OBJECT")))
+    return F.when(bad, F.filter(items, lambda x: F.lit(False))).otherwise(items)
+
+
+FLAT_COLUMNS = ("kind", "parent_uri", "pos", "child_uri", "node_id", "download_url", "byte_size", "checksum")
+PART_COLUMNS = ("version_uri", "pos", "file_uri", "node_id", "download_url", "byte_size", "checksum")
 
 
-def catalogue_parts(current: DataFrame) -> DataFrame:
-    """Every Part node of every current document (``@type`` exactly ``"Part"``, ``file`` a
-    string) with its declared checksum. Order and duplicates are kept (key: version_uri, pos)."""
-    return parts_from_nodes(node_table(parsed_documents(current)), current)
+def flatten_catalogue(current: DataFrame) -> DataFrame:
+    """Parts, group->artifact edges and artifact->version edges of every current
+    document in one pass: each document is parsed once and exploded once.
 
+    Columns: kind (``part`` / ``artifact`` / ``version``), parent_uri (the document URI),
+    pos, child_uri (file, artifact or version URI), node_id, download_url, byte_size,
+    checksum (parts only).
 
-def _edge_holders(parsed: DataFrame, key: str) -> DataFrame:
-    """Objects of accepted documents carrying ``key``: the top-level object itself and the
-    object items of its graph. Columns doc_uri, value (VARIANT under key)."""
-    accepted = parsed.where(F.col("reason").isNull())
-    top = (accepted.where(jsonld.vtype("doc").startswith("OBJECT"))
-                   .select("doc_uri", jsonld.field("doc", key).alias("value")))
-    inner = (node_table(parsed)
-             .where(jsonld.vtype("node").startswith("OBJECT"))
-             .select("doc_uri", jsonld.field("node", key).alias("value")))
-    return top.unionByName(inner).where(F.col("value").isNotNull())
+    The checksum of most parts is settled by native expressions. Parts where several
+    hashes compete are split off by a filter and re-read from the original document
+    text with an Arrow-batched function; only those rows take the Python route.
+    """
+    parsed = parsed_documents(current).where(F.col("reason").isNull())
+    graph = jsonld.graph_items("doc")
+    entries = F.concat(
+        _tagged(F.coalesce(graph, F.expr(_EMPTY_ITEMS)), "node"),
+        _edge_entries(F.col("doc"), graph, GROUP_EDGE_KEY, True, "artifact"),
+        _edge_entries(F.col("doc"), graph, ARTIFACT_EDGE_KEY, False, "version"))
+    e = parsed.select("doc_uri", "doc_id", F.explode(entries).alias("e")) \
+              .select("doc_uri", "doc_id", F.col("e.kind").alias("kind"), F.col("e.pos").alias("pos"),
+                      F.col("e.item").alias("item"))
+    item_id = jsonld.string_field("item", "@id")
+    is_part = ((F.col("kind") == "node") & (jsonld.string_field("item", "@type") == "Part")
+               & jsonld.string_field("item", "file").isNotNull())
+    is_artifact = ((F.col("kind") == "artifact") & (item_id != "")
+                   & (F.size(identifier_pieces(item_id)) <= 4))
+    is_version = (F.col("kind") == "version") & item_id.isNotNull()
+    kept = e.where(is_part | is_artifact | is_version)
+    search = F.when(F.col("kind") == "node", jsonld.checksum_search("item"))
+    rows = kept.select(
+        F.when(F.col("kind") == "node", F.lit("part")).otherwise(F.col("kind")).alias("kind"),
+        F.col("doc_uri").alias("parent_uri"), F.col("pos").cast("int").alias("pos"),
+        F.when(F.col("kind") == "node", jsonld.string_field("item", "file")).otherwise(item_id).alias("child_uri"),
+        F.when(F.col("kind") == "node", item_id).alias("node_id"),
+        F.when(F.col("kind") == "node", jsonld.string_field("item", "downloadURL")).alias("download_url"),
+        F.when(F.col("kind") == "node", jsonld.integer_field("item", "byteSize")).alias("byte_size"),
+        search.alias("_search"), "doc_id")
+    walk_flag = F.coalesce(F.col("_search.needs_walk"), F.lit(False))
+    plain = rows.where(~walk_flag).withColumn("checksum", F.col("_search.checksum"))
+    walk = (rows.where(walk_flag)
+                .join(current.select("doc_id", "body"), "doc_id")
+                .withColumn("checksum", jsonld.walk_checksum("body", "pos")))
+    return plain.select(*FLAT_COLUMNS).unionByName(walk.select(*FLAT_COLUMNS))
+
+
+def parts_of(flat: DataFrame) -> DataFrame:
+    return flat.where(F.col("kind") == "part").select(
+        F.col("parent_uri").alias("version_uri"), "pos", F.col("child_uri").alias("file_uri"),
+        "node_id", "download_url", "byte_size", "checksum")
+
+
+def artifact_edges_of(flat: DataFrame) -> DataFrame:
+    return flat.where(F.col("kind") == "artifact").select(
+        F.col("parent_uri").alias("group_uri"), "pos", F.col("child_uri").alias("artifact_uri"))
+
+
+def version_edges_of(flat: DataFrame) -> DataFrame:
+    return flat.where(F.col("kind") == "version").select(
+        F.col("parent_uri").alias("artifact_uri"), "pos", F.col("child_uri").alias("version_uri"))
 
 
-def _edge_items(holders: DataFrame) -> DataFrame:
-    return holders.select("doc_uri", F.posexplode(jsonld.as_items("value")).alias("pos", "item"))
+def catalogue_parts(current: DataFrame) -> DataFrame:
+    """Every Part node of every current document (``@type`` exactly ``"Part"``, ``file`` a
+    string) with its declared checksum. Order and duplicates are kept (key: version_uri, pos)."""
+    return parts_of(flatten_catalogue(current))
 
 
 def artifact_edges(current: DataFrame) -> DataFrame:
@@ -153,26 +193,14 @@ def artifact_edges(current: DataFrame) -> DataFrame:
     (no rows at all from it). Items must be objects with a non-empty string ``@id`` of at
     most four identifier pieces; longer (version) URIs are dropped.
     """
-    holders = _edge_holders(parsed_documents(current), GROUP_EDGE_KEY)
-    t = jsonld.vtype("value")
-    bad_docs = holders.where(~(t.startswith("ARRAY") | t.startswith("OBJECT"))).select("doc_uri")
-    items = (_edge_items(holders.join(bad_docs, "doc_uri", "left_anti"))
-             .withColumn("artifact_uri", jsonld.string_field("item", "@id")))
-    return (items.where((F.col("artifact_uri") != "")
-                        & (F.size(identifier_pieces("artifact_uri")) <= 4))
-                 .select(F.col("doc_uri").alias("group_uri"), F.col("pos").cast("int").alias("pos"),
-                         "artifact_uri"))
+    return artifact_edges_of(flatten_catalogue(current))
 
 
 def version_edges(current: DataFrame) -> DataFrame:
     """Versions each artifact document names under ``cat:hasVersion`` (list or single
     object; other values give nothing). Items are objects with a string ``@id``; repeated
     references stay separate rows."""
-    holders = _edge_holders(parsed_documents(current), ARTIFACT_EDGE_KEY)
-    items = _edge_items(holders).withColumn("version_uri", jsonld.string_field("item", "@id"))
-    return (items.where(F.col("version_uri").isNotNull())
-                 .select(F.col("doc_uri").alias("artifact_uri"), F.col("pos").cast("int").alias("pos"),
-                         "version_uri"))
+    return version_edges_of(flatten_catalogue(current))
 
 
 def checksum_map(parts: DataFrame) -> DataFrame:

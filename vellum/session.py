@@ -53,16 +53,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     shared file system). Only when the session has none (local runs and tests) is a
     fresh local folder made and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="vellum-checkpoint-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return spark.sparkContext.getCheckpointDir() or local
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="vellum-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
