@@ -14,7 +14,7 @@ import json
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -104,39 +104,38 @@ def graph_items(v) -> Column:
 # Declared checksum of a node
 # ---------------------------------------------------------------------------------------
 
-def _key_search(node: Column, key: str) -> tuple[Column, Column]:
-    """(number of hash hits, the hit when there is exactly one) under one key."""
-    sub = field(node, key)
-    t = vtype(sub)
-    as_text = F.try_variant_get(sub, "$", "string")
-    text_hit = F.regexp_extract(as_text, HASH_TEXT, 1)
-    container = t.startswith("OBJECT") | t.startswith("ARRAY")
-    hits = F.regexp_extract_all(F.to_json(sub), F.lit(HASH_VALUE_IN_JSON), 1)
-    n = (F.when(t == "STRING", F.when(text_hit != "", 1).otherwise(0))
-         .when(container, F.size(hits))
-         .otherwise(0))
-    one = (F.when(t == "STRING", F.when(text_hit != "", text_hit))
-           .when(container & (F.size(hits) == 1), F.get(hits, 0)))
-    return n, one
-
-
-def checksum_search(node) -> Column:
-    """Struct(checksum, needs_walk) for a Part node given as VARIANT.
+def with_checksum(df: DataFrame, node: str, when: Column | None = None) -> DataFrame:
+    """Add ``checksum`` and ``needs_walk`` for the Part node in column ``node`` (VARIANT).
 
     The first key (``CHECKSUM_KEYS`` order) with at least one hash hit decides. With one
     hit the answer is that hit whatever the search order. With several hits the answer
     depends on key order in the original text, which VARIANT does not keep: the row is
     flagged ``needs_walk`` and :func:`walk_checksum` settles it from the original text.
+
+    Built as a few narrow projections (each key's value, then its hits, then the pick)
+    so every sub-expression is computed once and the stage stays within code generation
+    limits. ``when`` restricts the search to some rows (others get NULL).
     """
-    node = _col(node)
-    result = F.struct(F.lit(None).cast("string").alias("checksum"), F.lit(False).alias("needs_walk"))
-    for key in reversed(CHECKSUM_KEYS):
-        n, one = _key_search(node, key)
-        result = F.when(n == 1, F.struct(one.alias("checksum"), F.lit(False).alias("needs_walk"))) \
-                  .when(n > 1, F.struct(F.lit(None).cast("string").alias("checksum"),
-                                        F.lit(True).alias("needs_walk"))) \
-                  .otherwise(result)
-    return result
+    keys = list(enumerate(CHECKSUM_KEYS))
+    cond = when if when is not None else F.lit(True)
+    df = df.select("*", *[F.when(cond, field(node, key)).alias(f"_cv{i}") for i, key in keys])
+    df = df.select("*", *[vtype(f"_cv{i}").alias(f"_ct{i}") for i, _ in keys])
+    df = df.select("*", *[
+        F.regexp_extract(F.when(F.col(f"_ct{i}") == "STRING", F.try_variant_get(f"_cv{i}", "$", "string")),
+                         HASH_TEXT, 1).alias(f"_cs{i}") for i, _ in keys], *[
+        F.when(F.col(f"_ct{i}").startswith("OBJECT") | F.col(f"_ct{i}").startswith("ARRAY"),
+               F.regexp_extract_all(F.to_json(f"_cv{i}"), F.lit(HASH_VALUE_IN_JSON), 1)).alias(f"_ch{i}")
+        for i, _ in keys])
+    df = df.select("*", *[F.coalesce(F.when(F.col(f"_cs{i}") != "", 1), F.size(f"_ch{i}"), F.lit(0))
+                          .alias(f"_cn{i}") for i, _ in keys])
+    checksum = F.lit(None).cast("string")
+    walk = F.lit(False)
+    for i, _ in reversed(keys):
+        one = F.when(F.col(f"_cs{i}") != "", F.col(f"_cs{i}")).otherwise(F.get(f"_ch{i}", 0))
+        checksum = F.when(F.col(f"_cn{i}") == 1, one).when(F.col(f"_cn{i}") > 1, F.lit(None)).otherwise(checksum)
+        walk = F.when(F.col(f"_cn{i}") == 1, F.lit(False)).when(F.col(f"_cn{i}") > 1, F.lit(True)).otherwise(walk)
+    helpers = [f"_c{k}{i}" for i, _ in keys for k in "vtshn"]
+    return df.select("*", checksum.alias("checksum"), walk.alias("needs_walk")).drop(*helpers)
 
 
 _HEX64 = re.compile(r"[0-9a-fA-F]{64}")

@@ -115,7 +115,8 @@ def _edge_entries(doc: Column, graph: Column, key: str, scalar_rejects: bool, ki
     return F.when(bad, F.filter(items, lambda x: F.lit(False))).otherwise(items)
 
 
-FLAT_COLUMNS = ("kind", "parent_uri", "pos", "child_uri", "node_id", "download_url", "byte_size", "checksum")
+FLAT_COLUMNS = ("kind", "parent_uri", "pos", "child_uri", "node_id", "download_url", "byte_size", "checksum",
+                "doc_id")
 PART_COLUMNS = ("version_uri", "pos", "file_uri", "node_id", "download_url", "byte_size", "checksum")
 
 
@@ -125,7 +126,7 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
 
     Columns: kind (``part`` / ``artifact`` / ``version``), parent_uri (the document URI),
     pos, child_uri (file, artifact or version URI), node_id, download_url, byte_size,
-    checksum (parts only).
+    checksum (parts only), doc_id (the landed row the document came from).
 
     The checksum of most parts is settled by native expressions. Parts where several
     hashes compete are split off by a filter and re-read from the original document
@@ -147,7 +148,6 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
                    & (F.size(identifier_pieces(item_id)) <= 4))
     is_version = (F.col("kind") == "version") & item_id.isNotNull()
     kept = e.where(is_part | is_artifact | is_version)
-    search = F.when(F.col("kind") == "node", jsonld.checksum_search("item"))
     rows = kept.select(
         F.when(F.col("kind") == "node", F.lit("part")).otherwise(F.col("kind")).alias("kind"),
         F.col("doc_uri").alias("parent_uri"), F.col("pos").cast("int").alias("pos"),
@@ -155,10 +155,11 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "node", item_id).alias("node_id"),
         F.when(F.col("kind") == "node", jsonld.string_field("item", "downloadURL")).alias("download_url"),
         F.when(F.col("kind") == "node", jsonld.integer_field("item", "byteSize")).alias("byte_size"),
-        search.alias("_search"), "doc_id")
-    walk_flag = F.coalesce(F.col("_search.needs_walk"), F.lit(False))
-    plain = rows.where(~walk_flag).withColumn("checksum", F.col("_search.checksum"))
-    walk = (rows.where(walk_flag)
+        "item", "doc_id")
+    rows = jsonld.with_checksum(rows, "item", F.col("kind") == "part").drop("item")
+    walk_flag = F.coalesce(F.col("needs_walk"), F.lit(False))
+    plain = rows.where(~walk_flag)
+    walk = (rows.where(walk_flag).drop("checksum")
                 .join(current.select("doc_id", "body"), "doc_id")
                 .withColumn("checksum", jsonld.walk_checksum("body", "pos")))
     return plain.select(*FLAT_COLUMNS).unionByName(walk.select(*FLAT_COLUMNS))
