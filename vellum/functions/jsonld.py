@@ -44,6 +44,11 @@ def path(key: str) -> str:
     return '$["' + key.replace('"', '\\"') + '"]'
 
 
+def first_char(body) -> Column:
+    """First non-blank character of a text: for valid JSON ``{`` is an object, ``[`` an array."""
+    return F.regexp_extract(_col(body), r"^\s*(\S)", 1)
+
+
 def parse(body) -> Column:
     """Parse JSON text to VARIANT; NULL for invalid text or a repeated key at any level.
 
@@ -51,10 +56,9 @@ def parse(body) -> Column:
     """
     text = _col(body)
     v = F.try_parse_json(text)
-    top = F.schema_of_variant(v)
+    top = first_char(text)
     last = F.regexp_extract(text, r"(\S)\s*$", 1)
-    trailing_junk = ((top.startswith("OBJECT") & (last != "}")) |
-                     (top.startswith("ARRAY") & (last != "]")))
+    trailing_junk = ((top == "{") & (last != "}")) | ((top == "[") & (last != "]"))
     return F.when(~trailing_junk | trailing_junk.isNull(), v)
 
 
@@ -64,10 +68,24 @@ def is_wellformed(body) -> Column:
 
 
 def vtype(v) -> Column:
-    """Type name of a VARIANT value (``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``BIGINT``, ...)."""
+    """Type name of a VARIANT value (``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``BIGINT``, ...).
+
+    It describes the whole value, so it costs as much as the value is large; use it on
+    scalars, and :func:`is_object` / :func:`as_array` on containers.
+    """
     return F.schema_of_variant(_col(v))
 
 
+def is_object(v) -> Column:
+    """True when the VARIANT value is a JSON object (a constant-time test)."""
+    return F.try_variant_get(_col(v), "$", "struct<>").isNotNull()
+
+
+def as_array(v, json_path: str = "$") -> Column:
+    """The JSON array at ``json_path`` as ``ARRAY<VARIANT>``; NULL when it is no array."""
+    return F.try_variant_get(_col(v), json_path, "array<variant>")
+
+
 def field(v, key: str) -> Column:
     """The VARIANT value under an object key; SQL NULL when absent or not an object."""
     return F.try_variant_get(_col(v), path(key), "variant")
@@ -87,17 +105,13 @@ def integer_field(v, key: str) -> Column:
 
 def as_items(v) -> Column:
     """A JSON array as ``ARRAY<VARIANT>``; a single object as a one-item array; else NULL."""
-    t = vtype(v)
-    return (F.when(t.startswith("ARRAY"), F.try_variant_get(_col(v), "$", "array<variant>"))
-            .when(t.startswith("OBJECT"), F.array(_col(v))))
+    return F.coalesce(as_array(v), F.when(is_object(v), F.array(_col(v))))
 
 
 def graph_items(v) -> Column:
     """The graph items of a parsed document: an object's ``@graph`` array, or a top-level
     array itself. NULL (no items) for anything else."""
-    t = vtype(v)
-    return (F.when(t.startswith("ARRAY"), F.try_variant_get(_col(v), "$", "array<variant>"))
-            .when(t.startswith("OBJECT"), F.try_variant_get(_col(v), path("@graph"), "array<variant>")))
+    return F.coalesce(as_array(v), as_array(v, path("@graph")))
 
 
 # ---------------------------------------------------------------------------------------
@@ -180,20 +194,31 @@ def node_checksum(node: dict):
     return None
 
 
-def graph_item_text(body: str, pos: int):
-    """The graph item at ``pos`` of a document, as Python objects in original key order."""
-    doc = json.loads(body)
-    items = doc.get("@graph") if isinstance(doc, dict) else doc
-    if isinstance(items, list) and 0 <= pos < len(items):
-        return items[pos]
-    return None
+def graph_item_texts(body) -> Column:
+    """The original JSON text of every graph item of a document, aligned with
+    :func:`graph_items` (an object's ``@graph`` array, or a top-level array).
+
+    Spark's JSON reader returns an object read into a string field as its original text,
+    keys in their original order, which the VARIANT form does not keep.
+    """
+    text = _col(body)
+    as_list = F.from_json(text, "array<string>")
+    in_graph = F.from_json(text, "struct<`@graph`: array<string>>").getField("@graph")
+    return F.when(F.regexp_like(text, F.lit(r"^\s*\[")), as_list).otherwise(in_graph)
 
 
 @pandas_udf(StringType())
-def walk_checksum(body: pd.Series, pos: pd.Series) -> pd.Series:
-    """Exact ordered checksum search for the few nodes where several hashes compete."""
+def walk_checksum(node_text: pd.Series) -> pd.Series:
+    """Exact ordered checksum search over a node's original text (NULL in, NULL out).
+
+    Used only for the few nodes where several hashes compete; every other row passes
+    NULL and costs nothing but the NULL check.
+    """
     out = []
-    for text, p in zip(body, pos):
-        node = graph_item_text(text, int(p))
+    for text in node_text:
+        if text is None:
+            out.append(None)
+            continue
+        node = json.loads(text)
         out.append(node_checksum(node) if isinstance(node, dict) else None)
     return pd.Series(out, dtype="object")

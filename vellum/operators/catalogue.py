@@ -49,18 +49,16 @@ def parsed_documents(current: DataFrame) -> DataFrame:
     doc = jsonld.parse("body")
     return (current
             .withColumn("doc", doc)
-            .withColumn("_t", jsonld.vtype("doc"))
-            .withColumn("_g", jsonld.field("doc", "@graph"))
+            .withColumn("_t", F.when(F.col("doc").isNotNull(), jsonld.first_char("body")))
             .withColumn("reason",
                         F.when(F.col("doc").isNull(),
-                               F.when(jsonld.is_wellformed("body") & F.col("_t").isNull()
-                                      & F.try_parse_json("body").isNull(), "duplicate_key")
+                               F.when(jsonld.is_wellformed("body") & F.try_parse_json("body").isNull(),
+                                      "duplicate_key")
                                .otherwise("invalid_json"))
-                        .when(~(F.col("_t").startswith("OBJECT") | F.col("_t").startswith("ARRAY")),
-                              "not_a_graph")
-                        .when(F.col("_t").startswith("OBJECT") & F.col("_g").isNotNull()
-                              & ~jsonld.vtype("_g").startswith("ARRAY"), "not_a_graph"))
-            .drop("_t", "_g"))
+                        .when(~F.col("_t").isin("{", "["), "not_a_graph")
+                        .when((F.col("_t") == "{") & jsonld.field("doc", "@graph").isNotNull()
+                              & jsonld.as_array("doc", jsonld.path("@graph")).isNull(), "not_a_graph"))
+            .drop("_t"))
 
 
 def document_rejects(current: DataFrame) -> DataFrame:
@@ -92,9 +90,12 @@ def graph_nodes(current: DataFrame) -> DataFrame:
 _EMPTY_ITEMS = "cast(array() as array<variant>)"
 
 
-def _tagged(items: Column, kind: str) -> Column:
-    """Array items tagged with their kind and 0-based position."""
-    return F.transform(items, lambda x, i: F.struct(F.lit(kind).alias("kind"), i.alias("pos"), x.alias("item")))
+def _tagged(items: Column, kind: str, texts: Column | None = None) -> Column:
+    """Array items tagged with their kind, 0-based position and (graph nodes) original text."""
+    def tag(x, i):
+        text = F.get(texts, i) if texts is not None else F.lit(None).cast("string")
+        return F.struct(F.lit(kind).alias("kind"), i.alias("pos"), x.alias("item"), text.alias("text"))
+    return F.transform(items, tag)
 
 
 def _edge_entries(doc: Column, graph: Column, key: str, scalar_rejects: bool, kind: str) -> Column:
@@ -103,15 +104,14 @@ def _edge_entries(doc: Column, graph: Column, key: str, scalar_rejects: bool, ki
     A list is taken item by item, a single object as a one-item list. Any other value
     gives nothing; with ``scalar_rejects`` it voids every edge of the document.
     """
-    top = F.when(jsonld.vtype(doc).startswith("OBJECT"), F.array(doc)).otherwise(F.expr(_EMPTY_ITEMS))
-    holders = F.concat(top, F.filter(F.coalesce(graph, F.expr(_EMPTY_ITEMS)),
-                                     lambda n: jsonld.vtype(n).startswith("OBJECT")))
+    top = F.when(jsonld.is_object(doc), F.array(doc)).otherwise(F.expr(_EMPTY_ITEMS))
+    holders = F.concat(top, F.filter(F.coalesce(graph, F.expr(_EMPTY_ITEMS)), jsonld.is_object))
     values = F.filter(F.transform(holders, lambda h: jsonld.field(h, key)), lambda v: v.isNotNull())
     items = F.flatten(F.transform(values, lambda v: _tagged(F.coalesce(jsonld.as_items(v), F.expr(_EMPTY_ITEMS)),
                                                             kind)))
     if not scalar_rejects:
         return items
-    bad = F.exists(values, lambda v: ~(jsonld.vtype(v).startswith("ARRAY") | jsonld.vtype(v).startswith("OBJECT")))
+    bad = F.exists(values, lambda v: jsonld.as_array(v).isNull() & ~jsonld.is_object(v))
     return F.when(bad, F.filter(items, lambda x: F.lit(False))).otherwise(items)
 
 
@@ -129,18 +129,20 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
     checksum (parts only), doc_id (the landed row the document came from).
 
     The checksum of most parts is settled by native expressions. Parts where several
-    hashes compete are split off by a filter and re-read from the original document
-    text with an Arrow-batched function; only those rows take the Python route.
+    hashes compete need the key order of the original text: every graph node carries its
+    original text, and only for those parts is it handed to an Arrow-batched function
+    (all other rows hand it NULL). One scan, one shuffle, one pass over every document.
     """
-    parsed = parsed_documents(current).where(F.col("reason").isNull())
-    graph = jsonld.graph_items("doc")
+    parsed = (parsed_documents(current).where(F.col("reason").isNull())
+              .withColumn("_graph", jsonld.graph_items("doc")))
+    graph = F.col("_graph")
     entries = F.concat(
-        _tagged(F.coalesce(graph, F.expr(_EMPTY_ITEMS)), "node"),
+        _tagged(F.coalesce(graph, F.expr(_EMPTY_ITEMS)), "node", jsonld.graph_item_texts("body")),
         _edge_entries(F.col("doc"), graph, GROUP_EDGE_KEY, True, "artifact"),
         _edge_entries(F.col("doc"), graph, ARTIFACT_EDGE_KEY, False, "version"))
     e = parsed.select("doc_uri", "doc_id", F.explode(entries).alias("e")) \
               .select("doc_uri", "doc_id", F.col("e.kind").alias("kind"), F.col("e.pos").alias("pos"),
-                      F.col("e.item").alias("item"))
+                      F.col("e.item").alias("item"), F.col("e.text").alias("text"))
     item_id = jsonld.string_field("item", "@id")
     is_part = ((F.col("kind") == "node") & (jsonld.string_field("item", "@type") == "Part")
                & jsonld.string_field("item", "file").isNotNull())
@@ -155,14 +157,11 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "node", item_id).alias("node_id"),
         F.when(F.col("kind") == "node", jsonld.string_field("item", "downloadURL")).alias("download_url"),
         F.when(F.col("kind") == "node", jsonld.integer_field("item", "byteSize")).alias("byte_size"),
-        "item", "doc_id")
+        "item", "text", "doc_id")
     rows = jsonld.with_checksum(rows, "item", F.col("kind") == "part").drop("item")
     walk_flag = F.coalesce(F.col("needs_walk"), F.lit(False))
-    plain = rows.where(~walk_flag)
-    walk = (rows.where(walk_flag).drop("checksum")
-                .join(current.select("doc_id", "body"), "doc_id")
-                .withColumn("checksum", jsonld.walk_checksum("body", "pos")))
-    return plain.select(*FLAT_COLUMNS).unionByName(walk.select(*FLAT_COLUMNS))
+    walked = jsonld.walk_checksum(F.when(walk_flag, F.col("text")))
+    return rows.withColumn("checksum", F.when(walk_flag, walked).otherwise(F.col("checksum"))).select(*FLAT_COLUMNS)
 
 
 def parts_of(flat: DataFrame) -> DataFrame:

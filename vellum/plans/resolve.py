@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vellum.operators import catalogue as cat
 from vellum.operators import resolve as res
-from vellum.session import checkpoint_dir
+from vellum.session import materialize
 from vellum.sources.tables import read_table
 
 
@@ -24,13 +24,12 @@ class Catalogue:
     def load(cls, spark: SparkSession, folder: str) -> "Catalogue":
         """Flatten the landed documents once and cut the lineage there.
 
-        Jobs that join several catalogue tables read them from one checkpointed
-        flattening (written to the shared checkpoint folder) instead of parsing every
-        document again for each table.
+        Jobs that join several catalogue tables read them from one flattening written
+        to the shared checkpoint folder, instead of parsing every document again for
+        each table.
         """
-        checkpoint_dir(spark)
         current = cat.current_documents(read_table(spark, folder, "jsonld_docs"))
-        flat = cat.flatten_catalogue(current).checkpoint(eager=True)
+        flat = materialize(cat.flatten_catalogue(current), "catalogue")
         return cls(current=current, parts=cat.parts_of(flat),
                    artifact_edges=cat.artifact_edges_of(flat), version_edges=cat.version_edges_of(flat))
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps (days are UTC days), adaptive query
 # execution for partition coalescing and skew splitting, and last-wins map keys so a
-# repeated content-variant key behaves like a Python dict.
+# repeated content-variant key behaves like a Python dict. Parsing JSON documents costs
+# far more per byte than shuffling them, so a small shuffle is still spread over all
+# cores (minimum coalesced partition 256 KB); large shuffles use the advisory size.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -74,6 +77,17 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in a new job folder and read it back.
+
+    This cuts the lineage (a lost executor does not recompute the source) and, unlike
+    an eager ``checkpoint()`` without caching, evaluates the plan only once.
+    """
+    folder = job_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def _counter():
     n = 0
     while True:
