@@ -160,7 +160,9 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
         "item", "text", "doc_id")
     rows = jsonld.with_checksum(rows, "item", F.col("kind") == "part").drop("item")
     walk_flag = F.coalesce(F.col("needs_walk"), F.lit(False))
-    walked = jsonld.walk_checksum(F.when(walk_flag, F.col("text")))
+    # Marked nondeterministic so that no later filter on ``checksum`` is pushed below this
+    # projection, which would evaluate the function (and the search feeding it) twice.
+    walked = jsonld.walk_checksum.asNondeterministic()(F.when(walk_flag, F.col("text")))
     return rows.withColumn("checksum", F.when(walk_flag, walked).otherwise(F.col("checksum"))).select(*FLAT_COLUMNS)
 
 

@@ -136,16 +136,18 @@ def _recompress_batches(out_root: str, convert_to: str):
                 folder = os.path.join(out_root, os.path.dirname(local_path))
                 source_path = os.path.join(out_root, local_path)
                 target_path = os.path.join(folder, new_name)
+                written = False
                 try:
                     decoded = codec.decompress(data, source)
                     encoded = codec.compress(decoded, convert_to)
                     if codec.decompress(encoded, convert_to) != decoded:
                         raise ValueError("round trip differs")
                     _atomic_write(target_path, encoded)
+                    written = True
                     out.append((blob_id, new_name, "converted", hashlib.sha256(decoded).hexdigest(),
                                 len(decoded), source_path))
                 except Exception:
-                    if os.path.exists(target_path) and target_path != source_path:
+                    if written and target_path != source_path:
                         os.remove(target_path)
                     out.append((blob_id, None, "failed", None, None, source_path))
             yield pd.DataFrame(out, columns=["blob_id", "new_name", "status", "decoded_sha256",
@@ -173,6 +175,7 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
     validation says ``mismatch`` are skipped. Steps, each one a Spark job whose result is
     written to a table before the next starts:
 
+    0. write the ids of the withheld files (validation ``mismatch``);
     1. place every file under ``work_root/local_path`` (atomic writes);
     2. decode by the source codec, encode by the target, check the round trip, write the
        target file atomically; a failure leaves no target file (``failed``);
@@ -184,7 +187,11 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
     frm = codec.check_codec(convert_from, "source")
     spark = blobs.sparkSession
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    kept = blobs.join(validation.where(F.col("status") == "mismatch").select("blob_id"), "blob_id", "left_anti")
+    # The validation reads the whole catalogue; its verdict is written once (ids only)
+    # so the three steps below do not each compute it again.
+    withheld_path = os.path.join(work_root.rstrip("/"), "_withheld")
+    validation.where(F.col("status") == "mismatch").select("blob_id").write.mode("errorifexists").parquet(withheld_path)
+    kept = blobs.join(spark.read.parquet(withheld_path), "blob_id", "left_anti")
     plan = conversion_plan(kept, to, frm)
     work = kept.join(plan, "blob_id")
     place_files(work.drop("name", "convert", "source"), work_root, n)
@@ -201,7 +208,7 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
     results_path = os.path.join(work_root.rstrip("/"), "_recompress_results")
     (todo.repartition(n, "local_path")
          .mapInPandas(_recompress_batches(work_root, to), RECOMPRESS_SCHEMA)
-         .write.mode("overwrite").parquet(results_path))
+         .write.mode("errorifexists").parquet(results_path))
     results = spark.read.parquet(results_path)
     (results.where(F.col("status") == "converted").select("blob_id", "source_path")
             .mapInPandas(_remove_sources, "blob_id bigint").write.format("noop").mode("overwrite").save())

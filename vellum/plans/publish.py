@@ -156,7 +156,7 @@ def write_datasets(spark: SparkSession, folder: str, out: str | None = None) ->
                    .repartition(n, "path")
                    .mapInPandas(_write_documents, "version_id string, account string, path string, bytes long"))
     index = out + "/_written"
-    written.write.mode("overwrite").parquet(index)
+    written.write.mode("errorifexists").parquet(index)
     return spark.read.parquet(index)
 
 
