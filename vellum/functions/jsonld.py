@@ -44,9 +44,18 @@ def path(key: str) -> str:
     return '$["' + key.replace('"', '\\"') + '"]'
 
 
+# White space as Java regular expressions read ``\s``: the blanks around a JSON text.
+BLANKS = " \t\n\x0b\f\r"
+
+
 def first_char(body) -> Column:
     """First non-blank character of a text: for valid JSON ``{`` is an object, ``[`` an array."""
-    return F.regexp_extract(_col(body), r"^\s*(\S)", 1)
+    return F.left(F.ltrim(_col(body), F.lit(BLANKS)), F.lit(1))
+
+
+def last_char(body) -> Column:
+    """Last non-blank character of a text."""
+    return F.right(F.rtrim(_col(body), F.lit(BLANKS)), F.lit(1))
 
 
 def parse(body) -> Column:
@@ -56,8 +65,7 @@ def parse(body) -> Column:
     """
     text = _col(body)
     v = F.try_parse_json(text)
-    top = first_char(text)
-    last = F.regexp_extract(text, r"(\S)\s*$", 1)
+    top, last = first_char(text), last_char(text)
     trailing_junk = ((top == "{") & (last != "}")) | ((top == "[") & (last != "]"))
     return F.when(~trailing_junk | trailing_junk.isNull(), v)
 
@@ -204,7 +212,7 @@ def graph_item_texts(body) -> Column:
     text = _col(body)
     as_list = F.from_json(text, "array<string>")
     in_graph = F.from_json(text, "struct<`@graph`: array<string>>").getField("@graph")
-    return F.when(F.regexp_like(text, F.lit(r"^\s*\[")), as_list).otherwise(in_graph)
+    return F.when(first_char(text) == "[", as_list).otherwise(in_graph)
 
 
 @pandas_udf(StringType())

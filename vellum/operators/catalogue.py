@@ -133,13 +133,19 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
     original text, and only for those parts is it handed to an Arrow-batched function
     (all other rows hand it NULL). One scan, one shuffle, one pass over every document.
     """
-    parsed = (parsed_documents(current).where(F.col("reason").isNull())
-              .withColumn("_graph", jsonld.graph_items("doc")))
+    # Graph items and their texts are columns computed once per document: an expression
+    # inside the per-item lambda below would be evaluated again for every item. Rejected
+    # documents explode to nothing rather than being filtered out: a filter on the
+    # reason would be pushed below the parse and parse every document a second time.
+    accepted = F.col("reason").isNull()
+    parsed = (parsed_documents(current)
+              .withColumn("_graph", F.when(accepted, jsonld.graph_items("doc")))
+              .withColumn("_texts", F.when(accepted, jsonld.graph_item_texts("body"))))
     graph = F.col("_graph")
-    entries = F.concat(
-        _tagged(F.coalesce(graph, F.expr(_EMPTY_ITEMS)), "node", jsonld.graph_item_texts("body")),
+    entries = F.when(accepted, F.concat(
+        _tagged(F.coalesce(graph, F.expr(_EMPTY_ITEMS)), "node", F.col("_texts")),
         _edge_entries(F.col("doc"), graph, GROUP_EDGE_KEY, True, "artifact"),
-        _edge_entries(F.col("doc"), graph, ARTIFACT_EDGE_KEY, False, "version"))
+        _edge_entries(F.col("doc"), graph, ARTIFACT_EDGE_KEY, False, "version")))
     e = parsed.select("doc_uri", "doc_id", F.explode(entries).alias("e")) \
               .select("doc_uri", "doc_id", F.col("e.kind").alias("kind"), F.col("e.pos").alias("pos"),
                       F.col("e.item").alias("item"), F.col("e.text").alias("text"))
