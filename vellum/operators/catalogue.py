@@ -63,15 +63,17 @@ def parsed_documents(current: DataFrame) -> DataFrame:
 
 def document_rejects(current: DataFrame) -> DataFrame:
     """Current documents that cannot be read as catalogue graphs, with the reason."""
+    # One row per rejected document, as an explode rather than a filter on the reason,
+    # which Spark would push below the parse and so parse every document twice.
     return (parsed_documents(current)
-            .where(F.col("reason").isNotNull())
-            .select("doc_uri", "doc_id", "reason"))
+            .select("doc_uri", "doc_id",
+                    F.explode(F.when(F.col("reason").isNotNull(), F.array("reason"))).alias("reason")))
 
 
 def node_table(parsed: DataFrame) -> DataFrame:
     """One row per graph item of each accepted document: doc_uri, doc_id, pos, node (VARIANT)."""
-    return (parsed.where(F.col("reason").isNull())
-                  .select("doc_uri", "doc_id", F.posexplode(jsonld.graph_items("doc")).alias("pos", "node")))
+    items = F.when(F.col("reason").isNull(), jsonld.graph_items("doc"))
+    return parsed.select("doc_uri", "doc_id", F.posexplode(items).alias("pos", "node"))
 
 
 def graph_nodes(current: DataFrame) -> DataFrame:
