@@ -70,7 +70,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, tables: dict[str, KeyedTable]
 
 def _fold(best: DataFrame, batch_id: int, tables: dict[str, KeyedTable]) -> None:
     docs = tables["documents"]
-    touched = [r[0] for r in best.select(docs.bucket_of("doc_uri").alias("b")).distinct().collect()]
+    # every table is keyed by the document URI and bucketed alike: one bucket list serves all
+    touched = docs.touched_buckets(best, "doc_uri")
     if not touched:
         return
     known = docs.read_buckets(touched, before=batch_id).select(
@@ -82,13 +83,14 @@ def _fold(best: DataFrame, batch_id: int, tables: dict[str, KeyedTable]) -> None
         keys = winners.select("doc_uri")
         flat = cat.flatten_catalogue(winners).persist()
         try:
-            docs.replace(keys, winners.select("doc_uri", "doc_id", "fetched_at"), batch_id)
-            tables["parts"].replace(keys.withColumnRenamed("doc_uri", "version_uri"), cat.parts_of(flat), batch_id)
+            docs.replace(keys, winners.select("doc_uri", "doc_id", "fetched_at"), batch_id, touched)
+            tables["parts"].replace(keys.withColumnRenamed("doc_uri", "version_uri"), cat.parts_of(flat),
+                                    batch_id, touched)
             tables["artifact_edges"].replace(keys.withColumnRenamed("doc_uri", "group_uri"),
-                                             cat.artifact_edges_of(flat), batch_id)
+                                             cat.artifact_edges_of(flat), batch_id, touched)
             tables["version_edges"].replace(keys.withColumnRenamed("doc_uri", "artifact_uri"),
-                                            cat.version_edges_of(flat), batch_id)
-            tables["rejects"].replace(keys, cat.document_rejects(winners), batch_id)
+                                            cat.version_edges_of(flat), batch_id, touched)
+            tables["rejects"].replace(keys, cat.document_rejects(winners), batch_id, touched)
         finally:
             flat.unpersist()
     finally:

@@ -44,7 +44,7 @@ def classify_batch(batch: DataFrame, batch_id: int, tables: dict[str, KeyedTable
     fresh = batch.dropDuplicates(["request_id"]).persist()
     try:
         lines = tables["lines"]
-        touched = [r[0] for r in fresh.select(lines.bucket_of("attempt_id").alias("b")).distinct().collect()]
+        touched = lines.touched_buckets(fresh)
         if not touched:
             return
         keys = fresh.select("attempt_id").distinct()
@@ -52,8 +52,8 @@ def classify_batch(batch: DataFrame, batch_id: int, tables: dict[str, KeyedTable
         new_only = fresh.join(stored.select("request_id"), "request_id", "left_anti")
         merged = stored.unionByName(new_only.select(*stored.columns)).persist()
         try:
-            lines.replace(keys, merged, batch_id)
-            tables["outcomes"].replace(keys, fx.classify_fetch_attempts(merged, hosts), batch_id)
+            lines.replace(keys, merged, batch_id, touched)
+            tables["outcomes"].replace(keys, fx.classify_fetch_attempts(merged, hosts), batch_id, touched)
         finally:
             merged.unpersist()
     finally:
