@@ -52,10 +52,10 @@ def _schemas(spark: SparkSession, landed_schema: StructType) -> dict[str, Struct
 
 
 def catalogue_tables(spark: SparkSession, root: str, landed_schema: StructType,
-                     buckets: int = DEFAULT_BUCKETS) -> dict[str, KeyedTable]:
+                     buckets: int = DEFAULT_BUCKETS, write_split: int = 1) -> dict[str, KeyedTable]:
     """The kept-current tables under ``root``, one sub-folder each."""
     schemas = _schemas(spark, landed_schema)
-    return {name: KeyedTable(spark, f"{root.rstrip('/')}/{name}", schemas[name], key, buckets)
+    return {name: KeyedTable(spark, f"{root.rstrip('/')}/{name}", schemas[name], key, buckets, write_split)
             for name, key in TABLE_KEYS.items()}
 
 
@@ -108,13 +108,14 @@ def landed_documents_stream(spark: SparkSession, landing: str, schema: StructTyp
 
 
 def start_refresh(stream: DataFrame, root: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS,
-                  available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+                  available_now: bool = False, processing_time: str | None = None,
+                  write_split: int = 1) -> StreamingQuery:
     """Start the stream that keeps the catalogue tables under ``root`` current.
 
     ``checkpoint`` holds the stream's progress; restarting with the same checkpoint and
     root continues where the last run stopped.
     """
-    tables = catalogue_tables(stream.sparkSession, root, stream.schema, buckets)
+    tables = catalogue_tables(stream.sparkSession, root, stream.schema, buckets, write_split)
     writer = stream.writeStream.foreachBatch(lambda df, i: refresh_batch(df, i, tables)) \
                                .option("checkpointLocation", checkpoint)
     if available_now:

@@ -28,14 +28,14 @@ from vellum.streaming.tables import DEFAULT_BUCKETS, KeyedTable
 
 
 def outcome_tables(spark: SparkSession, root: str, log_schema: StructType, hosts: DataFrame,
-                   buckets: int = DEFAULT_BUCKETS) -> dict[str, KeyedTable]:
+                   buckets: int = DEFAULT_BUCKETS, write_split: int = 1) -> dict[str, KeyedTable]:
     """The ``lines`` and ``outcomes`` tables under ``root``."""
     empty = spark.createDataFrame([], log_schema)
     root = root.rstrip("/")
     return {
-        "lines": KeyedTable(spark, f"{root}/lines", log_schema, "attempt_id", buckets),
+        "lines": KeyedTable(spark, f"{root}/lines", log_schema, "attempt_id", buckets, write_split),
         "outcomes": KeyedTable(spark, f"{root}/outcomes", fx.classify_fetch_attempts(empty, hosts).schema,
-                               "attempt_id", buckets),
+                               "attempt_id", buckets, write_split),
     }
 
 
@@ -71,14 +71,14 @@ def log_stream(spark: SparkSession, landing: str, schema: StructType,
 
 def start_classification(stream: DataFrame, hosts: DataFrame, root: str, checkpoint: str,
                          buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None, write_split: int = 1) -> StreamingQuery:
     """Start the stream that keeps the ``outcomes`` table under ``root`` current.
 
     ``hosts`` is the small host table (which hosts need a vault token); it is read once
     per micro-batch. Restarting with the same checkpoint and root continues where the
     last run stopped.
     """
-    tables = outcome_tables(stream.sparkSession, root, stream.schema, hosts, buckets)
+    tables = outcome_tables(stream.sparkSession, root, stream.schema, hosts, buckets, write_split)
     writer = stream.writeStream.foreachBatch(lambda df, i: classify_batch(df, i, tables, hosts)) \
                                .option("checkpointLocation", checkpoint)
     if available_now:
