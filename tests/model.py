@@ -92,26 +92,33 @@ def is_int(x):
     return isinstance(x, int) and not isinstance(x, bool)
 
 
+def doc_parts(uri, body):
+    """Part rows of one document text (nothing for a reject)."""
+    v, reason = parse(body)
+    if reason:
+        return []
+    out = []
+    for pos, node in enumerate(items(v)):
+        if not isinstance(node, dict):
+            continue
+        if node.get("@type") != "Part" or not isinstance(node.get("file"), str):
+            continue
+        checksum = None
+        for k in KEYS:
+            if k in node:
+                checksum = find(node[k])
+                if checksum:
+                    break
+        s = lambda k: node.get(k) if isinstance(node.get(k), str) else None
+        out.append((uri, pos, node["file"], s("@id"), s("downloadURL"),
+                    node["byteSize"] if is_int(node.get("byteSize")) else None, checksum))
+    return out
+
+
 def parts(folder):
     out = []
     for uri, r in current_documents(folder).items():
-        v, reason = parse(r.body)
-        if reason:
-            continue
-        for pos, node in enumerate(items(v)):
-            if not isinstance(node, dict):
-                continue
-            if node.get("@type") != "Part" or not isinstance(node.get("file"), str):
-                continue
-            checksum = None
-            for k in KEYS:
-                if k in node:
-                    checksum = find(node[k])
-                    if checksum:
-                        break
-            s = lambda k: node.get(k) if isinstance(node.get(k), str) else None
-            out.append((uri, pos, node["file"], s("@id"), s("downloadURL"),
-                        node["byteSize"] if is_int(node.get("byteSize")) else None, checksum))
+        out.extend(doc_parts(uri, r.body))
     return out
 
 

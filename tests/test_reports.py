@@ -83,3 +83,21 @@ def test_empty_latest_and_dangling(spark, sf001):
     dangling = {(g, a, "artifact") for g, _, a in ae if a.rstrip("/") not in docs}
     dangling |= {(a, v, "version") for a, _, v in ve if v.rstrip("/") not in docs}
     assert rows(plans.dangling_references(spark, sf001)) == sorted_tuples(dangling)
+
+
+def test_republished_checksums(spark, sf001):
+    docs = model.load(sf001, "jsonld_docs")
+    docs = docs[(docs.http_status == 200) & docs.body.notna()]
+    seen = defaultdict(set)
+    for r in docs.itertuples():
+        for v, _, f, _, _, _, checksum in model.doc_parts(r.doc_uri.rstrip("/"), r.body):
+            if checksum is not None:
+                seen[(v, f)].add(checksum.lower())
+    last = {}
+    for v, pos, f, _, _, _, checksum in sorted(model.parts(sf001), key=lambda p: p[1]):
+        if checksum is not None:
+            last[(v, f)] = checksum.lower()
+    want = [(v, f, len(s), last.get((v, f))) for (v, f), s in seen.items() if len(s) >= 2]
+    got = rows(plans.republished_checksums(spark, sf001))
+    assert want, "the tables republish some checksums"
+    assert got == sorted_tuples(want)
