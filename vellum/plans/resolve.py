@@ -29,7 +29,7 @@ class Catalogue:
         each table.
         """
         current = cat.current_documents(read_table(spark, folder, "jsonld_docs"))
-        flat = materialize(cat.flatten_catalogue(current), "catalogue")
+        flat = materialize(cat.flatten_catalogue(current), "catalogue", partition_by=("kind",))
         return cls(current=current, parts=cat.parts_of(flat),
                    artifact_edges=cat.artifact_edges_of(flat), version_edges=cat.version_edges_of(flat))
 

@@ -79,15 +79,20 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute ``df`` once into a Parquet table in a new job folder and read it back.
 
     This cuts the lineage (a lost executor does not recompute the source) and, unlike
-    an eager ``checkpoint()`` without caching, evaluates the plan only once.
+    an eager ``checkpoint()`` without caching, evaluates the plan only once. With
+    ``partition_by``, later filters on those columns skip whole folders.
     """
     folder = job_folder(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    out = df.sparkSession.read.parquet(folder)
+    return out.select(*df.columns) if partition_by else out
 
 
 def _counter():
