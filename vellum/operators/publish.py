@@ -10,6 +10,10 @@ version with one ordered ``collect_list`` of that version's own parts.
 from __future__ import annotations
 
 import json
+import os
+import uuid
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -291,22 +295,27 @@ def release_parts(releases: DataFrame, dists: DataFrame, blobs: DataFrame) -> Da
     return classic.unionByName(part_json(meta_rows, ("release_id", "seq")))
 
 
-def build_datasets(releases: DataFrame, dists: DataFrame, blobs: DataFrame,
-                   context: str = DEFAULT_CONTEXT) -> DataFrame:
-    """One JSON-LD dataset document per release with a valid version id whose parts pass
-    the content-variant rule: an optional Group node (only when its title, abstract and
-    description are all set), the Artifact node and the Version node with its ordered
-    distribution. Columns: release_id, version_id, account, parts, document."""
+DOCUMENT_FOOTER = "]}]}"  # closes the distribution list, the Version node, the graph and the document
+
+
+def dataset_frames(releases: DataFrame, dists: DataFrame, blobs: DataFrame,
+                   context: str = DEFAULT_CONTEXT) -> tuple[DataFrame, DataFrame]:
+    """The two halves of every release's dataset document.
+
+    ``frames``: one row per release with a valid version id whose parts pass the
+    content-variant rule: release_id, version_id, account, submitted_at, header. The header holds an
+    optional Group node (only when its title, abstract and description are all set),
+    the Artifact node and the Version node up to its distribution list.
+    ``parts``: release_id, seq, part_json of those releases' distributions.
+
+    A document is header + the part texts joined by commas in ``seq`` order +
+    :data:`DOCUMENT_FOOTER`.
+    """
     ids = validate_version_ids(releases).where(F.col("valid"))
     parsed = parse_distributions(dists)
     rejected = require_variants(parsed).where(F.col("rejected")).select("release_id")
     rel = releases.join(ids, "release_id").join(rejected, "release_id", "left_anti")
-    parts = release_parts(releases, dists, blobs)
-    grouped = (parts.groupBy("release_id")
-                    .agg(F.sort_array(F.collect_list(F.struct("seq", "part_json"))).alias("_p")))
-    d = rel.join(grouped, "release_id", "left")
-    dist_json = F.concat(F.lit("["), F.coalesce(F.array_join(F.transform("_p", lambda p: p["part_json"]), ","),
-                                                F.lit("")), F.lit("]"))
+    parts = release_parts(releases, dists, blobs).join(rel.select("release_id"), "release_id", "left_semi")
     group = F.when(F.col("group_title").isNotNull() & F.col("group_abstract").isNotNull()
                    & F.col("group_description").isNotNull(),
                    F.to_json(F.struct(F.col("group_id").alias("@id"), F.lit("Group").alias("@type"),
@@ -319,10 +328,89 @@ def build_datasets(releases: DataFrame, dists: DataFrame, blobs: DataFrame,
         F.array(F.lit("Version"), F.lit("Dataset")).alias("@type"), F.col("normalised_id").alias("@id"),
         F.col("version").alias("hasVersion"), "title", "abstract", "description", "license",
         "attribution", F.col("derived_from").alias("wasDerivedFrom")))
-    version = F.concat(F.regexp_replace(version_fixed, r"\}$", ""), F.lit(',"distribution":'), dist_json,
-                       F.lit("}"))
-    graph = F.concat_ws(",", group, artifact, version)
-    doc = F.concat(F.lit('{"@context":' + json.dumps(context) + ',"@graph":['), graph, F.lit("]}"))
+    version_open = F.concat(F.regexp_replace(version_fixed, r"\}$", ""), F.lit(',"distribution":['))
+    header = F.concat(F.lit('{"@context":' + json.dumps(context) + ',"@graph":['),
+                      F.concat_ws(",", group, artifact, version_open))
     account = F.regexp_extract(F.col("normalised_id"), r"^[^:/]+://[^/]+/([^/]+)", 1)
-    return d.select("release_id", F.col("normalised_id").alias("version_id"), account.alias("account"),
+    frames = rel.select("release_id", F.col("normalised_id").alias("version_id"), account.alias("account"),
+                        "submitted_at", header.alias("header"))
+    return frames, parts.select("release_id", "seq", "part_json")
+
+
+def build_datasets(releases: DataFrame, dists: DataFrame, blobs: DataFrame,
+                   context: str = DEFAULT_CONTEXT) -> DataFrame:
+    """One JSON-LD dataset document per release (see :func:`dataset_frames`).
+    Columns: release_id, version_id, account, parts, document.
+
+    The document is a single value, so each release's parts are gathered into one row;
+    :func:`write_dataset_files` writes documents to files without gathering them.
+    """
+    frames, parts = dataset_frames(releases, dists, blobs, context)
+    grouped = (parts.groupBy("release_id")
+                    .agg(F.sort_array(F.collect_list(F.struct("seq", "part_json"))).alias("_p")))
+    d = frames.join(grouped, "release_id", "left")
+    body = F.coalesce(F.array_join(F.transform("_p", lambda p: p["part_json"]), ","), F.lit(""))
+    doc = F.concat(F.col("header"), body, F.lit(DOCUMENT_FOOTER))
+    return d.select("release_id", "version_id", "account",
                     F.coalesce(F.size("_p"), F.lit(0)).alias("parts"), doc.alias("document"))
+
+
+def _stream_documents(batches):
+    """Write documents from rows sorted by (path, piece, seq): piece 0 is the header,
+    1 a part, 2 the footer. A file is written to a temporary name and renamed when its
+    footer arrives; memory holds one row at a time, whatever the size of a document."""
+    current, fh, tmp, size, first = None, None, None, 0, True
+    try:
+        for pdf in batches:
+            done = []
+            for path, piece, text, version_id, account in zip(pdf["path"], pdf["piece"], pdf["text"],
+                                                              pdf["version_id"], pdf["account"]):
+                if piece == 0:
+                    if fh is not None:  # an unfinished file of this task: drop it
+                        fh.close()
+                        os.remove(tmp)
+                    os.makedirs(os.path.dirname(path), exist_ok=True)
+                    current, tmp = path, os.path.join(os.path.dirname(path), f".tmp-{uuid.uuid4().hex}")
+                    fh, size, first = open(tmp, "wb"), 0, True
+                data = text.encode("utf-8")
+                if piece == 1:
+                    if not first:
+                        data = b"," + data
+                    first = False
+                fh.write(data)
+                size += len(data)
+                if piece == 2:
+                    fh.close()
+                    os.replace(tmp, current)
+                    fh, tmp = None, None
+                    done.append((version_id, account, current, size))
+            yield pd.DataFrame(done, columns=["version_id", "account", "path", "bytes"])
+    finally:
+        if fh is not None:
+            fh.close()
+        if tmp is not None and os.path.exists(tmp):
+            os.remove(tmp)
+
+
+def write_dataset_files(frames: DataFrame, parts: DataFrame, path: F.Column, partitions: int) -> DataFrame:
+    """Write one document file per row of ``frames`` at ``path`` (a column over frames).
+
+    Header, parts and footer are streamed in order through one sorted partition per
+    file, so no document is ever built in memory. Returns version_id, account, path,
+    bytes of every file written (computed when read: callers write it out).
+    """
+    # one writer per file: when several releases land on one path, the latest submission wins
+    latest = Window.partitionBy("path").orderBy(F.col("submitted_at").desc(), F.col("release_id").desc())
+    f = (frames.select("release_id", "version_id", "account", "submitted_at", path.alias("path"), "header")
+               .withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn"))
+    heads = f.select("path", F.lit(0).alias("piece"), F.lit(0).cast("bigint").alias("seq"),
+                     F.col("header").alias("text"), "version_id", "account")
+    feet = f.select("path", F.lit(2).alias("piece"), F.lit(0).cast("bigint").alias("seq"),
+                    F.lit(DOCUMENT_FOOTER).alias("text"), "version_id", "account")
+    body = parts.join(f.select("release_id", "path", "version_id", "account"), "release_id").select(
+        "path", F.lit(1).alias("piece"), F.col("seq").cast("bigint").alias("seq"),
+        F.col("part_json").alias("text"), "version_id", "account")
+    rows = heads.unionByName(body).unionByName(feet)
+    return (rows.repartition(partitions, "path")
+                .sortWithinPartitions("path", "piece", "seq")
+                .mapInPandas(_stream_documents, "version_id string, account string, path string, bytes long"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,38 +124,24 @@ def build_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return pb.build_datasets(_releases(spark, folder), _dists(spark, folder), _blobs(spark, folder))
 
 
-def _write_documents(batches):
-    from vellum.operators.files import _atomic_write
-    for pdf in batches:
-        sizes = []
-        for path, doc in zip(pdf["path"], pdf["document"]):
-            data = doc.encode("utf-8")
-            _atomic_write(path, data)
-            sizes.append(len(data))
-        yield pd.DataFrame({"version_id": pdf["version_id"], "account": pdf["account"],
-                            "path": pdf["path"], "bytes": sizes})
-
-
 def write_datasets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The dataset document of each version's latest release written as one file per
     version under ``out/account=<account>/group/artifact/version.jsonld``.
 
-    Files are written by Arrow-batched tasks with atomic renames; the returned table of
-    written files is read back from a table written next to them.
+    Documents are streamed into files by Arrow-batched tasks (header, parts in order,
+    footer) and renamed into place when complete; the returned table of written files is
+    read back from a table written next to them.
     """
     out = (out or os.path.join(job_folder(spark, "datasets"), "datasets")).rstrip("/")
     releases = _releases(spark, folder)
     winners = pb.merge_catalogue(None, releases).select("release_id")
-    docs = pb.build_datasets(releases, _dists(spark, folder), _blobs(spark, folder)) \
-        .join(winners, "release_id", "left_semi")
+    frames, parts = pb.dataset_frames(releases, _dists(spark, folder), _blobs(spark, folder))
+    frames = frames.join(winners, "release_id", "left_semi")
     rel = F.regexp_replace("version_id", r"^[^:/]+://[^/]+/[^/]+/", "")
     path = F.concat(F.lit(out + "/account="), F.col("account"), F.lit("/"), rel, F.lit(".jsonld"))
     n = max(1, spark.sparkContext.defaultParallelism)
-    written = (docs.select("version_id", "account", path.alias("path"), "document")
-                   .repartition(n, "path")
-                   .mapInPandas(_write_documents, "version_id string, account string, path string, bytes long"))
     index = out + "/_written"
-    written.write.mode("errorifexists").parquet(index)
+    pb.write_dataset_files(frames, parts, path, n).write.mode("errorifexists").parquet(index)
     return spark.read.parquet(index)
 
 
