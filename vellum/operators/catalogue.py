@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vellum.functions import jsonld
 from vellum.functions.identifiers import identifier_pieces, strip_scheme, strip_slashes
+from vellum.operators.ranking import row_numbers
 
 GROUP_EDGE_KEY = "cat:hasArtifact"    # key of a group node listing its artifacts
 ARTIFACT_EDGE_KEY = "cat:hasVersion"  # key of an artifact node listing its versions
@@ -238,9 +239,11 @@ def latest_versions(edges: DataFrame) -> DataFrame:
 
 
 def ranked_versions(edges: DataFrame) -> DataFrame:
-    """Rank every version edge of an artifact newest first by string order, ties by pos."""
-    w = Window.partitionBy("artifact_uri").orderBy(F.col("version_uri").desc(), F.col("pos").asc())
-    return edges.select("artifact_uri", "pos", "version_uri", F.row_number().over(w).alias("rank"))
+    """Rank every version edge of an artifact newest first by string order, ties by pos.
+    Balanced however many versions one artifact has (see :mod:`vellum.operators.ranking`)."""
+    return row_numbers(edges.select("artifact_uri", "pos", "version_uri"), ["artifact_uri"],
+                       [F.col("version_uri").desc(), F.col("pos").asc()], "rank") \
+        .select("artifact_uri", "pos", "version_uri", "rank")
 
 
 def account_of(c) -> Column:

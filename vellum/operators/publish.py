@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vellum.functions import distributions as dist
 from vellum.functions import jsonld
+from vellum.operators.ranking import row_numbers
 
 DEFAULT_CONTEXT = "https://context.lumen.example/catalog.jsonld"  # JSON-LD context of datasets
 HEX64 = r"^[0-9a-fA-F]{64}$"
@@ -195,10 +196,10 @@ VALIDATED_COLUMNS = ("release_id", "entry_pos", "checksum", "size", "url", "reas
 
 
 def number_entries(validated: DataFrame) -> DataFrame:
-    """Valid entries numbered 0, 1, 2 ... per release in entry order; variant ``count=n``."""
-    w = Window.partitionBy("release_id").orderBy("entry_pos")
-    ok = validated.where(F.col("reason").isNull())
-    n = (F.row_number().over(w) - 1).cast("int")
+    """Valid entries numbered 0, 1, 2 ... per release in entry order; variant ``count=n``.
+    Balanced however many entries one release has (see :mod:`vellum.operators.ranking`)."""
+    ok = row_numbers(validated.where(F.col("reason").isNull()), ["release_id"], [F.col("entry_pos").asc()], "_rn")
+    n = (F.col("_rn") - 1).cast("int")
     return ok.select("release_id", "entry_pos", n.alias("n"),
                      F.concat(F.lit("count="), n.cast("string")).alias("variant"),
                      *[c for c in ("url", "checksum", "size", "file_format", "compression") if c in ok.columns])

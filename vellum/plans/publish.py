@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.functions import distributions as dist
 from vellum.operators import files as fl
 from vellum.operators import publish as pb
+from vellum.operators.ranking import row_numbers
 from vellum.session import job_folder
 from vellum.sources.tables import read_table
 
@@ -165,12 +166,11 @@ def publish_local_files(spark: SparkSession, folder: str, remote_root: str | Non
                   .join(urls, "blob_id").join(stats, "blob_id")
                   .withColumn("version_key", F.regexp_extract("local_path", r"^([^/]+/[^/]+/[^/]+/[^/]+)/", 1))
                   .where(F.col("version_key") != ""))
-    w = Window.partitionBy("version_key").orderBy("local_path", "blob_id")
     ext = dist.name_extensions("local_path")
-    numbered = files.select(
-        "version_key", F.col("public_url").alias("url"), "sha256", F.col("byte_length").alias("length"),
-        ext["format"].alias("format"), ext["compression"].alias("compression"),
-        (F.row_number().over(w) - 1).cast("bigint").alias("seq"))
+    numbered = row_numbers(files, ["version_key"], [F.col("local_path").asc(), F.col("blob_id").asc()], "_rn") \
+        .select("version_key", F.col("public_url").alias("url"), "sha256", F.col("byte_length").alias("length"),
+                ext["format"].alias("format"), ext["compression"].alias("compression"),
+                (F.col("_rn") - 1).cast("bigint").alias("seq"))
     rows = numbered.withColumn("variants", F.create_map(F.lit("count"), F.col("seq").cast("string")))
     parts = pb.part_json(rows, ("version_key", "seq"))
     grouped = parts.groupBy("version_key").agg(
