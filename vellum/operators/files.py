@@ -14,7 +14,7 @@ import os
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions import compression as codec
@@ -109,11 +109,14 @@ def place_files(blobs: DataFrame, root: str, partitions: int | None = None) -> D
     actually on disk.
     """
     root = root.rstrip("/")
-    w = Window.partitionBy("local_path").orderBy(F.col("modified_at").desc(), F.col("blob_id").desc())
-    ranked = blobs.select("blob_id", "local_path", "modified_at",
-                          F.concat(F.lit(root + "/"), F.col("local_path")).alias("path"),
-                          F.octet_length("content").cast("bigint").alias("bytes"),
-                          F.row_number().over(w).alias("_rn"))
+    # the survivor of each path, aggregated map-side: many copies of one path never meet in one task
+    winners = (blobs.groupBy("local_path")
+                    .agg(F.max_by("blob_id", F.struct("modified_at", "blob_id")).alias("_winner")))
+    ranked = (blobs.select("blob_id", "local_path",
+                           F.concat(F.lit(root + "/"), F.col("local_path")).alias("path"),
+                           F.octet_length("content").cast("bigint").alias("bytes"))
+                   .join(winners, "local_path")
+                   .withColumn("_rn", F.when(F.col("blob_id") == F.col("_winner"), 1).otherwise(2)))
     survivors = blobs.select("blob_id", "content").join(
         ranked.where(F.col("_rn") == 1).select("blob_id", "path"), "blob_id")
     n = partitions or max(1, survivors.sparkSession.sparkContext.defaultParallelism)
