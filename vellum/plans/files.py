@@ -104,3 +104,25 @@ SELECT blob_id, 'https://storage.example.org/webdav/' ||
        replace(url_encode(regexp_replace('datasets/' || local_path, '^/+', '')), '%2F', '/') AS public_url
 FROM file_blobs
 """
+
+# Conversion decision for the default target codec gz, no source restriction (DuckDB dialect).
+CONVERSION_PLAN_SQL = r"""
+WITH c AS (
+  SELECT blob_id,
+    CASE WHEN lower(local_path) LIKE '%.bz2' THEN 'bz2' WHEN lower(local_path) LIKE '%.gz' THEN 'gz'
+         WHEN lower(local_path) LIKE '%.xz' THEN 'xz' END AS codec
+  FROM file_blobs)
+SELECT blob_id, coalesce(codec IS NOT NULL AND codec <> 'gz', false) AS "convert",
+       CASE WHEN codec IS NOT NULL AND codec <> 'gz' THEN codec END AS source
+FROM c
+"""
+
+# Names after conversion to gz of the files that convert (DuckDB dialect).
+CONVERTED_NAMES_SQL = r"""
+WITH c AS (
+  SELECT blob_id, regexp_extract(local_path, '[^/]*$') AS name,
+    CASE WHEN lower(local_path) LIKE '%.bz2' THEN 'bz2' WHEN lower(local_path) LIKE '%.xz' THEN 'xz' END AS source
+  FROM file_blobs)
+SELECT blob_id, name, substr(name, 1, length(name) - length(source) - 1) || '.gz' AS new_name
+FROM c WHERE source IS NOT NULL
+"""
