@@ -20,6 +20,8 @@ or failed job resumes without losing or doubling rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,14 +85,19 @@ def _fold(best: DataFrame, batch_id: int, tables: dict[str, KeyedTable]) -> None
         keys = winners.select("doc_uri")
         flat = cat.flatten_catalogue(winners).persist()
         try:
-            docs.replace(keys, winners.select("doc_uri", "doc_id", "fetched_at"), batch_id, touched)
-            tables["parts"].replace(keys.withColumnRenamed("doc_uri", "version_uri"), cat.parts_of(flat),
-                                    batch_id, touched)
-            tables["artifact_edges"].replace(keys.withColumnRenamed("doc_uri", "group_uri"),
-                                             cat.artifact_edges_of(flat), batch_id, touched)
-            tables["version_edges"].replace(keys.withColumnRenamed("doc_uri", "artifact_uri"),
-                                            cat.version_edges_of(flat), batch_id, touched)
-            tables["rejects"].replace(keys, cat.document_rejects(winners), batch_id, touched)
+            writes = [
+                (docs, keys, winners.select("doc_uri", "doc_id", "fetched_at")),
+                (tables["parts"], keys.withColumnRenamed("doc_uri", "version_uri"), cat.parts_of(flat)),
+                (tables["artifact_edges"], keys.withColumnRenamed("doc_uri", "group_uri"),
+                 cat.artifact_edges_of(flat)),
+                (tables["version_edges"], keys.withColumnRenamed("doc_uri", "artifact_uri"),
+                 cat.version_edges_of(flat)),
+                (tables["rejects"], keys, cat.document_rejects(winners)),
+            ]
+            # The tables are independent: their rewrites run as concurrent Spark jobs.
+            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+                for done in [pool.submit(t.replace, k, r, batch_id, touched) for t, k, r in writes]:
+                    done.result()
         finally:
             flat.unpersist()
     finally:

@@ -19,6 +19,8 @@ stream; restarts and replays neither lose nor double rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -52,8 +54,13 @@ def classify_batch(batch: DataFrame, batch_id: int, tables: dict[str, KeyedTable
         new_only = fresh.join(stored.select("request_id"), "request_id", "left_anti")
         merged = stored.unionByName(new_only.select(*stored.columns)).persist()
         try:
-            lines.replace(keys, merged, batch_id, touched)
-            tables["outcomes"].replace(keys, fx.classify_fetch_attempts(merged, hosts), batch_id, touched)
+            # the two rewrites are independent: they run as concurrent Spark jobs
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                jobs = [pool.submit(lines.replace, keys, merged, batch_id, touched),
+                        pool.submit(tables["outcomes"].replace, keys, fx.classify_fetch_attempts(merged, hosts),
+                                    batch_id, touched)]
+                for done in jobs:
+                    done.result()
         finally:
             merged.unpersist()
     finally:
