@@ -40,8 +40,15 @@ def content_variants(dist) -> Column:
     reason = F.get(F.filter(problems, lambda r: r.isNotNull()), 0)
     entries = F.transform(items, lambda x: F.struct(F.split(x, "=", -1)[0].alias("key"),
                                                     F.split(x, "=", -1)[1].alias("value")))
+    # A repeated key keeps its first position and its last value (as a Python dict does),
+    # stated here rather than left to the session's map-key policy.
+    unique = F.filter(
+        F.transform(entries, lambda x: F.struct(
+            x["key"].alias("key"),
+            F.element_at(F.filter(entries, lambda y: y["key"] == x["key"]), -1)["value"].alias("value"))),
+        lambda x, i: ~F.exists(F.slice(entries, 1, i), lambda y: y["key"] == x["key"]))
     empty = F.create_map().cast("map<string,string>")
-    variants = F.when(blank, empty).when(reason.isNull(), F.map_from_entries(entries))
+    variants = F.when(blank, empty).when(reason.isNull(), F.map_from_entries(unique))
     return F.struct(variants.alias("variants"), F.when(~blank, reason).alias("reason"))
 
 

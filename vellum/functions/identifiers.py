@@ -103,3 +103,12 @@ def authority_host(c) -> Column:
     """Authority without user info or port, lower-cased (the host a request went to)."""
     auth = F.regexp_replace(url_authority(c), r"^.*@", "")
     return F.lower(F.regexp_replace(auth, r":[0-9]*$", ""))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(c) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    ts = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
