@@ -190,7 +190,7 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
     frm = codec.check_codec(convert_from, "source")
     spark = blobs.sparkSession
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    # The validation reads the whole catalogue; its verdict is written once (ids only)
+    # The validation reads the whole catalogue; its outcome is written once (ids only)
     # so the three steps below do not each compute it again.
     withheld_path = os.path.join(work_root.rstrip("/"), "_withheld")
     validation.where(F.col("status") == "mismatch").select("blob_id").write.mode("errorifexists").parquet(withheld_path)

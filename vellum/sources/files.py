@@ -11,7 +11,7 @@ on it unchanged:
   as the submission table.
 
 Files are listed and read by Spark's file sources in parallel; nothing passes through
-the driver. Row ids are 64-bit hashes of the file path, unique for any realistic number
+Spark's driver. Row ids are 64-bit hashes of the file path, unique for any realistic number
 of files (the path itself stays available for an exact key).
 """
 
