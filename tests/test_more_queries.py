@@ -81,3 +81,35 @@ def test_publish_local_files_structure(spark, sf001, tmp_path):
     placed = [os.path.relpath(os.path.join(d, f), tmp_path / "remote") for d, _, fs in os.walk(tmp_path / "remote")
               for f in fs if not f.startswith(".")]
     assert placed
+
+
+def test_require_and_duplicate_variants(spark):
+    from vellum.operators import publish as pb
+    dists = [(1, 0, "https://f.example/1a.nt|a=1"), (1, 1, "https://f.example/1b.nt|a=2"),
+             (2, 0, "https://f.example/2a.nt|a=1"), (2, 1, "https://f.example/2b.nt"),
+             (3, 0, "https://f.example/3a.nt"),
+             (4, 0, "https://f.example/4a.nt|a=1_b=2"), (4, 1, "https://f.example/4b.nt|b=2_a=1"),
+             (6, 0, "https://f.example/6a.nt|a=1"), (6, 1, "https://f.example/6b.nt|a")]  # 6b does not parse
+    d = spark.createDataFrame([(i, r, s, t) for i, (r, s, t) in enumerate(dists)],
+                              "dist_id bigint, release_id bigint, seq int, dist string")
+    parsed = pb.parse_distributions(d)
+    assert rows(pb.require_variants(parsed)) == [(1, 2, False), (2, 2, True), (3, 1, False), (4, 2, False),
+                                                 (6, 1, False)]
+    assert rows(pb.duplicate_variants(parsed)) == [(4, "a=1_b=2", 2)]
+
+
+def test_fill_file_stats(spark):
+    import hashlib
+
+    from vellum.operators import publish as pb
+    sha = "cd" * 32
+    dist_rows = spark.createDataFrame([(1, "https://f.example/a", sha, 5), (2, "https://f.example/b", None, 3),
+                                       (3, "https://f.example/c", sha, None)],
+                                      "dist_id bigint, url string, sha256 string, length bigint")
+    blobs = spark.createDataFrame([(10, "https://f.example/b", "p/b", bytearray(b"old"), T0),
+                                   (11, "https://f.example/b", "p/b", bytearray(b"newer"), T0)],
+                                  "blob_id bigint, download_url string, local_path string, content binary, "
+                                  "modified_at timestamp")
+    got = rows(pb.fill_file_stats(dist_rows, blobs), "dist_id", "sha256", "length", "source")
+    assert got == [(1, sha, 5, "declared"), (2, hashlib.sha256(b"newer").hexdigest(), 5, "scanned"),
+                   (3, None, None, "missing")]
