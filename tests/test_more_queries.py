@@ -113,3 +113,32 @@ def test_fill_file_stats(spark):
     got = rows(pb.fill_file_stats(dist_rows, blobs), "dist_id", "sha256", "length", "source")
     assert got == [(1, sha, 5, "declared"), (2, hashlib.sha256(b"newer").hexdigest(), 5, "scanned"),
                    (3, None, None, "missing")]
+
+
+def test_expansions(spark):
+    h = "https://cat.example"
+    g, a1, a2 = f"{h}/acc/grp", f"{h}/acc/grp/art1", f"{h}/acc/grp/art2"
+    targets = spark.createDataFrame([
+        (1, 1, 0, "download", g + "/", False, T0),             # a group, trailing slash
+        (2, 1, 1, "download", "http://cat.example/acc/grp/art1", True, T0),   # all versions, http form
+        (3, 1, 2, "download", a1, False, T0),                  # latest only
+        (4, 1, 3, "download", a2, False, T0),                  # artifact without versions
+        (5, 1, 4, "download", f"{h}/acc/collections/c1", False, T0),
+        (6, 1, 5, "download", f"{h}/acc/collections/none", False, T0)], TARGETS)
+    kinded = res.download_targets(targets)
+    artifact_edges = spark.createDataFrame([(g, 0, a1), (g, 1, a2), (g, 2, a1)],
+                                           "group_uri string, pos int, artifact_uri string")
+    version_edges = spark.createDataFrame([(a1, 0, a1 + "/1.9"), (a1, 1, a1 + "/1.10"), (a1, 2, a1 + "/1.9")],
+                                          "artifact_uri string, pos int, version_uri string")
+    latest = spark.createDataFrame([(a1, a1 + "/1.9")], "artifact_uri string, latest_version_uri string")
+    assert rows(res.expand_groups(kinded, artifact_edges)) == [(1, 0, a1), (1, 1, a2), (1, 2, a1)]
+    assert rows(res.expand_artifacts(kinded, version_edges, latest)) == sorted_tuples(
+        [(2, 0, a1 + "/1.9"), (2, 1, a1 + "/1.10"), (2, 2, a1 + "/1.9"), (3, 0, a1 + "/1.9")])
+    parts = spark.createDataFrame([(a1 + "/1.9", 0, a1 + "/1.9/x.nt"), (a1 + "/1.9", 1, a1 + "/1.9/x.nt")],
+                                  "version_uri string, pos int, file_uri string")
+    versions = spark.createDataFrame([(7, a1 + "/1.9"), (8, a1 + "/1.10")], "target_id bigint, version_uri string")
+    assert rows(res.expand_versions(versions, parts)) == [
+        (7, a1 + "/1.9", 0, a1 + "/1.9/x.nt"), (7, a1 + "/1.9", 1, a1 + "/1.9/x.nt")]
+    members = spark.createDataFrame([(9, f"{h}/acc/collections/c1", 0, "https://f.example/m.nt")],
+                                    "result_id bigint, collection_uri string, pos int, file_url string")
+    assert rows(res.expand_collections(kinded, members)) == [(5, 9, 0, "https://f.example/m.nt")]
