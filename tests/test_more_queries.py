@@ -142,3 +142,35 @@ def test_expansions(spark):
     members = spark.createDataFrame([(9, f"{h}/acc/collections/c1", 0, "https://f.example/m.nt")],
                                     "result_id bigint, collection_uri string, pos int, file_url string")
     assert rows(res.expand_collections(kinded, members)) == [(5, 9, 0, "https://f.example/m.nt")]
+
+
+def test_publish_summary_matches_model(spark, sf001):
+    import re
+
+    from vellum.operators import publish as pb
+    from vellum.sources.tables import read_table
+    releases = read_table(spark, sf001, "releases")
+    parsed = pb.parse_distributions(read_table(spark, sf001, "distributions"))
+    validated = pb.validate_metadata(releases)
+    accepted = defaultdict(list)
+    for r in parsed.where("reason is null").select("release_id", "variants").collect():
+        accepted[r.release_id].append(r.variants or {})
+    valid_entries = defaultdict(int)
+    for r in validated.where("reason is null").select("release_id").collect():
+        valid_entries[r.release_id] += 1
+    kept = {}
+    for r in model.load(sf001, "releases").itertuples():
+        vid = re.sub(r"^/+|/+$", "", r.version_id)
+        if vid.count("/") < 4:
+            continue
+        key = (r.submitted_at, r.release_id)
+        if vid not in kept or key > kept[vid][0]:
+            kept[vid] = (key, r)
+    want = []
+    for vid, (_, r) in kept.items():
+        files = accepted.get(r.release_id, [])
+        if len(files) > 1 and any(len(v) == 0 for v in files):
+            continue
+        n = valid_entries.get(r.release_id, 0) if r.mode == "metadata" else len(files)
+        want.append((vid, r.mode, n))
+    assert rows(pb.publish_summary(releases, parsed, validated)) == sorted_tuples(want)
