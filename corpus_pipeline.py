@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.llm import bpe, decontamination, jaccard, language, quality
+from vellum.llm.batches import lookup
 from vellum.llm.queries import tokenizer_file
 from vellum.session import materialize
 from vellum.sources.tables import read_table
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(lookup(materialize(ids, "left-out")), "doc_id", "left_anti").select(*docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return quality.judge_quality(docs, quality.learn_quality(docs)).where("accepted").select(*docs.columns)
@@ -32,14 +37,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents without id are kept: nothing tells them apart.
     """
-    groups = jaccard.jaccard_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    similar = jaccard.jaccard_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return _without(docs, similar)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark items."""
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, leaks)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,23 @@
-"""Small helpers for functions that get Arrow record batches from Spark."""
+"""Small helpers: Arrow record batches from Spark, and tables that are joined with texts."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Rows of a few numbers each that every executor can hold, about 50 MB.
+MOST_BROADCAST = 1_000_000
+
+
+def lookup(written: DataFrame) -> DataFrame:
+    """A written table of ids to join texts with: broadcast, so texts stay where they are, if it is small.
+
+    Beyond ``MOST_BROADCAST`` rows Spark shuffles both sides.
+    """
+    return F.broadcast(written) if written.count() <= MOST_BROADCAST else written
 
 
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.batches import Remembered, groups
+from vellum.llm.batches import Remembered, groups, lookup
 from vellum.llm.components import connected_components
 from vellum.operators.ranking import row_numbers
 from vellum.session import materialize
@@ -276,7 +276,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, text: str, width: int, least:
                 [batch.column("cluster").take(kept), batch.column("sid").take(kept), pa.array(hashed, pa.binary())],
                 names=["cluster", "sid", "hashes"])
 
-    texts = docs.select(F.col("key"), F.col(text).cast("binary").alias("text")).join(members, "key")
+    texts = docs.select(F.col("key"), F.col(text).cast("binary").alias("text")).join(lookup(members), "key")
     hashed = materialize(texts.select("cluster", "sid", "text")
                          .mapInArrow(read, "cluster long, sid long, hashes binary"), "sets")
 
