@@ -54,15 +54,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
              .groupBy("rule_host", "rule_path").agg(F.max("verdict").alias("verdict"))  # "block" sorts after "allow"
              .withColumn("digest", _digest(F.col("rule_host"), F.col("rule_path")))
              .withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS)))
-    # Only path starts as long as some rule's path can match: one short list for all URLs.
-    lengths = known.agg(F.array_sort(F.collect_set(F.length("rule_path"))).alias("lengths"))
+    # Only path starts as long as some rule's path can match: at most as many lengths as a URL has characters.
+    lengths = F.array(*[F.lit(r[0]) for r in known.select(F.length("rule_path")).distinct().collect()]).cast("array<int>")
 
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.substr("path", F.lit(1), n))
+    starts = F.transform(F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.substr("path", F.lit(1), n))
     expressions = (located.where("host <> ''").select("host", "path").distinct()
-                   .join(F.broadcast(lengths))  # one row, at most as many numbers as a URL has characters
                    .withColumn("suffix", F.explode(suffixes))
                    .withColumn("start", F.explode(starts))
                    .withColumn("full", _digest(F.col("suffix"), F.col("start")))
