@@ -1,9 +1,8 @@
 """Byte-pair encoding of texts to token ids and back, from a published tokenizer file.
 
-Every word keeps its part boundaries and the merge ranks of adjacent parts in two short
-arrays. The lowest rank is looked up, the boundary behind it deleted and the ranks beside
-it refreshed, until no adjacent parts merge. Words repeat, so their ids are remembered
-within a task.
+Every word keeps its parts and the merge ranks of adjacent parts in two short arrays. The
+lowest rank is looked up, the boundary behind it deleted and the ranks beside it refreshed,
+until no adjacent parts merge. Words repeat, so their ids are remembered within a task.
 
 Token ids are stored packed: little-endian unsigned 32-bit integers in one binary value.
 """
@@ -13,7 +12,9 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +25,13 @@ from pyspark.sql import functions as F
 
 from vellum.llm.batches import Remembered
 
+#: A merge is one number: its rank, which orders it, and in the lowest bits the id of the merged part.
+BITS = 20
+MASK = (1 << BITS) - 1
 NO_MERGE = 1 << 60
 #: Longer words are merged with a priority queue; scanning an array would take quadratic time.
 LONG_WORD = 400
-#: What separates words. str.split() also cuts at the control characters U+001C to U+001F.
+#: What separates words. str.split() is faster, but also cuts at the control characters U+001C to U+001F.
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
 
@@ -53,15 +57,16 @@ class WordCodec:
         if steps != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splits] != ["Split", "ByteLevel"] \
                 or settings["decoder"] or not model["end_of_word_suffix"]:
             raise ValueError(f"{path} does not describe a lower-case word vocabulary")
-        self.vocabulary = model["vocab"]
-        self.ranks = {tuple(m): i for i, m in enumerate(model["merges"])}
-        self.end = model["end_of_word_suffix"]
-        self.pieces = regex.compile(splits[0]["pattern"]["Regex"])
+        vocabulary, end = model["vocab"], model["end_of_word_suffix"]
+        self.merges = {vocabulary[a] << BITS | vocabulary[b]: (i + 1) << BITS | vocabulary[a + b]
+                       for i, (a, b) in enumerate(model["merges"])}
+        letters = byte_letters()
+        self.inner, self.last = [vocabulary[x] for x in letters], [vocabulary[x + end] for x in letters]
+        self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.letters = byte_letters()
-        self.tokens = [t for t, _ in sorted([*self.vocabulary.items(), *self.special.items()], key=lambda x: x[1])]
-        self.words = Remembered(self._word)
+        self.tokens = [t for t, _ in sorted([*vocabulary.items(), *self.special.items()], key=lambda x: x[1])]
+        self.words, self.parts = Remembered(self._word, 400_000), Remembered(self._part, 300_000)
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a whole text. Special strings in the text become their own tokens."""
@@ -82,53 +87,50 @@ class WordCodec:
         return b"".join(map(self.words.__getitem__, words))
 
     def _word(self, word: str) -> bytes:
-        ids = []
-        for piece in self.pieces.findall(word):
-            symbols = "".join(map(self.letters.__getitem__, piece.encode()))
-            merge = self._merge_long if len(symbols) > LONG_WORD else self._merge
-            ids += map(self.vocabulary.__getitem__, merge(symbols))
-        return np.array(ids, "<u4").tobytes()
-
-    def _merge(self, symbols: str) -> list[str]:
-        text = symbols + self.end
-        bounds = [*range(len(symbols)), len(text)]
-        rank = self.ranks.get
-
-        def at(i: int) -> int:
-            return rank((text[bounds[i]:bounds[i + 1]], text[bounds[i + 1]:bounds[i + 2]]), NO_MERGE)
-
-        ranks = [at(i) for i in range(len(bounds) - 2)]
+        return b"".join(map(self.parts.__getitem__, self.pattern.findall(word)))
+
+    def _part(self, part: str) -> bytes:
+        data = part.encode()
+        ids = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
+        packed = array("I", self._merge_long(ids) if len(ids) > LONG_WORD else self._merge(ids))
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
+
+    def _merge(self, parts: list[int]) -> list[int]:
+        """The parts of a word between the boundaries that are left when nothing more merges."""
+        rank = self.merges.get
+        ranks = [rank(a << BITS | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) != NO_MERGE:
             i = ranks.index(lowest)
-            del bounds[i + 1], ranks[i]
+            parts[i] = lowest & MASK
+            del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = at(i - 1)
+                ranks[i - 1] = rank(parts[i - 1] << BITS | parts[i], NO_MERGE)
             if i < len(ranks):
-                ranks[i] = at(i)
-        return [text[a:b] for a, b in zip(bounds, bounds[1:])]
+                ranks[i] = rank(parts[i] << BITS | parts[i + 1], NO_MERGE)
+        return parts
 
-    def _merge_long(self, symbols: str) -> list[str]:
+    def _merge_long(self, parts: list[int]) -> list[int]:
         """The same merges for a very long word, its parts linked and its pairs in a queue."""
-        parts: list[str | None] = [*symbols[:-1], symbols[-1] + self.end]
         after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
-        rank = self.ranks.get
-        queue = [(r, i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                 if (r := rank((a, b))) is not None]
+        rank = self.merges.get
+        queue = [(r, i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (r := rank(a << BITS | b))]
         heapq.heapify(queue)
         while queue:
-            _, i, a, b = heapq.heappop(queue)
+            merged, i, a, b = heapq.heappop(queue)
             j = after[i]
             if parts[i] != a or j < 0 or parts[j] != b:
                 continue
-            parts[i], parts[j], after[i] = a + b, None, after[j]
+            parts[i], parts[j], after[i] = merged & MASK, -1, after[j]
             if after[i] >= 0:
                 before[after[i]] = i
             for left in (before[i], i):
                 if left >= 0 and after[left] >= 0:
-                    pair = (parts[left], parts[after[left]])
-                    if (r := rank(pair)) is not None:
-                        heapq.heappush(queue, (r, left, *pair))
-        return [p for p in parts if p is not None]
+                    a, b = parts[left], parts[after[left]]
+                    if r := rank(a << BITS | b):
+                        heapq.heappush(queue, (r, left, a, b))
+        return [p for p in parts if p >= 0]
 
 
 CODECS: dict[str, WordCodec] = {}
