@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from importlib.metadata import version
 
@@ -18,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
-#: Characters given to the tokenizer at once; longer texts are cut where no token can cross.
-PIECE_CHARS = 200_000
+#: A single space between other characters. Byte-level tokens begin at it and never cross it.
+CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Words whose number of tokens is remembered in a task, and texts that are looked at together.
+MOST_WORDS, TOGETHER = 400_000, 200
 
 
 def tokenizer_digest(path: str) -> str:
@@ -28,19 +31,29 @@ def tokenizer_digest(path: str) -> str:
         return hashlib.sha256(file.read() + version("tokenizers").encode()).hexdigest()
 
 
-def pieces(text: str, most: int = PIECE_CHARS) -> Iterator[str]:
-    """``text`` cut before single spaces between other characters, where byte-level tokens begin."""
-    start = 0
-    while len(text) - start > most:
-        cut = text.rfind(" ", start + 1, start + most)
-        while cut > start and (text[cut - 1].isspace() or text[cut + 1].isspace()):
-            cut = text.rfind(" ", start + 1, cut)
-        if cut <= start:
-            cut = next((i for i in range(start + most, len(text) - 1)
-                        if text[i] == " " and not text[i - 1].isspace() and not text[i + 1].isspace()), len(text))
-        yield text[start:cut]
-        start = cut
-    yield text[start:]
+class Counter:
+    """Counts the tokens of texts; each new word is encoded once."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[str, int] = {}
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each whole text."""
+        words = []
+        for text in texts:
+            first, *others = CUT.split(text)
+            words.append([first, *map(" ".__add__, others)])
+        if len(self.known) > MOST_WORDS:
+            self.known.clear()
+        new = list({w for own in words for w in own} - self.known.keys())
+        self.known.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [sum(map(self.known.__getitem__, own)) for own in words]
 
 
 def _cached(spark: SparkSession, cache: str, tokenizer: str) -> DataFrame:
@@ -74,16 +87,11 @@ def count_tokens(docs: DataFrame, path: str, cache: str, key: str = "doc_id", te
     misses = texts.join(missing, (F.col("content") == F.col("missing")) & F.col("key").eqNullSafe(F.col("first")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        from tokenizers import Tokenizer
-
-        own = Tokenizer.from_file(path)
-        own.no_truncation()
-        own.no_padding()
+        own = Counter(path)
         for batch in batches:
             counts = []
-            for value in batch.column("text").to_pylist():
-                counts.append(sum(len(own.encode_batch_fast([p], add_special_tokens=False)[0]) for p in pieces(value)))
+            for start in range(0, batch.num_rows, TOGETHER):
+                counts += own.count(batch.column("text").slice(start, TOGETHER).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("content"), pa.array([tokenizer] * len(counts)), pa.array(counts, pa.int64())],
                 names=["content", "tokenizer", "n_tokens"])
