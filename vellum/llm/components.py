@@ -12,21 +12,26 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """Columns ``node`` and ``component`` (the smallest node it is connected with) for every
     node that has an edge to another node.
 
-    The graph is contracted until no edge is left. In each pass every node points to its
-    smallest neighbour, pointers are followed twice, and edges are renamed to where their
-    ends point. Hot nodes stay cheap: neighbours are only ever aggregated to a minimum
-    before the shuffle. Each pass is written to the shared checkpoint folder.
+    The graph is contracted until no edge is left. In each pass every node points to the first
+    of itself and its neighbours, pointers are followed twice, and edges are renamed to where
+    their ends point. The first node is the smallest in one pass, which settles stars, and one
+    drawn by hash in the next, which shortens long chains to a part of their length. Hot nodes
+    stay cheap: neighbours are only ever aggregated to a minimum before the shuffle. Each pass
+    is written to the shared checkpoint folder.
     Edges with a null end and loops connect nothing.
     """
     x, y = F.col(a).cast("long"), F.col(b).cast("long")
     rest = materialize(edges.where(x.isNotNull() & y.isNotNull() & (x != y))
                        .select(F.least(x, y).alias("u"), F.greatest(x, y).alias("v")).distinct(), "edges")
-    labels = None
+    labels, passes = None, 0
     while not rest.isEmpty():
         ends = rest.select(F.col("u").alias("node"), F.col("v").alias("other")).union(
             rest.select(F.col("v").alias("node"), F.col("u").alias("other")))
-        first = ends.groupBy("node").agg(F.min("other").alias("other")).select(
-            "node", F.least("node", "other").alias("to"))
+        ranked = [F.struct((F.xxhash64(c, F.lit(passes)) if passes % 2 else F.lit(0).cast("long")).alias("rank"), F.col(c).alias("id"))
+                  for c in ("node", "other")]
+        first = ends.groupBy("node").agg(F.min(ranked[1]).alias("first")).select(
+            "node", F.least(F.col("first"), ranked[0])["id"].alias("to"))
+        passes += 1
         second = first.select(F.col("node").alias("to"), F.col("to").alias("root"))
         step = materialize(first.join(second, "to").select("node", "root"), "pointers")
         if labels is None:
@@ -41,4 +46,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             F.least("ru", "rv").alias("u"), F.greatest("ru", "rv").alias("v")).distinct(), "edges")
     if labels is None:
         return rest.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return labels
+    if passes == 1:
+        return labels
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))
