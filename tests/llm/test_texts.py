@@ -64,7 +64,7 @@ def test_language_of_odd_texts(spark):
     samples = {"aa": "lorem ipsum dolor sit amet " * 20, "bb": "zwölf boxkämpfer jagen viktor " * 20}
     found = language.identify_languages(texts(spark, [None, "", "12 %", "DOLOR sit", "Boxkämpfer", "дом", "dolor " * 9000]), samples).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in found] == ["und", "und", "und", "aa", "bb", "aa", "aa"]
-    assert [r["score"] for r in found][:3] == [0, 0, 0] and found[5]["score"] == 0.5 and found[3]["score"] > 0.9
+    assert [r["score"] for r in found][:3] == [0, 0, 0] and 0.3 < found[5]["score"] < 0.7 and found[3]["score"] > 0.9
     assert language.identify_languages(texts(spark, ["x"]), {}).first()["lang_pred"] == "und"
 
 

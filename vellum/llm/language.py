@@ -69,14 +69,12 @@ class Parser:
         self.codes[[ord(c) for c in alphabet]] = np.arange(len(alphabet)) + 2
         self.width = len(alphabet) + 2
         built = [suffix_automaton(self.read(samples[x]).tolist()) for x in self.languages]
-        #: State 0 of the joined table has no transitions: a match ends there.
+        #: State 0 of the joined table has no transitions: a phrase begins after it.
         first = np.cumsum([1, *(n for *_, n in built)])
         self.table = np.zeros(first[-1] * self.width, np.int32)
         for offset, (source, code, target, _) in zip(first, built):
             self.table[(source + offset) * self.width + code] = target + offset
-        self.roots = first[:-1].astype(np.int32)
-        self.start = self.table.reshape(-1, self.width)[self.roots]
-        self.start[self.start == 0] = np.repeat(self.roots, (self.start == 0).sum(1))
+        self.start = self.table.reshape(-1, self.width)[first[:-1]]
         #: Bits that name a phrase: a place in the labelled text.
         self.bits = np.log2([max(2, n) for *_, n in built])
 
@@ -102,8 +100,8 @@ class Parser:
         size, begin, owner = size[order], begin[order], owner[order]
         codes = np.concatenate(texts).astype(np.int32)
         going = np.searchsorted(-size, -np.arange(size[0]), side="left")
-        state = np.repeat(self.roots[:, None], len(size), 1)
-        found = np.ones((len(self.languages), len(size)), np.int32)
+        state = np.zeros((len(self.languages), len(size)), np.int32)
+        found = np.zeros_like(state)
         for i in range(size[0]):
             n = going[i]
             code = codes[begin[:n] + i]
