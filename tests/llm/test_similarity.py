@@ -40,7 +40,7 @@ def variants(seed, texts, copies, words, edits):
     return out
 
 
-@pytest.mark.parametrize("width, similarity", [(3, (90, 100)), (5, (80, 100)), (2, (50, 100))])
+@pytest.mark.parametrize("width, similarity", [(3, (90, 100)), (5, (80, 100)), (2, (100, 100))])
 def test_similar_texts_equal_all_pairs(spark, width, similarity):
     texts = [*variants(width, 40, 6, 120, 6), None, "", " \n", "One", "one", "one two", "ONE\ttwo", "ä b c d e f", "Ä b c d e f"]
     sets = [frozenset(shingles(t, width, new_words()).tolist()) for t in texts]
@@ -53,6 +53,11 @@ def test_similar_texts_equal_all_pairs(spark, width, similarity):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, groups_of(len(texts), linked)))}
 
 
+def test_similarities_below_four_fifths_are_refused():
+    with pytest.raises(ValueError, match="0.8"):
+        Threshold(79, 100)
+
+
 def test_a_group_of_copies_larger_than_a_leaf(spark):
     texts = variants(1, 1, LEAF + 150, 60, 0)[:1] * 3
     base = [f"w{i}" for i in range(60)]

@@ -30,6 +30,8 @@ from vellum.session import materialize
 COORDINATES = 32
 #: Documents in a leaf that is sent to tasks, and in a leaf of the tree within a task.
 LEAF, SMALL_LEAF = 400, 16
+#: Shared shingles up to which sets are compared as rows of a matrix.
+WIDE = 50_000
 #: Digests collected before they are sent on.
 PACK = 1_000_000
 NOTHING = np.empty(0, np.uint64)
@@ -75,8 +77,9 @@ class Threshold:
     """Similarity of at least ``num`` / ``den``, with what follows for the sizes of sets."""
 
     def __init__(self, num: int, den: int):
-        if not 0 < num <= den:
-            raise ValueError("the similarity must be above 0 and at most 1")
+        if not 4 * den <= 5 * num <= 5 * den:
+            # Less similar sets can differ in more groups than they fill.
+            raise ValueError("the similarity must be from 0.8 to 1")
         self.num, self.den = num, den
         self.starts, self.groups = [1, 2], []
 
@@ -202,17 +205,47 @@ class PointTree:
         self.tops = np.stack([self.points[leaf].max(0) for leaf in self.leaves])
         self.smallest = np.array([self.sizes[leaf].min() for leaf in self.leaves])
 
-    def candidates(self, least: Threshold) -> Iterator[tuple[int, int]]:
-        """Pairs whose counts allow enough shared shingles."""
+    def candidates(self, least: Threshold) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Two leaves each, and for their pairs of sets whether the counts allow enough shared shingles."""
         for i, leaf in enumerate(self.leaves):
             bound = np.minimum(self.tops[i], self.tops[i:]).sum(1)
             for j in i + np.flatnonzero(bound >= least.needed(self.smallest[i] + self.smallest[i:])):
                 other = self.leaves[j]
                 shared = np.minimum(self.points[leaf][:, None], self.points[other][None]).sum(2)
                 enough = shared >= least.needed(self.sizes[leaf][:, None] + self.sizes[other][None])
-                for a, b in zip(*np.nonzero(enough)):
-                    if i != j or a < b:
-                        yield leaf[a], other[b]
+                if i == j:
+                    enough = np.triu(enough, 1)
+                if enough.any():
+                    yield leaf, other, enough
+
+
+class Overlap:
+    """Exact numbers of shared shingles.
+
+    Copies share most shingles, and those that only one set has do not matter. The others are
+    few, so sets become rows of a small matrix. Where they are many, pairs are compared alone.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[place]
+        self.width = int((count > 1).sum())
+        self.columns = [c[c >= 0] for c in np.split(column, np.cumsum([len(s) for s in sets])[:-1])]
+
+    def rows(self, leaf: np.ndarray) -> np.ndarray:
+        rows = np.zeros((len(leaf), self.width), np.float32)
+        for row, i in zip(rows, leaf):
+            row[self.columns[i]] = 1
+        return rows
+
+    def count(self, left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """For the wanted pairs of two leaves."""
+        if self.width <= WIDE:
+            return (self.rows(left) @ self.rows(right).T).astype(np.int64)
+        shared = np.zeros(wanted.shape, np.int64)
+        for i, j in zip(*np.nonzero(wanted)):
+            shared[i, j] = len(np.intersect1d(self.columns[left[i]], self.columns[right[j]], assume_unique=True))
+        return shared
 
 
 def links(sets: list[np.ndarray], joined: list[int], least: Threshold) -> list[tuple[int, int]]:
@@ -228,12 +261,16 @@ def links(sets: list[np.ndarray], joined: list[int], least: Threshold) -> list[t
             root[i] = i = root[root[i]]
         return i
 
+    overlap = Overlap(sets)
     found = []
-    for a, b in PointTree(sets).candidates(least):
-        x, y = find(a), find(b)
-        if x != y:
-            shared = len(sets[a]) + len(sets[b]) - len(np.union1d(sets[a], sets[b]))
-            if least.linked(shared, len(sets[a]), len(sets[b])):
+    tree = PointTree(sets)
+    for left, right, enough in tree.candidates(least):
+        shared = overlap.count(left, right, enough)
+        sizes = tree.sizes[left][:, None] + tree.sizes[right]
+        for i, j in zip(*np.nonzero(enough & (least.den * shared >= least.num * (sizes - shared)))):
+            a, b = int(left[i]), int(right[j])
+            x, y = find(a), find(b)
+            if x != y:
                 root[max(x, y)] = min(x, y)
                 found.append((a, b))
     return found
@@ -331,7 +368,7 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """For each row of ``docs``: ``key``, ``n_shingles``, ``set_id`` and ``component_id``.
 
     Two documents link when their sets of ``width``-word shingles have at least the given
-    Jaccard similarity, a fraction of two integers; no link is missed. ``component_id`` is the
+    Jaccard similarity, a fraction of two integers from 0.8 on; no link is missed. ``component_id`` is the
     smallest key that a document is connected with by links, its own included. Documents
     without words link with nothing. Rows with the same key are each judged by their own
     text; rows without a key link as others do, but never name a component.
