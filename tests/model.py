@@ -66,26 +66,12 @@ def items(v):
     return v
 
 
-def find(value):
-    if isinstance(value, str):
-        t = value.strip()
-        return t if HEX64.fullmatch(t) else None
+def strings(value):
+    """All texts in a JSON value, those under @value before their neighbours."""
+    inner = value if isinstance(value, list) else []
     if isinstance(value, dict):
-        if "@value" in value:
-            h = find(value["@value"])
-            if h:
-                return h
-        for k, x in value.items():
-            if k != "@value":
-                h = find(x)
-                if h:
-                    return h
-    if isinstance(value, list):
-        for x in value:
-            h = find(x)
-            if h:
-                return h
-    return None
+        inner = [value[k] for k in sorted(value, key=lambda k: k != "@value")]
+    yield from [value] if isinstance(value, str) else (t for v in inner for t in strings(v))
 
 
 def is_int(x):
@@ -103,12 +89,7 @@ def doc_parts(uri, body):
             continue
         if node.get("@type") != "Part" or not isinstance(node.get("file"), str):
             continue
-        checksum = None
-        for k in KEYS:
-            if k in node:
-                checksum = find(node[k])
-                if checksum:
-                    break
+        checksum = next((t.strip() for k in KEYS if k in node for t in strings(node[k]) if HEX64.fullmatch(t.strip())), None)
         s = lambda k: node.get(k) if isinstance(node.get(k), str) else None
         out.append((uri, pos, node["file"], s("@id"), s("downloadURL"),
                     node["byteSize"] if is_int(node.get("byteSize")) else None, checksum))

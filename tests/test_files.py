@@ -7,7 +7,7 @@ import os
 from urllib.parse import quote
 
 import pytest
-from conftest import rows, sorted_tuples
+from rowsets import rows, sorted_tuples
 
 from vellum.operators import files as fl
 

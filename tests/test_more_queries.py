@@ -3,7 +3,7 @@ import json
 import os
 from collections import defaultdict
 
-from conftest import rows, sorted_tuples
+from rowsets import rows, sorted_tuples
 
 import model
 from vellum.operators import fetches as fx

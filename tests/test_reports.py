@@ -1,6 +1,6 @@
 from collections import defaultdict
 
-from conftest import rows, sorted_tuples
+from rowsets import rows, sorted_tuples
 
 import model
 from vellum.plans import reports as plans

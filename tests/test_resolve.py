@@ -1,4 +1,4 @@
-from conftest import rows, sorted_tuples
+from rowsets import rows, sorted_tuples
 
 from vellum.operators import catalogue as cat
 from vellum.operators import resolve as res

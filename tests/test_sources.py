@@ -3,7 +3,7 @@ import hashlib
 import json
 import os
 
-from conftest import rows
+from rowsets import rows
 
 from vellum.operators import catalogue as cat
 from vellum.operators import files as fl

@@ -114,7 +114,7 @@ def declared_stats(dist) -> Column:
     has_stats = (F.size(f) >= 2) & last.contains(":")
     pieces = F.split(last, ":", -1)
     length = F.get(pieces, 1).try_cast("bigint")
-    ok = (F.size(pieces) == 2) & F.get(pieces, 1).rlike(r"^[0-9]+$") & length.isNotNull()
+    ok = (F.size(pieces) == 2) & F.get(pieces, 1).rlike(r"^[0-9]+\z") & length.isNotNull()
     return F.struct(F.when(has_stats & ok, F.get(pieces, 0)).alias("sha256"),
                     F.when(has_stats & ok, length).alias("length"),
                     F.when(has_stats & ~ok, F.lit("bad_stats")).alias("reason"))

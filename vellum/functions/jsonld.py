@@ -163,43 +163,30 @@ def with_checksum(df: DataFrame, node: str, when: Column | None = None) -> DataF
 _HEX64 = re.compile(r"[0-9a-fA-F]{64}")
 
 
-def find_in_value(value):
-    """Depth-first hash search inside one value (Python objects from ``json.loads``).
+class _Hashes(dict):
+    """What is left of a parsed JSON object: the hash found under each of its keys, in text order."""
 
-    A string hits when its stripped text is 64 hex digits; an object is searched at
-    ``@value`` first, then its other values in order; a list item by item.
-    """
+
+def _hash_of(value) -> str | None:
+    """The hash that a parsed value stands for; ``@value`` speaks for an object that has one."""
     if isinstance(value, str):
-        text = value.strip()
-        return text if _HEX64.fullmatch(text) else None
-    if isinstance(value, dict):
-        if "@value" in value:
-            hit = find_in_value(value["@value"])
-            if hit:
-                return hit
-        for key, item in value.items():
-            if key == "@value":
-                continue
-            hit = find_in_value(item)
-            if hit:
-                return hit
-        return None
-    if isinstance(value, list):
-        for item in value:
-            hit = find_in_value(item)
-            if hit:
-                return hit
-    return None
-
-
-def node_checksum(node: dict):
-    """The declared checksum of a node dict: first key of ``CHECKSUM_KEYS`` with a hit."""
-    for key in CHECKSUM_KEYS:
-        if key in node:
-            hit = find_in_value(node[key])
-            if hit:
-                return hit
-    return None
+        return value.strip() if _HEX64.fullmatch(value.strip()) else None
+    if isinstance(value, _Hashes):
+        return value.get("@value", next(iter(value.values()), None))
+    return next(filter(None, map(_hash_of, value)), None) if isinstance(value, list) else None
+
+
+def _keep_hashes(pairs) -> _Hashes:
+    return _Hashes((key, found) for key, value in pairs if (found := _hash_of(value)))
+
+
+def node_checksum(text: str) -> str | None:
+    """The declared checksum of a node's JSON text: that of the first of ``CHECKSUM_KEYS`` with one.
+
+    The decoder reduces each object to its hashes as soon as it is read.
+    """
+    node = json.loads(text, object_pairs_hook=_keep_hashes)
+    return next((node[key] for key in CHECKSUM_KEYS if key in node), None) if isinstance(node, _Hashes) else None
 
 
 def graph_item_texts(body) -> Column:
@@ -222,11 +209,4 @@ def walk_checksum(node_text: pd.Series) -> pd.Series:
     Used only for the few nodes where several hashes compete; every other row passes
     NULL and costs nothing but the NULL check.
     """
-    out = []
-    for text in node_text:
-        if text is None:
-            out.append(None)
-            continue
-        node = json.loads(text)
-        out.append(node_checksum(node) if isinstance(node, dict) else None)
-    return pd.Series(out, dtype="object")
+    return pd.Series([None if text is None else node_checksum(text) for text in node_text], dtype="object")

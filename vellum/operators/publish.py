@@ -23,7 +23,7 @@ from vellum.functions import jsonld
 from vellum.operators.ranking import row_numbers
 
 DEFAULT_CONTEXT = "https://context.lumen.example/catalog.jsonld"  # JSON-LD context of datasets
-HEX64 = r"^[0-9a-fA-F]{64}$"
+HEX64 = r"^[0-9a-fA-F]{64}\z"
 
 
 # ---------------------------------------------------------------------------------------
