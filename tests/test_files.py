@@ -116,3 +116,19 @@ def test_validate_and_duplicates(spark):
     assert [(r.sha256, r.urls, r.blobs, r.bytes) for r in dup] == [(h, 2, 2, 1)]
     stats = {r.blob_id: (r.sha256, r.byte_length) for r in fl.file_stats(b).collect()}
     assert stats[4] == (hashlib.sha256(b"").hexdigest(), 0)
+
+
+def test_recompression_keeps_every_content(spark, tmp_path):
+    """Siblings in other codecs, a file that already has the new name, and two files with one path."""
+    made = [(1, "d/f.nt.bz2", bz2.compress(b"one"), 1), (2, "d/f.nt.xz", lzma.compress(b"two"), 1),
+            (3, "d/f.nt.gz", gzip.compress(b"three"), 1), (4, "d/g.nt.xz", lzma.compress(b"old"), 1),
+            (5, "d/g.nt.xz", lzma.compress(b"new"), 2)]
+    blobs = spark.createDataFrame(made, "blob_id long, local_path string, content binary, modified_at int").selectExpr(
+        "blob_id", "concat('https://h/', local_path) AS download_url", "local_path", "content", "timestamp_seconds(modified_at) AS modified_at")
+    root = str(tmp_path / "tree")
+    found = fl.recompress_files(blobs, spark.createDataFrame([], "blob_id long, status string"), "gz", None, root).collect()
+    assert {r.blob_id: (r.status, r.new_name) for r in found} == {
+        1: ("converted", "f.nt.gz"), 2: ("converted", "f.nt.gz"), 3: ("unchanged", None), 4: ("converted", "g.nt.gz"), 5: ("converted", "g.nt.gz")}
+    left = [p for p in (tmp_path / "tree" / "d").rglob("*") if p.is_file() and not p.name.startswith(".")]
+    assert sorted(gzip.decompress(p.read_bytes()) for p in left) == [b"new", b"old", b"one", b"three", b"two"]
+    assert gzip.decompress((tmp_path / "tree" / "d" / "g.nt.gz").read_bytes()) == b"new"

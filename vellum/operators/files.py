@@ -129,16 +129,37 @@ def place_files(blobs: DataFrame, root: str, partitions: int | None = None) -> D
     return report
 
 
+def _target_folders(todo: DataFrame, landed: DataFrame) -> DataFrame:
+    """``blob_id``, ``folder`` of each converted file, and whether the blob ``owns`` its source path.
+
+    A converted file lies beside its source. Where another file has or gets the same name
+    there, it goes to a folder of its own below, so no content replaces another. Of several
+    landed files with one path only the last modified is on disk and owns the path.
+    """
+    latest = F.struct("modified_at", "blob_id")
+    paths = landed.groupBy("local_path").agg(F.max_by("blob_id", latest).alias("_owner"))
+    beside = F.regexp_replace("local_path", r"[^/]*\z", "")
+    named = (todo.select("blob_id", "local_path", "modified_at", beside.alias("_beside"),
+                         F.concat(beside, F.col("new_name")).alias("_target"))
+                 .join(paths, "local_path").withColumn("owns", F.col("blob_id") == F.col("_owner")))
+    first = named.where("owns").groupBy("_target").agg(F.max_by("blob_id", latest).alias("_first"))
+    taken = paths.select(F.col("local_path").alias("_target"), F.lit(True).alias("_taken"))
+    free = F.col("_taken").isNull() & F.col("owns") & (F.col("_first") == F.col("blob_id"))
+    apart = F.concat("_beside", F.lit("_same-name/"), F.col("blob_id").cast("string"), F.lit("/"))
+    return (named.join(first, "_target", "left").join(taken, "_target", "left")
+                 .select("blob_id", "owns", F.when(free, F.col("_beside")).otherwise(apart).alias("folder")))
+
+
 def _recompress_batches(out_root: str, convert_to: str):
     def run(batches):
         for pdf in batches:
             out = []
-            for blob_id, content, source, local_path, new_name in zip(
-                    pdf["blob_id"], pdf["content"], pdf["source"], pdf["local_path"], pdf["new_name"]):
+            for blob_id, content, source, local_path, new_name, folder, owns in zip(
+                    pdf["blob_id"], pdf["content"], pdf["source"], pdf["local_path"], pdf["new_name"],
+                    pdf["folder"], pdf["owns"]):
                 data = bytes(content)
-                folder = os.path.join(out_root, os.path.dirname(local_path))
-                source_path = os.path.join(out_root, local_path)
-                target_path = os.path.join(folder, new_name)
+                source_path = os.path.join(out_root, local_path) if owns else None
+                target_path = os.path.join(out_root, folder, new_name)
                 written = False
                 try:
                     decoded = codec.decompress(data, source)
@@ -181,7 +202,8 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
     0. write the ids of the withheld files (validation ``mismatch``);
     1. place every file under ``work_root/local_path`` (atomic writes);
     2. decode by the source codec, encode by the target, check the round trip, write the
-       target file atomically; a failure leaves no target file (``failed``);
+       target file atomically, apart from any other file of that name; a failure leaves no
+       target file (``failed``);
     3. only for ``converted`` rows, remove the source file placed in step 1.
 
     Files not to convert are ``unchanged`` with the hash and length of the stored bytes.
@@ -206,14 +228,15 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
     if to is None:
         return unchanged
     todo = work.where(F.col("convert")).select(
-        "blob_id", "content", "source", "local_path",
+        "blob_id", "content", "source", "local_path", "modified_at",
         codec.converted_name("name", "source", to).alias("new_name"))
+    todo = todo.drop("modified_at").join(_target_folders(todo, kept), "blob_id")
     results_path = os.path.join(work_root.rstrip("/"), "_recompress_results")
     (todo.repartition(n, "local_path")
          .mapInPandas(_recompress_batches(work_root, to), RECOMPRESS_SCHEMA)
          .write.mode("errorifexists").parquet(results_path))
     results = spark.read.parquet(results_path)
-    (results.where(F.col("status") == "converted").select("blob_id", "source_path")
+    (results.where((F.col("status") == "converted") & F.col("source_path").isNotNull()).select("blob_id", "source_path")
             .mapInPandas(_remove_sources, "blob_id bigint").write.format("noop").mode("overwrite").save())
     return results.drop("source_path").unionByName(unchanged)
 
