@@ -76,11 +76,12 @@ def test_checksum_search_shapes(spark):
 
 def test_reject_reasons(spark):
     bodies = ['{"@graph": [', '{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}', '"text"',
-              '{"@graph": {"x": 1}}', '{"x": 1}', '[1, 2]', '{"x": 1} tail']
+              '{"@graph": {"x": 1}}', '{"x": 1}', '[1, 2]', '{"x": 1} tail', '{"x": 1}\n{"x": 2}', '12 34',
+              '{"a": 1, "a": 2} x', '{"x": 1}, {"x": 2}', '1, "x": 2', '[1]] [[2]', "{'x': 1}", "null", " [1]\n"]
     docs = _docs(spark, bodies).withColumn("doc_uri", F_concat_id())
     got = {r.doc_id: r.reason for r in cat.document_rejects(cat.current_documents(docs)).collect()}
     assert got == {0: "invalid_json", 1: "duplicate_key", 2: "duplicate_key", 3: "not_a_graph",
-                   4: "not_a_graph", 7: "invalid_json"}
+                   4: "not_a_graph", **dict.fromkeys(range(7, 15), "invalid_json"), 15: "not_a_graph"}
 
 
 def F_concat_id():

@@ -133,3 +133,15 @@ def test_select_files_top_n(spark):
         "version_uri string, pos int, file_uri string, node_id string, download_url string, byte_size bigint")
     got = [r.file_uri for r in res.select_files(parts, "https://h/a/1/", 150, 3).collect()]
     assert got == ["https://h/a/1/1", "https://h/a/1/10", "https://h/a/1/13"]
+
+
+def test_collection_answers_with_faults(spark):
+    member = '{"f": {"value": "u"}}'
+    bodies = ['{"head": {"a": 1, "a": 2}, "results": {"bindings": [%s]}}' % member, '{"results": {"bindings": [%s]}} x' % member,
+              '{"results": {"bindings": [%s]' % member, '{"results": {"bindings": 3}}', '{"results": 3}', "[]",
+              '{"results": {"bindings": [{"f": {"value": 3}}]}}', '{"results": {"bindings": [%s, 4]}}' % member, None]
+    answers = spark.createDataFrame([(i, "c", b) for i, b in enumerate(bodies)], "result_id bigint, collection_uri string, body string")
+    assert rows(res.collection_members(answers)) == [(0, "c", 0, "u")]
+    assert rows(res.collection_rejects(answers), "result_id", "reason") == [
+        (1, "invalid_json"), (2, "invalid_json"), (3, "no_bindings"), (4, "no_bindings"), (5, "no_bindings"),
+        (6, "bad_binding"), (7, "bad_binding"), (8, "invalid_json")]

@@ -1,7 +1,7 @@
 """JSON-LD helpers over Spark's VARIANT type, and the declared-checksum search.
 
 Documents are parsed once with ``try_parse_json``; invalid text and objects with a
-repeated key both parse to NULL. ``get_json_object`` still accepts repeated keys, so the
+repeated key both parse to NULL. ``from_json`` still accepts repeated keys, so the
 two together tell the reasons apart. VARIANT keeps JSON types exactly (``12`` is an
 integer, ``12.0`` is not) but sorts object keys, so the one rule that depends on key
 order in the original text (the checksum search when several hashes compete) reads the
@@ -53,26 +53,35 @@ def first_char(body) -> Column:
     return F.left(F.ltrim(_col(body), F.lit(BLANKS)), F.lit(1))
 
 
-def last_char(body) -> Column:
-    """Last non-blank character of a text."""
-    return F.right(F.rtrim(_col(body), F.lit(BLANKS)), F.lit(1))
+#: Options that hold Spark's JSON reader to the JSON standard.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_value(body) -> Column:
+    """False when anything but blanks follows the first JSON value of a text, or there is none.
+
+    Spark's JSON functions stop at the end of the first value. So the text is read as the
+    value of one field, before another field named by the text's own hash: only a text of
+    exactly one value leaves these two fields.
+    """
+    text = _col(body)
+    end = F.xxhash64(text).cast("string")
+    keys = F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit(',"'), end, F.lit('":0}')))
+    return F.coalesce(keys == F.array(F.lit(""), end), F.lit(False))
 
 
 def parse(body) -> Column:
     """Parse JSON text to VARIANT; NULL for invalid text or a repeated key at any level.
 
-    Text after a complete top-level object or array is invalid JSON as well.
+    Text after the first complete value makes the whole text invalid.
     """
-    text = _col(body)
-    v = F.try_parse_json(text)
-    top, last = first_char(text), last_char(text)
-    trailing_junk = ((top == "{") & (last != "}")) | ((top == "[") & (last != "]"))
-    return F.when(~trailing_junk | trailing_junk.isNull(), v)
+    return F.when(is_one_value(body), F.try_parse_json(_col(body)))
 
 
 def is_wellformed(body) -> Column:
-    """True when the text is JSON syntax, repeated keys allowed."""
-    return F.get_json_object(_col(body), "$").isNotNull() | (F.trim(_col(body)) == "null")
+    """True when the text is one JSON value, repeated keys allowed."""
+    held = F.from_json(F.concat(F.lit('{"value":'), _col(body), F.lit("}")), "value string", STRICT)
+    return is_one_value(body) & (held["value"].isNotNull() | (F.trim(_col(body)) == "null"))
 
 
 def vtype(v) -> Column:

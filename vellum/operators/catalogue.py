@@ -53,9 +53,7 @@ def parsed_documents(current: DataFrame) -> DataFrame:
             .withColumn("_t", F.when(F.col("doc").isNotNull(), jsonld.first_char("body")))
             .withColumn("reason",
                         F.when(F.col("doc").isNull(),
-                               F.when(jsonld.is_wellformed("body") & F.try_parse_json("body").isNull(),
-                                      "duplicate_key")
-                               .otherwise("invalid_json"))
+                               F.when(jsonld.is_wellformed("body"), "duplicate_key").otherwise("invalid_json"))
                         .when(~F.col("_t").isin("{", "["), "not_a_graph")
                         .when((F.col("_t") == "{") & jsonld.field("doc", "@graph").isNotNull()
                               & jsonld.as_array("doc", jsonld.path("@graph")).isNull(), "not_a_graph"))

@@ -14,7 +14,7 @@ import os
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions import compression as codec
@@ -79,6 +79,11 @@ def converted_names(blobs: DataFrame, convert_to: str, convert_from: str | None
 # Writing files
 # ---------------------------------------------------------------------------------------
 
+def leaves_root(path: str) -> Column:
+    """True for a path with a ``..`` piece, which could lead out of the folder it is meant for."""
+    return F.array_contains(F.split(path, "/"), "..")
+
+
 def _atomic_write(path: str, data: bytes) -> None:
     folder = os.path.dirname(path)
     os.makedirs(folder, exist_ok=True)
@@ -105,7 +110,7 @@ def place_files(blobs: DataFrame, root: str, partitions: int | None = None) -> D
     When several files share a local path, the one with the greatest ``modified_at``
     (ties: greatest ``blob_id``) is the only one written; the others are reported as
     ``overwritten``. Writing only the survivor keeps concurrent tasks from racing on one
-    path. The result is computed when returned (an eager job), since it reports files
+    path. Paths with a ``..`` piece are not written and reported as ``outside``. The result is computed when returned (an eager job), since it reports files
     actually on disk.
     """
     root = root.rstrip("/")
@@ -116,17 +121,16 @@ def place_files(blobs: DataFrame, root: str, partitions: int | None = None) -> D
                            F.concat(F.lit(root + "/"), F.col("local_path")).alias("path"),
                            F.octet_length("content").cast("bigint").alias("bytes"))
                    .join(winners, "local_path")
-                   .withColumn("_rn", F.when(F.col("blob_id") == F.col("_winner"), 1).otherwise(2)))
+                   .withColumn("status", F.when(leaves_root("local_path"), "outside")
+                                          .when(F.col("blob_id") == F.col("_winner"), "written")
+                                          .otherwise("overwritten")))
     survivors = blobs.select("blob_id", "content").join(
-        ranked.where(F.col("_rn") == 1).select("blob_id", "path"), "blob_id")
+        ranked.where(F.col("status") == "written").select("blob_id", "path"), "blob_id")
     n = partitions or max(1, survivors.sparkSession.sparkContext.defaultParallelism)
     written = (survivors.repartition(n, "path")
                         .mapInPandas(_write_batches, "blob_id bigint, done boolean"))
     written.write.format("noop").mode("overwrite").save()
-    report = ranked.select("blob_id", "path",
-                           F.when(F.col("_rn") == 1, "written").otherwise("overwritten").alias("status"),
-                           "bytes")
-    return report
+    return ranked.select("blob_id", "path", "status", "bytes")
 
 
 def _target_folders(todo: DataFrame, landed: DataFrame) -> DataFrame:
@@ -158,10 +162,12 @@ def _recompress_batches(out_root: str, convert_to: str):
                     pdf["blob_id"], pdf["content"], pdf["source"], pdf["local_path"], pdf["new_name"],
                     pdf["folder"], pdf["owns"]):
                 data = bytes(content)
-                source_path = os.path.join(out_root, local_path) if owns else None
-                target_path = os.path.join(out_root, folder, new_name)
+                source_path = f"{out_root}/{local_path}" if owns else None
+                target_path = os.path.join(f"{out_root}/{folder}", new_name)
                 written = False
                 try:
+                    if ".." in local_path.split("/"):
+                        raise ValueError("path leads out of the tree")
                     decoded = codec.decompress(data, source)
                     encoded = codec.compress(decoded, convert_to)
                     if codec.decompress(encoded, convert_to) != decoded:
@@ -207,6 +213,7 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
     3. only for ``converted`` rows, remove the source file placed in step 1.
 
     Files not to convert are ``unchanged`` with the hash and length of the stored bytes.
+    Files whose path would lead out of the tree are ``failed``, and nothing is written for them.
     """
     to = codec.check_codec(convert_to, "target")
     frm = codec.check_codec(convert_from, "source")
@@ -233,7 +240,7 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
     todo = todo.drop("modified_at").join(_target_folders(todo, kept), "blob_id")
     results_path = os.path.join(work_root.rstrip("/"), "_recompress_results")
     (todo.repartition(n, "local_path")
-         .mapInPandas(_recompress_batches(work_root, to), RECOMPRESS_SCHEMA)
+         .mapInPandas(_recompress_batches(work_root.rstrip("/"), to), RECOMPRESS_SCHEMA)
          .write.mode("errorifexists").parquet(results_path))
     results = spark.read.parquet(results_path)
     (results.where((F.col("status") == "converted") & F.col("source_path").isNotNull()).select("blob_id", "source_path")

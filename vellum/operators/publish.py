@@ -150,6 +150,9 @@ def duplicate_variants(parsed: DataFrame) -> DataFrame:
 # Metadata mode: JSON arrays of entries
 # ---------------------------------------------------------------------------------------
 
+ENTRY_FIELDS = ("checksum", "size", "url", "file_format", "compression")
+
+
 def _as_text(v: Column) -> Column:
     """A JSON value as text: strings as they are, other values as JSON; NULL for null."""
     return F.when(jsonld.vtype(v) == "STRING", F.try_variant_get(v, "$", "string")) \
@@ -160,6 +163,22 @@ def _present(x: Column) -> Column:
     return x.isNotNull() & ~F.is_variant_null(x)
 
 
+def _entries(text: str) -> Column:
+    """The items of a JSON array as ``ARRAY<VARIANT>``; NULL for any other text.
+
+    VARIANT allows no repeated key. Should one entry have some, the entries are parsed one by
+    one, and the last value of a repeated key counts.
+    """
+    def entry(item: Column) -> Column:
+        last = F.from_json(item, ", ".join(f"{f} variant" for f in ENTRY_FIELDS), jsonld.STRICT)
+        return F.coalesce(F.try_parse_json(item), F.try_parse_json(F.to_json(last)))
+
+    one_by_one = F.when(jsonld.is_wellformed(text) & (jsonld.first_char(text) == "["),
+                        F.transform(F.from_json(text, "array<string>", jsonld.STRICT), entry))
+    whole = jsonld.parse(text)
+    return F.when(whole.isNotNull(), jsonld.as_array(whole)).otherwise(one_by_one)
+
+
 def validate_metadata(releases: DataFrame) -> DataFrame:
     """Every entry of metadata-mode submissions with the first failing rule, if any.
 
@@ -168,9 +187,8 @@ def validate_metadata(releases: DataFrame) -> DataFrame:
     booleans fail); checksum 64 hex digits in any case (``bad_checksum``). A text that
     is not a JSON array gives one row with ``entry_pos`` NULL and ``invalid_json``.
     """
-    m = releases.where(F.col("mode") == "metadata").select(
-        "release_id", jsonld.parse("metadata_json").alias("v"))
-    entries = F.try_variant_get("v", "$", "array<variant>")
+    m = releases.where(F.col("mode") == "metadata").select("release_id", _entries("metadata_json").alias("entries"))
+    entries = F.col("entries")
     bad = (m.where(entries.isNull())
             .select("release_id", F.lit(None).cast("int").alias("entry_pos"),
                     F.lit(None).cast("string").alias("checksum"), F.lit(None).cast("bigint").alias("size"),

@@ -63,15 +63,16 @@ def derive_uris(targets: DataFrame, hosts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def _parsed_answers(results: DataFrame) -> DataFrame:
-    v = F.try_parse_json("body")
-    bindings = F.try_variant_get(v, "$.results.bindings", "array<variant>")
+    # Only the bindings are parsed: what else an answer holds, such as a repeated key in its head, is no fault.
+    answer = F.from_json("body", "results struct<bindings: variant>", jsonld.STRICT)
+    bindings = jsonld.as_array(answer["results"]["bindings"])
 
     def binding_ok(b: Column) -> Column:
         as_map = F.try_variant_get(b, "$", "map<string,variant>")
         value = F.try_variant_get(F.get(F.map_values(as_map), 0), "$.value", "variant")
         return F.coalesce((F.size(as_map) == 1) & (jsonld.vtype(value) == "STRING"), F.lit(False))
 
-    reason = (F.when(v.isNull(), "invalid_json")
+    reason = (F.when(~jsonld.is_wellformed("body") | F.col("body").isNull(), "invalid_json")
                .when(bindings.isNull(), "no_bindings")
                .when(~F.forall(bindings, binding_ok), "bad_binding"))
     return results.select("result_id", "collection_uri", bindings.alias("bindings"), reason.alias("reason"))
