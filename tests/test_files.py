@@ -20,32 +20,33 @@ def _blobs(spark, data):
 
 
 def test_detect_compression_by_suffix(spark):
-    names = ["file.txt.bz2", "file.txt.gz", "file.txt.xz", "file.txt", "FILE.TXT.GZ", "a/b.tar.Xz", "gz"]
+    names = ["birds.nt.xz", "rivers.GZ", "2024/lakes.csv.Bz2", "lakes.gz.csv", "gz", ".xz", "towns.bz2 "]
     b = _blobs(spark, [(i, "u", f"acc/{n}", b"", None) for i, n in enumerate(names)])
     got = {r.name: r.codec for r in fl.detect_compression(b).collect()}
-    assert got == {"file.txt.bz2": "bz2", "file.txt.gz": "gz", "file.txt.xz": "xz", "file.txt": None,
-                   "FILE.TXT.GZ": "gz", "b.tar.Xz": "xz", "gz": None}
-
-
-@pytest.mark.parametrize("to,frm,name,want", [
-    (None, None, "f.txt.bz2", (False, None)),
-    ("gz", None, "f.txt.bz2", (True, "bz2")),
-    ("gz", None, "f.txt.gz", (False, None)),
-    ("gz", None, "f.txt", (False, None)),
-    ("xz", "gz", "f.txt.bz2", (False, None)),
-    ("XZ", "BZ2", "f.txt.BZ2", (True, "bz2")),
-])
-def test_conversion_decision(spark, to, frm, name, want):
-    b = _blobs(spark, [(1, "u", name, b"", None)])
-    r = fl.conversion_plan(b, to, frm).collect()[0]
-    assert (r.convert, r.source) == want
-
-
-def test_converted_names_keep_stem_case(spark):
-    b = _blobs(spark, [(1, "u", "d/file.txt.bz2", b"", None), (2, "u", "d/FILE.TXT.GZ", b"", None),
-                       (3, "u", "d/Data.Csv.Xz", b"", None)])
-    got = {r.blob_id: r.new_name for r in fl.converted_names(b, "BZ2").collect()}
-    assert got == {2: "FILE.TXT.bz2", 3: "Data.Csv.bz2"}
+    assert got == {"birds.nt.xz": "xz", "rivers.GZ": "gz", "lakes.csv.Bz2": "bz2", "lakes.gz.csv": None, "gz": None,
+                   ".xz": "xz", "towns.bz2 ": None}
+
+
+def test_conversion_plan_and_new_names(spark):
+    names = ["birds.nt.xz", "Rivers.CSV.Gz", "lakes.gz.bz2", "towns.csv"]
+    b = _blobs(spark, [(i, "u", f"d/{n}", b"", None) for i, n in enumerate(names)])
+
+    def plan(*codecs):
+        converted = {r.blob_id: r.new_name for r in fl.converted_names(b, *codecs).collect()} if codecs[0] else {}
+        return [(r.source, converted.get(r.blob_id)) for r in fl.conversion_plan(b, *codecs).orderBy("blob_id").collect()]
+
+    stays = (None, None)
+    assert plan("BZ2") == [("xz", "birds.nt.bz2"), ("gz", "Rivers.CSV.bz2"), stays, stays]
+    assert plan("xz", "bz2") == [stays, stays, ("bz2", "lakes.gz.xz"), stays]
+    assert plan(None) == [stays] * 4
+
+
+def test_no_file_is_written_outside_the_root(spark, tmp_path):
+    b = _blobs(spark, [(1, "u", "../out.nt", b"x", None), (2, "u", "a/..b", b"y", None), (3, "u", "a/../../up.nt.xz", lzma.compress(b"z"), None)])
+    assert rows(fl.place_files(b, str(tmp_path / "root")), "blob_id", "status") == [(1, "outside"), (2, "written"), (3, "outside")]
+    left = fl.recompress_files(b, spark.createDataFrame([], "blob_id long, status string"), "gz", None, str(tmp_path / "tree" / "files"))
+    assert rows(left, "blob_id", "status") == [(1, "unchanged"), (2, "unchanged"), (3, "failed")]
+    assert {p.name for p in tmp_path.iterdir()} == {"root", "tree"} and [p.name for p in (tmp_path / "tree").iterdir()] == ["files"]
 
 
 def test_unknown_codec_rejected_before_work(spark):

@@ -146,6 +146,34 @@ def duplicate_variants(parsed: DataFrame) -> DataFrame:
     return a.groupBy("release_id", "variants_text").agg(F.count("*").alias("n")).where(F.col("n") > 1)
 
 
+def first_faults(releases: DataFrame, parsed: DataFrame, validated: DataFrame) -> DataFrame:
+    """One row per release with the first fault that keeps it from being published as a whole.
+
+    ``reason`` is NULL for a sound release; ``pos`` is the place of the faulty file, if the fault
+    is a file's. ``parsed`` are the distributions of classic releases, ``validated`` the entries
+    of those in metadata mode. Faults of files are taken in file order.
+    """
+    def at(reason: Column) -> Column:
+        return F.struct(F.col("seq").alias("pos"), "dist_id", reason.alias("reason"))
+
+    bare = F.col("reason").isNull() & (F.size("variants") == 0)
+    classic = parsed.groupBy("release_id").agg(
+        F.count("*").alias("files"), F.min(F.when(F.col("reason").isNotNull(), at(F.col("reason")))).alias("unread"),
+        F.min(F.when(bare, at(F.lit("missing_variant")))).alias("bare"))
+    classic = classic.select("release_id", F.when(F.col("files") > 1, F.least("unread", "bare")).otherwise(F.col("unread")).alias("file"),
+                             F.lit(True).alias("has_files"))
+    entry = F.struct(F.col("entry_pos").alias("pos"), "reason")
+    entries = validated.where("reason IS NOT NULL").groupBy("release_id").agg(F.min(entry).alias("entry"))
+    named = releases.select("release_id", "mode", _version_id_is_valid().alias("named"))
+    bad_id = F.when(~F.coalesce("named", F.lit(False)), "bad_version_id")
+    of_release = F.when(F.col("has_files").isNull(), "no_files").otherwise(bad_id)
+    is_classic = F.col("mode") == "classic"
+    return (named.join(classic, "release_id", "left").join(entries, "release_id", "left").select(
+        "release_id",
+        F.when(is_classic, F.coalesce(of_release, "file.reason")).otherwise(F.coalesce("entry.reason", bad_id)).alias("reason"),
+        F.when(is_classic, F.when(of_release.isNull(), F.col("file.pos"))).otherwise(F.col("entry.pos")).cast("int").alias("pos")))
+
+
 # ---------------------------------------------------------------------------------------
 # Metadata mode: JSON arrays of entries
 # ---------------------------------------------------------------------------------------
@@ -238,14 +266,22 @@ def publish_from_metadata(validated: DataFrame) -> DataFrame:
 # Version ids and the version catalogue
 # ---------------------------------------------------------------------------------------
 
+def _normalised_id() -> Column:
+    return F.regexp_replace("version_id", r"^/+|/+$", "")
+
+
+def _version_id_is_valid() -> Column:
+    vid = _normalised_id()
+    return (F.length(vid) - F.length(F.replace(vid, F.lit("/"), F.lit("")))) >= 4
+
+
 def validate_version_ids(releases: DataFrame) -> DataFrame:
     """Version ids naming account, group, artifact and version.
 
     The id, ``/`` removed at both ends (blanks kept), is valid when splitting it from
     the right on ``/`` at most four times gives five pieces, i.e. it has four ``/``.
     """
-    vid = F.regexp_replace("version_id", r"^/+|/+$", "")
-    valid = (F.length(vid) - F.length(F.replace(vid, F.lit("/"), F.lit("")))) >= 4
+    vid, valid = _normalised_id(), _version_id_is_valid()
     artifact = F.regexp_replace(vid, r"/[^/]*$", "")
     group = F.regexp_replace(artifact, r"/[^/]*$", "")
     return releases.select(

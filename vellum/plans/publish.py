@@ -103,6 +103,18 @@ def require_variants(spark: SparkSession, folder: str) -> DataFrame:
     return pb.require_variants(pb.parse_distributions(_dists(spark, folder)))
 
 
+def publish_preflight(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Whether each submitted release can be published as a whole, and its first fault if not.
+
+    With ``strict``, any fault fails the job, so that nothing after it is published.
+    """
+    releases = _releases(spark, folder)
+    found = pb.first_faults(releases, pb.parse_distributions(_dists(spark, folder)), pb.validate_metadata(releases))
+    if strict and (fault := found.where("reason IS NOT NULL").first()):
+        raise ValueError(f"release {fault.release_id} cannot be published: {fault.reason}")
+    return found
+
+
 def duplicate_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Releases where two files carry the same content variants."""
     return pb.duplicate_variants(pb.parse_distributions(_dists(spark, folder)))

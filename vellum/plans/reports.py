@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vellum.operators import catalogue as cat
 from vellum.operators import reports as rp
+from vellum.operators import versions as vs
 from vellum.plans.resolve import Catalogue
 from vellum.sources.tables import read_table
 
@@ -47,6 +48,18 @@ def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rp.approx_size_quantiles(_parts(spark, folder))
 
 
+def version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that each dataset version adds, removes or changes."""
+    c = Catalogue.load(spark, folder)
+    return vs.version_changes(c.version_edges, c.current, c.parts)
+
+
+def mirror_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mirror of the latest versions must fetch, given the files that have landed."""
+    c = Catalogue.load(spark, folder)
+    return vs.mirror_plan(c.latest, c.parts, read_table(spark, folder, "file_blobs"))
+
+
 def republished_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose declared checksum changed between fetches of their version document."""
     return rp.republished_checksums(read_table(spark, folder, "jsonld_docs"))
