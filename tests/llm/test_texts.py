@@ -142,6 +142,15 @@ def test_leaks_with_other_values(spark):
     assert found == {(0, 1): False, (1, 1): True, (6, 2): False}
 
 
+def test_short_items_and_figures_are_found_inside_documents(spark):
+    items = ["What is the capital of France?", "12 + 30 = 42, 42 - 5 = 37, 37 * 2 = 74", "Add 3 and 5"]
+    docs = [f"Some words before. {i} And some words after it." for i in items] + [
+        "Then 12 + 30 = 42, 42 - 5 = 38, 38 * 3 = 114 is another sum", "Add 7 and 9", "One can add 7 and 9 here as well"]
+    found = decontamination.find_leaks(texts(spark, docs), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), least=0.5)
+    assert {(r["doc_id"], r["item_id"], r["altered"]) for r in found.collect()} == {
+        (0, 0, False), (1, 1, False), (2, 2, False), (4, 2, True)}
+
+
 def test_all_benchmark_passages_are_found(spark, sf001):
     docs, items = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "benchmark"))
     inside = docs.crossJoin(items.select("item_id", F.col("text").alias("item"))).where(F.contains("text", "item"))

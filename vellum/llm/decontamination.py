@@ -1,21 +1,20 @@
 """Find benchmark items in documents, also with other numbers, names or units.
 
 Numbers, names and units of all texts become typed placeholders, so a question and its
-re-parameterised copy have the same template. Windows of template words are joined by
-hash. Where a match covers placeholders, the values behind them must correspond: one value
-of the item always stands for one value of the document.
+re-parameterised copy have the same template. Windows of words are joined by hash, both as
+they are and as templates. Where only the templates match, the values behind the placeholders
+must correspond: one value of the item always stands for one value of the document.
 Everything is done by Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import NGram
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.session import materialize
 
-#: Words in a window, and how many of them must not be placeholders.
+#: Words in a window, and how many of them must not be placeholders for its template to tell anything.
 WINDOW, LEAST_WORDS = 8, 5
 #: Windows of the benchmark that are sent to every executor; more are joined by a shuffle.
 MOST_BROADCAST = 500_000
@@ -28,35 +27,69 @@ UNITS = ("mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|l|s|min|h|hr|hrs|ms|hz|w
 DIGITS = r"\p{N}+(?:[.,]\p{N}+)*"
 
 
-def marked(text: Column) -> Column:
-    """The text with a mark before each name and unit.
+def marked_words(text: Column) -> Column:
+    """The words of a text in lower case, with a mark before each number, name and unit.
 
     A name is a capitalised word within a sentence; a unit is one of a fixed list after a number.
     """
     plain = F.translate(F.coalesce(text, F.lit("")), NUMBER + NAME + UNIT, "   ")
     names = F.regexp_replace(plain, r"(\p{Lu}(?<=[\p{Ll}\p{N},;:]\s\p{Lu})\p{Ll}+)(?!\p{L})", f"{NAME}$1")
-    return F.regexp_replace(names, rf"(\p{{N}}\s?)((?i:{UNITS}))(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
+    units = F.regexp_replace(names, rf"(\p{{N}}\s?)((?i:{UNITS}))(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
+    numbers = F.regexp_replace(units, f"({DIGITS})", f"{NUMBER}$1")
+    return F.regexp_extract_all(F.lower(numbers), F.lit(rf"({NUMBER}{DIGITS}|[{NAME}{UNIT}]?\p{{L}}+)"), 1)
 
 
-def template(text: Column) -> Column:
-    """The words of a text in lower case, placeholders for numbers, names and units among them."""
-    slots = F.regexp_replace(F.regexp_replace(marked(text), DIGITS, f" {NUMBER} "),
-                             rf"([{NAME}{UNIT}])\p{{L}}+", " $1 ")
-    return F.filter(F.split(F.lower(slots), rf"[^\p{{L}}{NUMBER}{NAME}{UNIT}]+"), lambda w: w != "")
+def is_slot(word: Column) -> Column:
+    """Whether a marked word is a number, name or unit."""
+    return word < "\x04"
 
 
-def values(text: Column) -> Column:
-    """The words that the template of the same text stands for, marks included, in the same places."""
-    return F.regexp_extract_all(marked(text), F.lit(rf"({DIGITS}|[{NAME}{UNIT}]?\p{{L}}+)"), 1)
+def real(word: Column) -> Column:
+    """A marked word without its mark."""
+    return F.when(is_slot(word), F.substring(word, 2, 1_000_000)).otherwise(word)
 
 
-def _windows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys``, ``place`` and ``window`` for each window; a text with fewer words is one window."""
-    words = rows.select(*keys, template(F.col("text")).alias("words"))
-    runs = NGram(n=WINDOW, inputCol="words", outputCol="runs").transform(words)
-    short = (F.size("words") > 0) & (F.size("words") < WINDOW)
-    windows = F.when(short, F.array(F.array_join("words", " "))).otherwise(F.col("runs"))
-    return runs.select(*keys, F.posexplode(windows).alias("place", "window"))
+def _hashed(rows: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``words``, and the hash of each word as it is (``plain``) and in the template (``shape``)."""
+    words = rows.select(*keys, marked_words(F.col("text")).alias("words"))
+    return words.select(*keys, "words", F.transform("words", lambda w: F.xxhash64(real(w))).alias("plain"),
+                        F.transform("words", lambda w: F.xxhash64(F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))).alias("shape"))
+
+
+def _part(words: str) -> Column:
+    """The words of the window at ``place``."""
+    return F.slice(words, F.col("place") + 1, F.col("length"))
+
+
+def _places() -> Column:
+    """The places of all windows of ``length`` words."""
+    return F.explode(F.when(F.size("words") >= F.col("length"), F.sequence(F.lit(0), F.size("words") - F.col("length"))))
+
+
+def item_windows(items: DataFrame) -> DataFrame:
+    """Each window of each item, with the hashes under which documents may hold it.
+
+    An item with fewer words than a window is one window. ``window`` is the hash of the words as
+    they are, ``slots`` holds the values behind placeholders and null for other words, and
+    ``telling`` windows have enough other words to be known by their template. The template of a
+    short item without enough of them stands only for whole texts.
+    """
+    sized = _hashed(items, "item").withColumn("length", F.least(F.size("words"), F.lit(WINDOW))).where("length > 0")
+    windows = sized.select("*", _places().alias("place")).select(
+        "item", "length", F.col("place").alias("at"), F.xxhash64(_part("plain")).alias("window"), F.xxhash64(_part("shape")).alias("shape"),
+        F.transform(_part("words"), lambda w: F.when(is_slot(w), real(w))).alias("slots"))
+    telling = F.size(F.filter("slots", lambda v: v.isNull())) >= LEAST_WORDS
+    return windows.select("item", "length", "at", "window", "slots", telling.alias("telling"), F.array_distinct(F.array_compact(F.array(
+        "window", F.when(telling, F.col("shape")).when(F.col("length") < WINDOW, F.xxhash64("shape", F.lit("whole")))))).alias("hashes"))
+
+
+def document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """``doc``, ``copy``, ``place``, ``hash`` and ``real`` (the hash of the words as they are) for windows of all ``lengths``."""
+    sized = _hashed(docs, "doc", "copy").withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
+    windows = sized.select("*", _places().alias("place")).select(
+        "*", F.xxhash64(_part("plain")).alias("real"), F.xxhash64(_part("shape")).alias("form"))
+    hashes = F.when(F.size("words") < WINDOW, F.array("real", "form", F.when(F.size("words") == F.col("length"), F.xxhash64("form", F.lit("whole")))))
+    return windows.withColumn("hash", F.explode(hashes.otherwise(F.array("real", "form"))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -64,45 +97,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """One row for each document and benchmark item found in it.
 
     Columns: ``key``, ``item``, ``n_windows`` (distinct windows of the item that were found),
-    ``covered`` (their share, at least ``least``) and ``altered`` (values differ from the
-    item's). Windows with fewer than five words besides placeholders say nothing. An item of
-    fewer than eight words is found only as a whole text. Null and empty texts contain
-    nothing and are found nowhere. Rows with the same key count as one document.
+    ``covered`` and ``altered`` (values in them differ from the item's). ``covered`` is the share
+    found of all windows, or of those with five words besides placeholders if that is more; it is
+    at least ``least``. Windows with fewer such words are found only word for word. An item of
+    fewer than eight words is found wherever a text holds all of it, even if it is a single word.
+    Null and empty texts contain nothing and are found nowhere. Rows with the same key count as
+    one document.
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
 
-    literal = F.size(F.filter(F.split("window", " "), lambda w: ~w.isin(NUMBER, NAME, UNIT)))
-    asked = materialize(_windows(items, ["item"]).where((literal >= LEAST_WORDS) | (F.size(F.split("window", " ")) < WINDOW))
-                        .select("item", F.col("place").alias("at"), F.xxhash64("window").alias("hash"),
-                                (literal < F.size(F.split("window", " "))).alias("slots")), "item-windows")
-    totals = asked.groupBy("item").agg(F.countDistinct("hash").alias("windows"))
-    lookup = F.broadcast(asked) if asked.count() <= MOST_BROADCAST else asked
-    found = materialize(_windows(docs, ["doc", "copy"]).withColumn("hash", F.xxhash64("window")).drop("window")
-                        .join(lookup, "hash").select("doc", "copy", "item", "at", "hash", "slots",
-                                                     (F.col("place") - F.col("at")).alias("shift")), "found-windows")
-
-    # A run is one copy of an item in a document: windows with the same shift between the two.
-    run = ["doc", "copy", "item", "shift"]
-    places = F.explode(F.sequence(F.col("at"), F.col("at") + WINDOW - 1)).alias("place")
-    open_places = found.where("slots").select(*run, places).distinct()
-    run_docs = open_places.select("doc", "copy").distinct()
-    same_doc = F.col("d.doc").eqNullSafe(F.col("r.doc")) & (F.col("d.copy") == F.col("r.copy"))
-    doc_values = docs.alias("d").join(run_docs.alias("r"), same_doc, "left_semi").select(
-        "doc", "copy", values(F.col("text")).alias("there")).distinct()
-    item_values = items.select("item", values(F.col("text")).alias("here"))
-    pairs = (open_places.alias("r").join(doc_values.alias("d"), same_doc)
-             .select("r.*", "there").join(item_values, "item")
-             .select(*run, F.get("here", F.col("place")).alias("here"), F.get("there", F.col("place") + F.col("shift")).alias("there"))
-             .where(F.col("here").rlike(rf"^[\p{{N}}{NAME}{UNIT}]")))
-    checked = (pairs.groupBy(*run, "here").agg(F.min("there").alias("low"), F.max("there").alias("high"))
-               .groupBy(*run).agg(F.bool_and(F.col("low") == F.col("high")).alias("consistent"),
-                                  F.bool_or(F.col("low") != F.col("here")).alias("altered")))
-    same_run = [F.col(f"f.{c}").eqNullSafe(F.col(f"c.{c}")) for c in run]
-    return (found.alias("f").join(checked.alias("c"), same_run, "left")
-            .where(F.coalesce("consistent", F.lit(True)))
-            .groupBy("f.doc", "f.item").agg(F.countDistinct("hash").alias("n_windows"),
-                                            F.bool_or(F.coalesce("altered", F.lit(False))).alias("altered"))
-            .join(totals, "item").withColumn("covered", F.col("n_windows") / F.col("windows"))
+    asked = materialize(item_windows(items), "item-windows")
+    totals = asked.groupBy("item").agg(F.countDistinct("window").alias("windows"),
+                                       F.countDistinct(F.when(F.col("telling"), F.col("window"))).alias("telling_windows"))
+    lengths = sorted({WINDOW} | {r["length"] for r in asked.select("length").distinct().collect()})
+    known = asked.select("item", "at", "window", "telling", F.explode("hashes").alias("hash"))
+    lookup = F.broadcast(known) if known.count() <= MOST_BROADCAST else known
+    changed = F.col("real") != F.col("window")
+    found = materialize(document_windows(docs, lengths).join(lookup, "hash").where((F.col("hash") == F.col("window")) | changed)
+                        .select("doc", "copy", "item", (F.col("place") - F.col("at")).alias("shift"), "at", "window", "telling",
+                                changed.alias("changed"), _part("words").alias("there")), "found-windows")
+
+    # A run is one copy of an item in a text: windows with the same shift between the two.
+    run = ["copy", "item", "shift"]
+    doubtful = found.where("changed").select(*run).distinct()
+    values = (found.drop("doc", "window", "telling").distinct().join(doubtful, run, "left_semi").join(asked.select("item", "at", "slots"), ["item", "at"])
+              .select(*run, "at", "changed", F.explode(F.arrays_zip(F.col("slots").alias("here"), "there")).alias("v"))
+              .select(*run, "at", "changed", F.col("v.here").alias("here"), real(F.col("v.there")).alias("there")).where("here IS NOT NULL"))
+    mixed = values.groupBy(*run, "here").agg(F.min("there").alias("low"), F.max("there").alias("high")).where("low <> high")
+    kept = found.join(mixed.select(*run).distinct(), run, "left_anti")
+    return (kept.groupBy("doc", "item", "window", "telling").agg(F.bool_or("changed").alias("changed"))
+            .groupBy("doc", "item").agg(F.count("*").alias("n_windows"), F.count_if("telling").alias("n_telling"),
+                                        F.bool_or("changed").alias("altered"))
+            .join(totals, "item")
+            .withColumn("covered", F.greatest(F.col("n_windows") / F.col("windows"),
+                                              F.try_divide(F.col("n_telling"), F.col("telling_windows"))))
             .where(F.col("covered") >= least)
             .select(F.col("doc").alias(key), F.col("item").alias(item), "n_windows", "covered", "altered"))
