@@ -139,7 +139,14 @@ def test_leaks_with_other_values(spark):
                          mixed, "too short item"])
     items = spark.createDataFrame([(1, ITEM), (2, "Too short item"), (3, None), (4, "1 2 3 4 5 6 7 8 9 10")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["altered"] for r in decontamination.find_leaks(docs, items).collect()}
-    assert found == {(0, 1): False, (1, 1): True, (6, 2): False}
+    assert found == {(0, 1): False, (1, 1): True, (5, 1): False, (6, 2): False}
+
+
+def test_windows_with_mixed_values_are_left_out_alone(spark):
+    mixed = ITEM.replace("Anna", "Boris", 1)
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    found = decontamination.find_leaks(texts(spark, [mixed]), items).first()
+    assert (found["n_windows"], found["altered"]) == (6, False)
 
 
 def test_short_items_and_figures_are_found_inside_documents(spark):

@@ -3,7 +3,8 @@
 Numbers, names and units of all texts become typed placeholders, so a question and its
 re-parameterised copy have the same template. Windows of words are joined by hash, both as
 they are and as templates. Where only the templates match, the values behind the placeholders
-must correspond: one value of the item always stands for one value of the document.
+must correspond: one value of the item always stands for one value of the document. Windows that hold other values are
+left out, the rest of the copy counts.
 Everything is done by Spark's own functions.
 """
 
@@ -125,7 +126,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
               .select(*run, "at", "changed", F.explode(F.arrays_zip(F.col("slots").alias("here"), "there")).alias("v"))
               .select(*run, "at", "changed", F.col("v.here").alias("here"), real(F.col("v.there")).alias("there")).where("here IS NOT NULL"))
     mixed = values.groupBy(*run, "here").agg(F.min("there").alias("low"), F.max("there").alias("high")).where("low <> high")
-    kept = found.join(mixed.select(*run).distinct(), run, "left_anti")
+    rejected = values.where("changed").join(mixed.select(*run, "here"), [*run, "here"], "left_semi").select(*run, "at").distinct()
+    kept = found.join(rejected, [*run, "at"], "left_anti")
     return (kept.groupBy("doc", "item", "window", "telling").agg(F.bool_or("changed").alias("changed"))
             .groupBy("doc", "item").agg(F.count("*").alias("n_windows"), F.count_if("telling").alias("n_telling"),
                                         F.bool_or("changed").alias("altered"))
