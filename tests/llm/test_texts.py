@@ -158,6 +158,14 @@ def test_short_items_and_figures_are_found_inside_documents(spark):
         (0, 0, False), (1, 1, False), (2, 2, False), (4, 2, True)}
 
 
+def test_passages_of_long_items_are_found(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(7)) for _ in range(300)]
+    docs = [" ".join(words[100:160]), " ".join(words[100:120]), " ".join(words[100:119]), " ".join(words[:15] + ["gap"] + words[15:30])]
+    found = decontamination.find_leaks(texts(spark, docs), spark.createDataFrame([(1, " ".join(words))], "item_id long, text string"))
+    assert {r["doc_id"]: r["n_windows"] for r in found.collect()} == {0: 53, 1: 13}
+
+
 def test_all_benchmark_passages_are_found(spark, sf001):
     docs, items = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "benchmark"))
     inside = docs.crossJoin(items.select("item_id", F.col("text").alias("item"))).where(F.contains("text", "item"))

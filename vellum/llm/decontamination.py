@@ -17,6 +17,8 @@ from vellum.session import materialize
 
 #: Words in a window, and how many of them must not be placeholders for its template to tell anything.
 WINDOW, LEAST_WORDS = 8, 5
+#: Windows in a row that are a leak however long the item is: twenty words.
+PASSAGE = 13
 #: Windows of the benchmark that are sent to every executor; more are joined by a shuffle.
 MOST_BROADCAST = 500_000
 
@@ -94,13 +96,13 @@ def document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-               item: str = "item_id", item_text: str = "text", least: float = 0.25) -> DataFrame:
+               item: str = "item_id", item_text: str = "text", least: float = 0.25, passage: int = PASSAGE) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
     Columns: ``key``, ``item``, ``n_windows`` (distinct windows of the item that were found),
     ``covered`` and ``altered`` (values in them differ from the item's). ``covered`` is the share
-    found of all windows, or of those with five words besides placeholders if that is more; it is
-    at least ``least``. Windows with fewer such words are found only word for word. An item of
+    found of all windows, or of those with five words besides placeholders if that is more. It is
+    at least ``least``, unless ``passage`` windows in a row were found. Windows with fewer such words are found only word for word. An item of
     fewer than eight words is found wherever a text holds all of it, even if it is a single word.
     Null and empty texts contain nothing and are found nowhere. Rows with the same key count as
     one document.
@@ -128,11 +130,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     mixed = values.groupBy(*run, "here").agg(F.min("there").alias("low"), F.max("there").alias("high")).where("low <> high")
     rejected = values.where("changed").join(mixed.select(*run, "here"), [*run, "here"], "left_semi").select(*run, "at").distinct()
     kept = found.join(rejected, [*run, "at"], "left_anti")
-    return (kept.groupBy("doc", "item", "window", "telling").agg(F.bool_or("changed").alias("changed"))
+    ends = kept.select("copy", "item", "shift", "at").distinct().groupBy(*run).agg(F.sort_array(F.collect_list("at")).alias("ats"))
+    # In sorted places without gaps, the one ``passage`` - 1 further on is that much larger.
+    long_runs = ends.where(F.exists(F.arrays_zip("ats", F.slice("ats", passage, F.size("ats")).alias("later")),
+                                    lambda p: p["later"] - p["ats"] == passage - 1)).select("copy", "item").distinct()
+    passages = long_runs.withColumn("passage", F.lit(True))
+    return (kept.join(passages, ["copy", "item"], "left")
+            .groupBy("doc", "item", "window", "telling").agg(F.bool_or("changed").alias("changed"), F.bool_or("passage").alias("passage"))
             .groupBy("doc", "item").agg(F.count("*").alias("n_windows"), F.count_if("telling").alias("n_telling"),
-                                        F.bool_or("changed").alias("altered"))
+                                        F.bool_or("changed").alias("altered"), F.bool_or("passage").alias("passage"))
             .join(totals, "item")
             .withColumn("covered", F.greatest(F.col("n_windows") / F.col("windows"),
                                               F.try_divide(F.col("n_telling"), F.col("telling_windows"))))
-            .where(F.col("covered") >= least)
+            .where((F.col("covered") >= least) | F.col("passage"))
             .select(F.col("doc").alias(key), F.col("item").alias(item), "n_windows", "covered", "altered"))
