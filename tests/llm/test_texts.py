@@ -129,6 +129,13 @@ def test_text_on_all_pages_of_a_host_is_template(spark):
         6: "Welcome to the site\nAlone\nAll rights kept", 7: "", 8: ""}
 
 
+def test_text_that_few_pages_have_is_content(spark):
+    rows = [(i, "http://a.b/", f"<body><p>Story {i}</p></body>") for i in range(6)]
+    rows.append((6, "http://a.b/", '<body><p>A</p><div class="gallery"><p>Q</p></div><p>B</p></body>'))
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id = 6")
+    assert found.first()["text"] == "A\nQ\nB"
+
+
 ITEM = "A train leaves at 9 with Anna and travels 120 km while Anna reads 3 books about old green trains"
 
 
