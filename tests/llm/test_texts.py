@@ -112,6 +112,12 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
     ("<main><header><h2>Head</h2></header><p>Body&nbsp;text</p><section id=comments><p>First!</p></section></main><aside>Side</aside>",
      "Head\nBody text"),
     ("<div><p>No article <i>mark</i></p></div><div class='related posts'><p>More</p></div>", "No article mark"),
+    ("<div class='has-sidebar'><p>Path</p><article><p>In a wrapper</p></article></div>", "In a wrapper"),
+    ("<div class='has-sidebar'><main><p>Main in a wrapper</p></main></div><p>A longer text that is not marked</p>", "Main in a wrapper"),
+    ("<article class='post category-social'><p>Named by its topic</p></article>", "Named by its topic"),
+    ("\n<form id='page'>\n<header>Site</header><div><h1>Head</h1><p>In a form</p></div></form>", "Head\nIn a form"),
+    ("<div><p>Short text</p></div><div id='comments'><article><p>A comment that is longer than the text</p></article></div>", "Short text"),
+    ("<article><p>Text</p><div class='promo'><article><p>Another article, only advertised</p></article></div></article>", "Text"),
     ("", ""),
 ])
 def test_main_text_of_a_page(spark, body, expected):
