@@ -207,12 +207,18 @@ def test_tool_calls_in_order_with_their_results(spark):
     calls = [(1, "c", 3, "find", used % "b"), (1, "b", 5, "find", used % "a"), (1, "a", 7, "find", '{"n": 2, "q": "é"}'),
              (1, "x", 8, "find", used % "y"), (1, "y", 9, "find", used % "x"), (1, "n", 10, "find", '{"q": "s", "n": 9}'),
              (1, "j", 11, "find", "{"), (1, "u", 12, "fly", "{}"), (2, "a", 1, "find", '{"q": "s"}'), (1, "a", 99, "find", "{}"),
-             (None, "a", 1, "find", "{}")]
-    results = [(1, i, 20, f"r{i}") for i in "abcxyn"] + [(3, "a", 1, "lost"), (1, "a", 21, "late")]
+             (1, "a", 99, "find", "{}"), (1, "a", 99, "fly", "{}"), (None, "a", 1, "find", "{}"), (2, None, 4, "find", "{}")]
+    results = [(1, i, 20, f"r{i}") for i in "abcxyn"] + [(3, "a", 1, "lost"), (1, "a", 21, "late"), (1, None, 22, "whose")]
     found = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string"),
         spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"),
         spark.createDataFrame([("find", schema)], "name string, schema string")).collect()
+    unlinked = [r for r in found if r["status"] in ("no_id", "repeated_id")]
+    assert sorted((str(r["conv_id"]), str(r["call_id"]), r["status"], r["detail"], r["position"]) for r in unlinked) == [
+        ("1", "None", "no_id", "result in turn 22", None), ("1", "a", "repeated_id", "call of find in turn 99", None),
+        ("1", "a", "repeated_id", "call of fly in turn 99", None), ("1", "a", "repeated_id", "result in turn 21", None),
+        ("2", "None", "no_id", "call of find in turn 4", None), ("None", "a", "no_id", "call of find in turn 1", None)]
+    found = [r for r in found if r not in unlinked]
     status = {(r["conv_id"], r["call_id"]): (r["step"], r["status"]) for r in found}
     assert status == {(1, "a"): (0, "ok"), (1, "b"): (1, "ok"), (1, "c"): (2, "ok"), (1, "x"): (None, "circular"), (1, "y"): (None, "circular"),
                       (1, "n"): (0, "invalid_arguments"), (1, "j"): (0, "invalid_json"), (1, "u"): (0, "unknown_tool"),

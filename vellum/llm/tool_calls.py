@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.operators.ranking import row_numbers
@@ -104,19 +104,39 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return steps
 
 
+def unlinked(rows: DataFrame, columns: list[str], detail: Column) -> DataFrame:
+    """``conv_id``, ``call_id``, ``status`` and ``detail`` of rows without identifier, or with that of an earlier row.
+
+    Rows that are equal in all columns count as one.
+    """
+    ids, row = ["conv_id", "call_id"], F.struct(*columns)
+    rows = rows.select(*ids, *columns)
+    known = rows.dropna(subset=ids)
+    several = (known.groupBy(*ids).agg(F.min(F.xxhash64(*columns)).alias("low"), F.max(F.xxhash64(*columns)).alias("high"))
+               .where("low <> high").select(*ids))
+    shared = known.join(several, ids, "left_semi")
+    later = shared.join(shared.groupBy(*ids).agg(F.min(row).alias("first")), ids).where(~row.eqNullSafe(F.col("first"))).drop("first")
+    return (rows.where("conv_id IS NULL OR call_id IS NULL").withColumn("status", F.lit("no_id"))
+            .union(later.withColumn("status", F.lit("repeated_id"))).distinct().select(*ids, "status", detail.alias("detail")))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One record for each call, and a row for each result that no call asked for.
+    """One record for each call, and a row for each result that belongs to none.
 
     ``calls``: conv_id, call_id, turn, name, arguments (JSON text). ``results``: conv_id,
     call_id, turn, content. ``schemas``: name, schema (JSON text); one for each tool.
 
-    Columns: conv_id, call_id, ``position`` (1, 2, ... in the conversation; null for a result
-    without call), ``step`` (see call_steps), ``status``, ``detail`` and ``record``. The status is
-    ok, no_result, no_call, unknown_tool, invalid_json, invalid_arguments or circular; only ok
-    calls have a record. Of several calls or results with one identifier the first turn counts.
-    Rows without conversation or identifier cannot be linked and are left out.
+    Columns: conv_id, call_id, ``position`` (1, 2, ... in the conversation; null for rows
+    that are not linked), ``step`` (see call_steps), ``status``, ``detail`` and ``record``. The status is
+    ok, no_result, no_call, unknown_tool, invalid_json, invalid_arguments, circular, no_id or
+    repeated_id; only ok calls have a record. Of several calls or results with one identifier the
+    first turn is linked, the others are repeated_id. Calls and results without conversation or
+    identifier are no_id. The detail of both says what they are. Rows equal in all columns count
+    as one.
     """
     ids = ["conv_id", "call_id"]
+    loose = unlinked(calls, ["turn", "name", "arguments"], F.format_string("call of %s in turn %s", "name", "turn")).union(
+        unlinked(results, ["turn", "content"], F.format_string("result in turn %s", "turn")))
     calls = materialize(calls.dropna(subset=ids).groupBy(*ids).agg(F.min(F.struct("turn", "name", "arguments")).alias("c"))
                         .select(*ids, "c.*"), "calls")
     results = results.dropna(subset=ids).groupBy(*ids).agg(F.min(F.struct("turn", "content")).alias("r")).select(
@@ -152,7 +172,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     schema = linked.select(*ids, "position", "step", *(F.lit("").alias(c) for c in ("status", "detail", "record"))).schema
     for column in schema:
         column.nullable = True
-    lonely = results.join(calls, ids, "left_anti").select(
-        *ids, F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("step"), F.lit("no_call").alias("status"),
-        F.lit(None).cast("string").alias("detail"), F.lit(None).cast("string").alias("record"))
+    lonely = results.join(calls, ids, "left_anti").select(*ids, F.lit("no_call").alias("status"), F.lit(None).cast("string").alias("detail"))
+    lonely = lonely.union(loose).select(*ids, F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("step"),
+                                        "status", "detail", F.lit(None).cast("string").alias("record"))
     return linked.mapInArrow(write, schema).union(lonely)
