@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vellum.llm import bpe, cover_tree, decontamination, jaccard, language, main_text, quality, token_counts, url_rules
+from vellum.llm import bpe, cover_tree, decontamination, jaccard, language, main_text, mixture, quality, token_counts, url_rules
 from vellum.session import job_folder
 from vellum.sources.tables import read_table
 
@@ -27,6 +27,9 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+#: Weights of the sources of a mix in the order of their names, repeated as often as needed.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -90,3 +93,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoded = bpe.encode_texts(docs, path).drop("text")
     return bpe.decode_tokens(encoded, path).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    docs = mixture.measured(read_table(spark, folder, "documents"))
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
+        "weight", F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), turn % len(SOURCE_WEIGHTS) + 1))
+    return mixture.place_documents(docs, sources).select(
+        F.col("key").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
