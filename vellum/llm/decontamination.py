@@ -99,8 +99,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                item: str = "item_id", item_text: str = "text", least: float = 0.25, passage: int = PASSAGE) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
-    Columns: ``key``, ``item``, ``n_windows`` (distinct windows of the item that were found),
-    ``covered`` and ``altered`` (values in them differ from the item's). ``covered`` is the share
+    Columns: ``key``, ``item``, ``n_windows`` (distinct windows of the item that were found), ``n_words``
+    (words that so many overlapping windows have), ``covered`` and ``altered`` (values in them differ from the item's). ``covered`` is the share
     found of all windows, or of those with five words besides placeholders if that is more. It is
     at least ``least``, unless ``passage`` windows in a row were found. Windows with fewer such words are found only word for word. An item of
     fewer than eight words is found wherever a text holds all of it, even if it is a single word.
@@ -111,7 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
 
     asked = materialize(item_windows(items), "item-windows")
-    totals = asked.groupBy("item").agg(F.countDistinct("window").alias("windows"),
+    totals = asked.groupBy("item").agg(F.countDistinct("window").alias("windows"), F.max("length").alias("length"),
                                        F.countDistinct(F.when(F.col("telling"), F.col("window"))).alias("telling_windows"))
     lengths = sorted({WINDOW} | {r["length"] for r in asked.select("length").distinct().collect()})
     known = asked.select("item", "at", "window", "telling", F.explode("hashes").alias("hash"))
@@ -143,4 +143,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
             .withColumn("covered", F.greatest(F.col("n_windows") / F.col("windows"),
                                               F.try_divide(F.col("n_telling"), F.col("telling_windows"))))
             .where((F.col("covered") >= least) | F.col("passage"))
-            .select(F.col("doc").alias(key), F.col("item").alias(item), "n_windows", "covered", "altered"))
+            .select(F.col("doc").alias(key), F.col("item").alias(item), "n_windows",
+                    (F.col("length") + F.col("n_windows") - 1).alias("n_words"), "covered", "altered"))

@@ -6,14 +6,14 @@ out most pairs, and only the rest is compared shingle by shingle.
 
 One tree over a whole corpus would neither fit a task nor part it well. So documents that
 may link meet first: sets that are similar enough differ in so few shingles that, dealt
-into more groups than that, at least one group is the same in both. Documents are brought
-together by the digests of such groups, and each cluster of them gets its own tree, split
-into leaves when it is large.
+into more groups than that, some groups are the same in both. Documents with a common digest of
+such a group are brought together with their points only, a few per cent of their text. The pairs that
+the points allow form clusters, and hashes of shingles are read and moved only for these.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,11 @@ from vellum.llm.components import connected_components
 from vellum.operators.ranking import row_numbers
 from vellum.session import materialize
 
-#: Coordinates of a document's point.
-COORDINATES = 32
-#: Documents in a leaf that is sent to tasks, and in a leaf of the tree within a task.
-LEAF, SMALL_LEAF = 400, 16
+#: Least number of coordinates of a document's point, and shingles for each coordinate. Points of
+#: large documents have 2, 4, 8 ... times as many coordinates, or they would not tell documents apart.
+COORDINATES, DENSITY = 32, 8
+#: Documents that a task compares at once: by points, by shingles, and in a leaf of its tree.
+POINTS, LEAF, SMALL_LEAF = 2_000, 400, 16
 #: Shared shingles up to which sets are compared as rows of a matrix.
 WIDE = 50_000
 #: Digests collected before they are sent on.
@@ -100,16 +101,18 @@ class Threshold:
         while len(self.groups) < len(self.starts) - 1:
             largest = self.starts[len(self.groups) + 1] - 1
             differ = (self.den - self.num) * (largest + largest * self.den // self.num) // (self.den + self.num)
-            self.groups.append((differ + 1 + differ // 8, differ))
+            self.groups.append((differ + 1 + differ // 4, differ))
         band = int(np.searchsorted(self.starts, size, "right")) - 1
         return [(b, *self.groups[b]) for b in (band, band - 1) if b >= 0]
 
     def digests(self, hashes: np.ndarray) -> np.ndarray:
         """Digests of groups of a set, one of which it shares with every set that it links with.
 
-        Similar sets agree in more groups than they differ in. Should as many groups as that be
-        empty, agreeing may mean nothing, and the set is dealt out again by another rule; so is
-        its partner, which has the same empty groups.
+        Similar sets agree in all groups but ``differ``. So even if each leaves out as many digests
+        less one as they must have in common, the first ones in some order that both follow, one
+        common digest is left. Left out are the groups with the fewest shingles, in which documents also
+        agree by chance. Should so many groups be empty that agreeing may mean nothing, the set is
+        dealt out again by another rule; so is its partner, which has the same empty groups.
         """
         out = []
         low, high = (hashes & np.uint64(0xFFFFFFFF)).astype(float), (hashes >> np.uint64(32)).astype(float)
@@ -124,7 +127,9 @@ class Threshold:
                            + np.bincount(place, high, number).astype(np.uint64))
                 full = np.flatnonzero(count)
                 where = np.uint64(band << 40 | deal << 34) + full.astype(np.uint64)
-                out.append(mix(content[full] ^ mix(where)))
+                digests = mix(content[full] ^ mix(where))
+                spare = max(0, number - differ - (number - len(full)) - 1)
+                out.append(digests[np.lexsort((digests, count[full]))[spare:]])
                 if number - len(full) < number - differ:
                     break
                 deal += 1
@@ -194,31 +199,76 @@ def meetings(docs: DataFrame, text: str, width: int, least: Threshold) -> DataFr
     return packs.groupBy("part").applyInArrow(meet, "a long, b long").distinct()
 
 
+def point(hashes: np.ndarray) -> np.ndarray:
+    """Numbers of shingles in equal ranges of hashes; neighbouring ranges add up to coarser points."""
+    bits = COORDINATES.bit_length() - 1
+    while len(hashes) > DENSITY << bits:
+        bits += 1
+    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+
+
 class PointTree:
     """An R-tree of two levels over count vectors: boxes of points that are alike in size."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(s) for s in sets])
-        self.points = np.stack([np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=COORDINATES) for s in sets])
-        order = np.lexsort((self.points[:, 1], self.points[:, 0], self.sizes))
+    def __init__(self, points: list[np.ndarray]):
+        self.points = points
+        self.sizes = np.array([int(p.sum()) for p in points])
+        self.coarse = np.stack([p.reshape(COORDINATES, -1).sum(1) for p in points])
+        order = np.lexsort((self.coarse[:, 1], self.coarse[:, 0], self.sizes))
         self.leaves = [order[i:i + SMALL_LEAF] for i in range(0, len(order), SMALL_LEAF)]
-        self.tops = np.stack([self.points[leaf].max(0) for leaf in self.leaves])
+        self.tops = np.stack([self.coarse[leaf].max(0) for leaf in self.leaves])
         self.smallest = np.array([self.sizes[leaf].min() for leaf in self.leaves])
 
-    def candidates(self, least: Threshold) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Two leaves each, and for their pairs of sets whether the counts allow enough shared shingles."""
+    def bound(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The most shingles that sets of two leaves can share, by the finest coordinates all have."""
+        finest = min(len(self.points[i]) for i in (*left, *right))
+        a, b = (np.stack([self.points[i].reshape(finest, -1).sum(1) for i in leaf]) for leaf in (left, right))
+        return np.minimum(a[:, None], b[None]).sum(2)
+
+    def candidates(self, least: Threshold, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Two leaves each, and for their pairs of sets whether the counts allow enough shared shingles.
+
+        Leaves whose sets are all connected already are left out.
+        """
         for i, leaf in enumerate(self.leaves):
             bound = np.minimum(self.tops[i], self.tops[i:]).sum(1)
             for j in i + np.flatnonzero(bound >= least.needed(self.smallest[i] + self.smallest[i:])):
                 other = self.leaves[j]
-                shared = np.minimum(self.points[leaf][:, None], self.points[other][None]).sum(2)
-                enough = shared >= least.needed(self.sizes[leaf][:, None] + self.sizes[other][None])
+                if len({forest.find(k) for k in (*leaf.tolist(), *other.tolist())}) == 1:
+                    continue
+                needed = least.needed(self.sizes[leaf][:, None] + self.sizes[other][None])
+                enough = np.minimum(self.coarse[leaf][:, None], self.coarse[other][None]).sum(2) >= needed
                 if i == j:
                     enough = np.triu(enough, 1)
+                if enough.any():
+                    enough &= self.bound(leaf, other) >= needed
                 if enough.any():
                     yield leaf, other, enough
 
 
+class Forest:
+    """Places that are connected, and the pairs that connected them."""
+
+    def __init__(self, joined: list[int]):
+        """``joined`` names the component that each place is already known to be in."""
+        first: dict[int, int] = {}
+        self.root = [first.setdefault(c, i) for i, c in enumerate(joined)]
+        self.pairs: list[tuple[int, int]] = []
+
+    def find(self, i: int) -> int:
+        while self.root[i] != i:
+            self.root[i] = i = self.root[self.root[i]]
+        return i
+
+    def join(self, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+        for i, j in zip(*np.nonzero(linked)):
+            a, b = int(left[i]), int(right[j])
+            x, y = self.find(a), self.find(b)
+            if x != y:
+                self.root[max(x, y)] = min(x, y)
+                self.pairs.append((a, b))
+
+
 class Overlap:
     """Exact numbers of shared shingles.
 
@@ -249,118 +299,132 @@ class Overlap:
 
 
 def links(sets: list[np.ndarray], joined: list[int], least: Threshold) -> list[tuple[int, int]]:
-    """Pairs of places in ``sets`` that connect all linked sets, a spanning forest of the links.
+    """Pairs of places in ``sets`` that connect all linked sets, a spanning forest of the links."""
+    overlap, tree, forest = Overlap(sets), PointTree([point(s) for s in sets]), Forest(joined)
+    for left, right, enough in tree.candidates(least, forest):
+        shared = overlap.count(left, right, enough)
+        sizes = tree.sizes[left][:, None] + tree.sizes[right]
+        forest.join(left, right, enough & (least.den * shared >= least.num * (sizes - shared)))
+    return forest.pairs
 
-    ``joined`` names the component that each set is already known to be in.
-    """
-    first: dict[int, int] = {}
-    root = [first.setdefault(c, i) for i, c in enumerate(joined)]
 
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
+def possible_links(points: list[np.ndarray], joined: list[int], least: Threshold) -> list[tuple[int, int]]:
+    """The same for the pairs of sets whose points allow a link."""
+    forest = Forest(joined)
+    for left, right, enough in PointTree(points).candidates(least, forest):
+        forest.join(left, right, enough)
+    return forest.pairs
 
-    overlap = Overlap(sets)
-    found = []
-    tree = PointTree(sets)
-    for left, right, enough in tree.candidates(least):
-        shared = overlap.count(left, right, enough)
-        sizes = tree.sizes[left][:, None] + tree.sizes[right]
-        for i, j in zip(*np.nonzero(enough & (least.den * shared >= least.num * (sizes - shared)))):
-            a, b = int(left[i]), int(right[j])
-            x, y = find(a), find(b)
-            if x != y:
-                root[max(x, y)] = min(x, y)
-                found.append((a, b))
-    return found
+
+#: Finds pairs of places that connect a list of sets, given what is known to be connected.
+Search = Callable[[list[bytes], list[int]], list[tuple[int, int]]]
 
 
-def _link_groups(rows: DataFrame, keys: list[str], least: Threshold) -> DataFrame:
-    """Links ``a``, ``b`` among the rows (keys, sid, joined, hashes) with the same keys."""
+def _search_groups(rows: DataFrame, keys: list[str], search: Search) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect the rows (keys, sid, joined, data) with the same keys."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, keys):
-            ids, joined = group.column("sid").to_pylist(), group.column("joined").to_pylist()
-            sets = [np.frombuffer(h, np.uint64) for h in group.column("hashes").to_pylist()]
-            found = links(sets, joined, least) if len(sets) > 1 else []
+            rows = dict(zip(group.column("sid").to_pylist(), zip(group.column("joined").to_pylist(), group.column("data").to_pylist())))
+            ids = list(rows)
+            found = search([d for _, d in rows.values()], [j for j, _ in rows.values()]) if len(ids) > 1 else []
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([ids[p[i]] for p in found], pa.int64()) for i in (0, 1)],
                                                  names=["a", "b"])
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long")
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(connect, "a long, b long")
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, text: str, width: int, least: Threshold) -> DataFrame:
-    """``node`` and ``component`` for each set id that has a link to another set.
+def connect(members: DataFrame, data: DataFrame, met: DataFrame, search: Search, most: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect what ``search`` connects within each cluster.
 
-    ``sets`` has one row for each document: row key ``key``, ``sid`` and ``n_shingles``.
+    ``members`` has rows (cluster, sid), ``data`` (sid, data) what a set is compared by. Clusters with
+    more than ``most`` members are dealt out in leaves, and pairs of leaves are compared. There, the
+    pairs that ``met`` come first: that usually joins almost all copies of a text, and leaves
+    that lie in one component need no comparison with each other.
     """
-    met = materialize(meetings(docs, text, width, least), "meetings")
-    clusters = connected_components(met).withColumnsRenamed({"node": "sid", "component": "cluster"})
-    members = materialize(sets.join(clusters, "sid").groupBy("cluster", "sid").agg(F.min("key").alias("key")), "members")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = new_words()
-        for batch in batches:
-            kept, hashed = [], []
-            for i, (sid, value) in enumerate(zip(batch.column("sid").to_pylist(), batch.column("text").to_pylist())):
-                hashes = shingles(value, width, words)
-                if set_id(hashes) == sid:  # a key can be repeated with another text
-                    kept.append(i)
-                    hashed.append(hashes.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("cluster").take(kept), batch.column("sid").take(kept), pa.array(hashed, pa.binary())],
-                names=["cluster", "sid", "hashes"])
-
-    texts = docs.select(F.col("key"), F.col(text).cast("binary").alias("text")).join(lookup(members), "key")
-    hashed = materialize(texts.select("cluster", "sid", "text")
-                         .mapInArrow(read, "cluster long, sid long, hashes binary"), "sets")
-
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n"))
-    large = materialize(sizes.where(F.col("n") > LEAF), "clusters")
-    small = hashed.join(large, "cluster", "left_anti").withColumn("joined", F.col("sid"))
-    found = _link_groups(small, ["cluster"], least)
-    if not large.isEmpty():
-        found = found.union(_large_links(hashed.join(large.select("cluster"), "cluster", "left_semi"), met, least))
-    return connected_components(found)
-
+    large = materialize(sizes.where(F.col("n") > most).select("cluster"), "clusters")
+    small = members.join(lookup(large), "cluster", "left_anti").join(data, "sid").withColumn("joined", F.col("sid"))
+    found = _search_groups(small, ["cluster"], search)
+    if large.isEmpty():
+        return found
+    crowd = members.join(lookup(large), "cluster")
 
-def _large_links(hashed: DataFrame, met: DataFrame, least: Threshold) -> DataFrame:
-    """Links in clusters of more than a leaf.
-
-    The pairs that met are compared first. That usually joins almost all copies of a text, and
-    leaves that lie in one component then need no comparison with each other.
-    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for i, (x, y) in enumerate(zip(batch.column("ha").to_pylist(), batch.column("hb").to_pylist())):
-                a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                if least.linked(len(a) + len(b) - len(np.union1d(a, b)), len(a), len(b)):
-                    kept.append(i)
+            pairs = zip(batch.column("da").to_pylist(), batch.column("db").to_pylist())
+            kept = [i for i, p in enumerate(pairs) if search(p, [0, 1])]
             yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
-    ends = [hashed.select(F.col("sid").alias(x), F.col("hashes").alias("h" + x)) for x in ("a", "b")]
-    direct = materialize(met.join(ends[1], "b").join(ends[0], "a").select("a", "b", "ha", "hb")
-                         .mapInArrow(compare, "a long, b long"), "links")
+    own = data.join(crowd.select("sid").distinct(), "sid", "left_semi")
+    ends = [own.select(F.col("sid").alias(x), F.col("data").alias("d" + x)) for x in ("a", "b")]
+    # One pair for each member is enough to join copies.
+    direct = materialize(met.groupBy("b").agg(F.min("a").alias("a")).join(ends[1], "b").join(ends[0], "a")
+                         .select("a", "b", "da", "db").mapInArrow(compare, "a long, b long"), "links")
     joined = connected_components(direct).withColumnsRenamed({"node": "sid", "component": "joined"})
-    placed = row_numbers(hashed.select("cluster", "sid", F.octet_length("hashes").alias("size"))
-                         .join(joined, "sid", "left").withColumn("joined", F.coalesce("joined", "sid")),
+    size = own.select("sid", F.octet_length("data").alias("size"))
+    placed = row_numbers(crowd.join(size, "sid").join(joined, "sid", "left").withColumn("joined", F.coalesce("joined", "sid")),
                          ["cluster"], [F.col("joined"), F.col("size"), F.col("sid")])
-    placed = materialize(placed.select("cluster", "sid", "joined", "size", F.expr(f"(rn - 1) div {LEAF}").alias("leaf")), "leaves")
+    placed = materialize(placed.select("cluster", "sid", "joined", F.expr(f"(rn - 1) div {most}").alias("leaf")), "leaves")
 
-    boxes = placed.groupBy("cluster", "leaf").agg(
-        F.min("size").alias("low"), F.max("size").alias("high"), F.min("joined").alias("from"), F.max("joined").alias("to"))
+    boxes = placed.groupBy("cluster", "leaf").agg(F.min("joined").alias("from"), F.max("joined").alias("to"))
     x, y = boxes.alias("x"), boxes.alias("y")
     alone = (F.col("x.from") == F.col("x.to")) & (F.col("x.from") == F.col("y.from")) & (F.col("y.from") == F.col("y.to"))
-    alike = (F.col("x.low") * least.num <= F.col("y.high") * least.den) & (F.col("y.low") * least.num <= F.col("x.high") * least.den)
-    pairs = materialize(x.join(y, F.col("x.cluster") == F.col("y.cluster")).where(
-        (F.col("x.leaf") <= F.col("y.leaf")) & ~alone & alike).select(
+    pairs = materialize(x.join(y, F.col("x.cluster") == F.col("y.cluster")).where((F.col("x.leaf") <= F.col("y.leaf")) & ~alone).select(
         F.col("x.cluster").alias("cluster"), F.col("x.leaf").alias("x"), F.col("y.leaf").alias("y")), "leaf-pairs")
     sent = pairs.select("cluster", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("leaf"))
-    rows = placed.join(sent, ["cluster", "leaf"]).drop("cluster").join(hashed, "sid")
-    return direct.union(_link_groups(rows.select("cluster", "x", "y", "sid", "joined", "hashes"), ["cluster", "x", "y"], least))
+    rows = placed.join(sent, ["cluster", "leaf"]).join(own, "sid")
+    return found.union(direct).union(_search_groups(rows.select("cluster", "x", "y", "sid", "joined", "data"), ["cluster", "x", "y"], search))
+
+
+def meeting_places(met: DataFrame) -> DataFrame:
+    """``cluster`` and ``sid``, so that sets with a common digest share a cluster.
+
+    A digest is followed from the smallest set of a task that has it, and that one from the
+    smallest of all. So a cluster is a set with those at most two pairs away.
+    """
+    x, y = met.alias("x"), met.alias("y")
+    further = x.join(y, F.col("x.b") == F.col("y.a")).select("x.a", "y.b")
+    own = met.select("a", F.col("a").alias("b"))
+    return met.union(further).union(own).distinct().select(F.col("a").alias("cluster"), F.col("b").alias("sid"))
+
+
+def similar_sets(docs: DataFrame, sets: DataFrame, text: str, width: int, least: Threshold) -> DataFrame:
+    """``node`` and ``component`` for each set id that has a link to another set.
+
+    ``sets`` has one row for each document: ``key``, ``mark`` (a digest of the text), ``sid`` and ``point``.
+    """
+    def possible(points: list[bytes], joined: list[int]) -> list[tuple[int, int]]:
+        return possible_links([np.frombuffer(p, np.uint16).astype(np.int64) for p in points], joined, least)
+
+    def exact(sets: list[bytes], joined: list[int]) -> list[tuple[int, int]]:
+        return links([np.frombuffer(s, np.uint64) for s in sets], joined, least)
+
+    met = materialize(meetings(docs, text, width, least), "meetings")
+    places = materialize(meeting_places(met), "meeting-places")
+    known = materialize(sets.join(places.select("sid").distinct(), "sid", "left_semi").groupBy("sid").agg(
+        F.min(F.struct("key", "mark")).alias("row"), F.first("point").alias("data")), "points")
+    possible = connected_components(connect(places, known.select("sid", "data"), met, possible, POINTS))
+    members = materialize(known.join(possible.withColumnRenamed("node", "sid"), "sid").select(
+        "sid", F.col("component").alias("cluster"), F.col("row.key").alias("k"), F.col("row.mark").alias("m")), "members")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, seen = new_words(), set()
+        for batch in batches:
+            kept, hashed = [], []
+            for i, (sid, value) in enumerate(zip(batch.column("sid").to_pylist(), batch.column("text").to_pylist())):
+                if sid not in seen:  # equal rows are one set
+                    seen.add(sid)
+                    kept.append(i)
+                    hashed.append(shingles(value, width, words).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("sid").take(kept), pa.array(hashed, pa.binary())], names=["sid", "data"])
+
+    texts = docs.select("key", F.xxhash64(text).alias("mark"), F.col(text).cast("binary").alias("text"))
+    same = (F.col("mark") == F.col("m")) & F.col("key").eqNullSafe(F.col("k"))
+    hashed = materialize(texts.join(lookup(members), same).select("sid", "text").mapInArrow(read, "sid long, data binary"), "sets")
+    found = connect(members.select("cluster", "sid"), hashed, met, exact, LEAF)
+    return connected_components(found)
 
 
 def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
@@ -381,11 +445,12 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             sets = [shingles(t, width, words) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64())], names=["key", "sid", "n_shingles"])
+                [batch.column("key"), batch.column("mark"), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([point(s).astype(np.uint16).tobytes() for s in sets], pa.binary())],
+                names=["key", "mark", "sid", "n_shingles", "point"])
 
-    sets = materialize(docs.select("key", F.col("text").cast("binary").alias("text"))
-                       .mapInArrow(measure, "key long, sid long, n_shingles long"), "documents")
+    sets = materialize(docs.select("key", F.xxhash64("text").alias("mark"), F.col("text").cast("binary").alias("text"))
+                       .mapInArrow(measure, "key long, mark long, sid long, n_shingles long, point binary"), "documents")
     same = similar_sets(docs, sets, "text", width, least)
     named = (sets.where("sid IS NOT NULL").groupBy("sid").agg(F.min("key").alias("first"))
              .join(same.withColumnRenamed("node", "sid"), "sid", "left")

@@ -19,7 +19,7 @@ from vellum.session import materialize
 #: Separates words; the complement is a word's characters.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents in a slice of a source's order, on average, and blocks in a shard.
-SLICE, BLOCKS = 20_000, 64
+SLICE, BLOCKS = 2_000, 64
 #: A prime above any number of blocks of a source: multiplying by it permutes them.
 PRIME = 2_147_483_647
 

@@ -24,7 +24,7 @@ from vellum.session import materialize
 #: A run of letters, the Latin ones up to U+00FF.
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Different words that a task counts before it sends them on.
-HELD = 1_000_000
+HELD = 250_000
 #: Words from which an initial state is split again. One with a single free letter is never
 #: split and has at most the square of the alphabet.
 CROWD = 2_000
