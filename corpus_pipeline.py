@@ -17,8 +17,18 @@ from vellum.session import materialize
 from vellum.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(lookup(materialize(ids, "left-out")), "doc_id", "left_anti").select(*docs.columns)
+#: Words of a benchmark item that a document must hold to be left out. Shorter answers, such as a
+#: name, are in many texts that do not hold the question.
+LEAKED_WORDS = 5
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Rows named by id and text: ids may be missing or repeated with another text."""
+    return docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("string"), "text"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return _numbered(docs).join(lookup(materialize(rows, "left-out")), "_row", "left_anti").select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,18 +43,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word shingles.
+    """One document, drawn by hash, of each group that shares four fifths of its five-word shingles.
 
-    Documents without id are kept: nothing tells them apart.
+    Rows with equal id and text count as one document.
     """
-    similar = jaccard.jaccard_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    similar = jaccard.jaccard_components(_numbered(docs), key="_row").where("_row <> component_id").select("_row").distinct()
     return _without(docs, similar)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark items."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return _without(docs, leaks)
+    """Documents without benchmark items of which they hold ``LEAKED_WORDS`` words or more."""
+    leaks = decontamination.find_leaks(_numbered(docs), read_table(spark, sf_dir, "benchmark"), key="_row")
+    return _without(docs, leaks.where(F.col("n_words") >= LEAKED_WORDS).select("_row").distinct())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
