@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from vellum.functions import distributions as dist
 from vellum.operators import files as fl
 from vellum.operators import publish as pb
+from vellum.operators.history import VersionCatalogue, deletion_events
 from vellum.operators.ranking import row_numbers
+from vellum.plans import deletion
 from vellum.session import job_folder
 from vellum.sources.tables import read_table
 
@@ -120,9 +122,27 @@ def duplicate_variants(spark: SparkSession, folder: str) -> DataFrame:
     return pb.duplicate_variants(pb.parse_distributions(_dists(spark, folder)))
 
 
-def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Submitted releases merged into the version catalogue, latest submission winning."""
-    return pb.merge_catalogue(None, _releases(spark, folder))
+def upsert_catalogue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Submitted releases merged into the version catalogue stored under ``root``.
+
+    The latest submission of each version wins. A later run with the same ``root`` continues the
+    catalogue; running it again, or with the releases in several parts, gives the same table.
+    """
+    stored = VersionCatalogue(spark, root or job_folder(spark, "catalogue"), buckets=16)
+    stored.merge(_releases(spark, folder))
+    return stored.live()
+
+
+def catalogue_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored version catalogue after all releases and delete requests.
+
+    One row for each release with the time in which it was live. ``root`` as for
+    ``upsert_catalogue``.
+    """
+    stored = VersionCatalogue(spark, root or job_folder(spark, "catalogue"), buckets=16)
+    plan = deletion.exclude_kept(spark, folder)
+    stored.merge(_releases(spark, folder), deletion_events(plan, read_table(spark, folder, "targets")))
+    return stored.history()
 
 
 def publish_summary(spark: SparkSession, folder: str) -> DataFrame:
