@@ -40,21 +40,16 @@ def test_documents_from_files_flatten_like_landed_rows(spark, tmp_path):
         ("https://cat.example/acc/grp", V.rsplit("/", 1)[0])]
 
 
-def test_scan_and_landed_files(spark, tmp_path):
+def test_landed_files(spark, tmp_path):
     root = tmp_path / "tree"
     packed = gzip.compress(b"<a> <b> <c> .\n")
     _write(str(root / "acc" / "grp" / "a.nt.gz"), packed)
     _write(str(root / "acc" / "b.nt"), b"x")
-    _write(str(root / "acc" / "empty.nt"), b"")  # zero-length files get no split, so no row
-    scanned = src.scan_files(spark, str(root))
-    assert sorted((os.path.basename(r.path), r.length) for r in scanned.collect()) == [
-        ("a.nt.gz", len(packed)), ("b.nt", 1)]
+    _write(str(root / "acc" / "empty.nt"), b"")
     landed = src.landed_files(spark, str(root))
-    assert sorted(r.local_path for r in landed.collect()) == ["acc/b.nt", "acc/grp/a.nt.gz"]
-    stats = {r.blob_id: (r.sha256, r.byte_length) for r in fl.file_stats(landed).collect()}
-    assert sorted(stats.values(), key=lambda v: v[1]) == [
-        (hashlib.sha256(b"x").hexdigest(), 1),
-        (hashlib.sha256(packed).hexdigest(), len(packed))]
+    stats = {r.local_path: (r.sha256, r.byte_length) for r in landed.join(fl.file_stats(landed), "blob_id").collect()}
+    assert stats == {name: (hashlib.sha256(data).hexdigest(), len(data))
+                     for name, data in (("acc/b.nt", b"x"), ("acc/grp/a.nt.gz", packed), ("acc/empty.nt", b""))}
 
 
 def test_metadata_files_validate(spark, tmp_path):

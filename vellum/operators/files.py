@@ -2,16 +2,16 @@
 
 Hashes and lengths are native expressions (``sha2``, ``octet_length``) over the binary
 column. Writing files is the one thing columns cannot do: it runs in Arrow-batched
-Python tasks (``mapInPandas``) that write each file under a temporary name unique to the
-task attempt and publish it with an atomic rename, so a failed or retried task never
-leaves a partial file visible and a re-run writes the same bytes again.
+Python tasks (``mapInPandas``) that write through :class:`vellum.sources.stores.Store`. A failed or
+retried task never leaves a partial file visible, and a re-run writes the same bytes again.
 """
 
 from __future__ import annotations
 
-import hashlib
+import lzma
 import os
-import uuid
+import zlib
+from io import BytesIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vellum.functions import compression as codec
 from vellum.functions.identifiers import last_segment
+from vellum.sources.stores import Store
 
 PUBLIC_URL_SAFE = "/"  # besides letters, digits and '_.-~', the one character left unencoded
 
@@ -84,24 +85,14 @@ def leaves_root(path: str) -> Column:
     return F.array_contains(F.split(path, "/"), "..")
 
 
-def _atomic_write(path: str, data: bytes) -> None:
-    folder = os.path.dirname(path)
-    os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f".tmp-{uuid.uuid4().hex}")
-    try:
-        with open(tmp, "wb") as fh:
-            fh.write(data)
-        os.replace(tmp, path)
-    finally:
-        if os.path.exists(tmp):
-            os.remove(tmp)
-
-
-def _write_batches(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            _atomic_write(path, bytes(content))
-        yield pdf[["blob_id"]].assign(done=True)
+def _write_batches(root: str):
+    def run(batches):
+        store = Store(root)
+        for pdf in batches:
+            for name, content in zip(pdf["local_path"], pdf["content"]):
+                store.write(name, [content])
+            yield pdf[["blob_id"]].assign(done=True)
+    return run
 
 
 def place_files(blobs: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
@@ -114,6 +105,7 @@ def place_files(blobs: DataFrame, root: str, partitions: int | None = None) -> D
     actually on disk.
     """
     root = root.rstrip("/")
+    Store(root)  # an unknown kind of storage fails before any work
     # the survivor of each path, aggregated map-side: many copies of one path never meet in one task
     winners = (blobs.groupBy("local_path")
                     .agg(F.max_by("blob_id", F.struct("modified_at", "blob_id")).alias("_winner")))
@@ -125,10 +117,10 @@ def place_files(blobs: DataFrame, root: str, partitions: int | None = None) -> D
                                           .when(F.col("blob_id") == F.col("_winner"), "written")
                                           .otherwise("overwritten")))
     survivors = blobs.select("blob_id", "content").join(
-        ranked.where(F.col("status") == "written").select("blob_id", "path"), "blob_id")
+        ranked.where(F.col("status") == "written").select("blob_id", "local_path"), "blob_id")
     n = partitions or max(1, survivors.sparkSession.sparkContext.defaultParallelism)
-    written = (survivors.repartition(n, "path")
-                        .mapInPandas(_write_batches, "blob_id bigint, done boolean"))
+    written = (survivors.repartition(n, "local_path")
+                        .mapInPandas(_write_batches(root), "blob_id bigint, done boolean"))
     written.write.format("noop").mode("overwrite").save()
     return ranked.select("blob_id", "path", "status", "bytes")
 
@@ -154,43 +146,35 @@ def _target_folders(todo: DataFrame, landed: DataFrame) -> DataFrame:
                  .select("blob_id", "owns", F.when(free, F.col("_beside")).otherwise(apart).alias("folder")))
 
 
-def _recompress_batches(out_root: str, convert_to: str):
+def _recompress_batches(root: str, convert_to: str):
+    """Recompress files from where they were placed; only a file that is not there is in ``content``."""
     def run(batches):
+        store = Store(root)
         for pdf in batches:
             out = []
             for blob_id, content, source, local_path, new_name, folder, owns in zip(
                     pdf["blob_id"], pdf["content"], pdf["source"], pdf["local_path"], pdf["new_name"],
                     pdf["folder"], pdf["owns"]):
-                data = bytes(content)
-                source_path = f"{out_root}/{local_path}" if owns else None
-                target_path = os.path.join(f"{out_root}/{folder}", new_name)
-                written = False
+                placed = local_path if owns else None
                 try:
-                    if ".." in local_path.split("/"):
-                        raise ValueError("path leads out of the tree")
-                    decoded = codec.decompress(data, source)
-                    encoded = codec.compress(decoded, convert_to)
-                    if codec.decompress(encoded, convert_to) != decoded:
-                        raise ValueError("round trip differs")
-                    _atomic_write(target_path, encoded)
-                    written = True
-                    out.append((blob_id, new_name, "converted", hashlib.sha256(decoded).hexdigest(),
-                                len(decoded), source_path))
-                except Exception:
-                    if written and target_path != source_path:
-                        os.remove(target_path)
-                    out.append((blob_id, None, "failed", None, None, source_path))
+                    with store.open(placed) if owns else BytesIO(content) as file:
+                        stats = codec.recompress(file, source, store, folder + new_name, convert_to)
+                    out.append((blob_id, new_name, "converted", *stats, placed))
+                except (ValueError, OSError, EOFError, lzma.LZMAError, zlib.error):
+                    out.append((blob_id, None, "failed", None, None, placed))
             yield pd.DataFrame(out, columns=["blob_id", "new_name", "status", "decoded_sha256",
                                              "decoded_length", "source_path"])
     return run
 
 
-def _remove_sources(batches):
-    for pdf in batches:
-        for path in pdf["source_path"]:
-            if os.path.exists(path):
-                os.remove(path)
-        yield pdf[["blob_id"]]
+def _remove_sources(root: str):
+    def run(batches):
+        store = Store(root)
+        for pdf in batches:
+            for name in pdf["source_path"]:
+                store.remove(name)
+            yield pdf[["blob_id"]]
+    return run
 
 
 RECOMPRESS_SCHEMA = ("blob_id bigint, new_name string, status string, decoded_sha256 string, "
@@ -207,9 +191,9 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
 
     0. write the ids of the withheld files (validation ``mismatch``);
     1. place every file under ``work_root/local_path`` (atomic writes);
-    2. decode by the source codec, encode by the target, check the round trip, write the
-       target file atomically, apart from any other file of that name; a failure leaves no
-       target file (``failed``);
+    2. read the placed files block by block, decode by the source codec, encode by the target and
+       check the round trip; each target lies apart from any other file of that name; a failure
+       leaves none (``failed``);
     3. only for ``converted`` rows, remove the source file placed in step 1.
 
     Files not to convert are ``unchanged`` with the hash and length of the stored bytes.
@@ -237,14 +221,16 @@ def recompress_files(blobs: DataFrame, validation: DataFrame, convert_to: str |
     todo = work.where(F.col("convert")).select(
         "blob_id", "content", "source", "local_path", "modified_at",
         codec.converted_name("name", "source", to).alias("new_name"))
-    todo = todo.drop("modified_at").join(_target_folders(todo, kept), "blob_id")
+    # Files on disk are read from there, so their bytes are not moved again.
+    todo = todo.drop("modified_at").join(_target_folders(todo, kept), "blob_id").withColumn(
+        "content", F.when(~F.col("owns"), F.col("content")))
     results_path = os.path.join(work_root.rstrip("/"), "_recompress_results")
     (todo.repartition(n, "local_path")
          .mapInPandas(_recompress_batches(work_root.rstrip("/"), to), RECOMPRESS_SCHEMA)
          .write.mode("errorifexists").parquet(results_path))
     results = spark.read.parquet(results_path)
     (results.where((F.col("status") == "converted") & F.col("source_path").isNotNull()).select("blob_id", "source_path")
-            .mapInPandas(_remove_sources, "blob_id bigint").write.format("noop").mode("overwrite").save())
+            .mapInPandas(_remove_sources(work_root.rstrip("/")), "blob_id bigint").write.format("noop").mode("overwrite").save())
     return results.drop("source_path").unionByName(unchanged)
 
 

@@ -10,17 +10,16 @@ version with one ordered ``collect_list`` of that version's own parts.
 from __future__ import annotations
 
 import json
-import os
-import uuid
+from contextlib import ExitStack
 
 import pandas as pd
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions import distributions as dist
 from vellum.functions import jsonld
 from vellum.operators.ranking import row_numbers
+from vellum.sources.stores import Store
 
 DEFAULT_CONTEXT = "https://context.lumen.example/catalog.jsonld"  # JSON-LD context of datasets
 HEX64 = r"^[0-9a-fA-F]{64}\z"
@@ -410,45 +409,33 @@ def build_datasets(releases: DataFrame, dists: DataFrame, blobs: DataFrame,
                     F.coalesce(F.size("_p"), F.lit(0)).alias("parts"), doc.alias("document"))
 
 
-def _stream_documents(batches):
+def _stream_documents(root: str):
     """Write documents from rows sorted by (path, piece, seq): piece 0 is the header,
-    1 a part, 2 the footer. A file is written to a temporary name and renamed when its
-    footer arrives; memory holds one row at a time, whatever the size of a document."""
-    current, fh, tmp, size, first = None, None, None, 0, True
-    try:
-        for pdf in batches:
-            done = []
-            for path, piece, text, version_id, account in zip(pdf["path"], pdf["piece"], pdf["text"],
-                                                              pdf["version_id"], pdf["account"]):
-                if piece == 0:
-                    if fh is not None:  # an unfinished file of this task: drop it
-                        fh.close()
-                        os.remove(tmp)
-                    os.makedirs(os.path.dirname(path), exist_ok=True)
-                    current, tmp = path, os.path.join(os.path.dirname(path), f".tmp-{uuid.uuid4().hex}")
-                    fh, size, first = open(tmp, "wb"), 0, True
-                data = text.encode("utf-8")
-                if piece == 1:
-                    if not first:
-                        data = b"," + data
-                    first = False
-                fh.write(data)
-                size += len(data)
-                if piece == 2:
-                    fh.close()
-                    os.replace(tmp, current)
-                    fh, tmp = None, None
-                    done.append((version_id, account, current, size))
-            yield pd.DataFrame(done, columns=["version_id", "account", "path", "bytes"])
-    finally:
-        if fh is not None:
-            fh.close()
-        if tmp is not None and os.path.exists(tmp):
-            os.remove(tmp)
-
-
-def write_dataset_files(frames: DataFrame, parts: DataFrame, path: F.Column, partitions: int) -> DataFrame:
-    """Write one document file per row of ``frames`` at ``path`` (a column over frames).
+    1 a part, 2 the footer. A file can be seen once its footer is written; memory holds one
+    row at a time, whatever the size of a document."""
+    def run(batches):
+        store, file, size = Store(root), None, 0
+        with ExitStack() as writing:
+            for pdf in batches:
+                done = []
+                for path, piece, text, version_id, account in zip(pdf["path"], pdf["piece"], pdf["text"],
+                                                                  pdf["version_id"], pdf["account"]):
+                    if piece == 0:
+                        file, size, separator = writing.enter_context(store.create(path)), 0, b""
+                    data = text.encode("utf-8")
+                    if piece == 1:
+                        data, separator = separator + data, b","
+                    file.write(data)
+                    size += len(data)
+                    if piece == 2:
+                        writing.close()
+                        done.append((version_id, account, f"{root}/{path}", size))
+                yield pd.DataFrame(done, columns=["version_id", "account", "path", "bytes"])
+    return run
+
+
+def write_dataset_files(frames: DataFrame, parts: DataFrame, root: str, path: F.Column, partitions: int) -> DataFrame:
+    """Write one document file per row of ``frames`` at ``path`` (a column over frames) below ``root``.
 
     Header, parts and footer are streamed in order through one sorted partition per
     file, so no document is ever built in memory. Returns version_id, account, path,
@@ -468,4 +455,4 @@ def write_dataset_files(frames: DataFrame, parts: DataFrame, path: F.Column, par
     rows = heads.unionByName(body).unionByName(feet)
     return (rows.repartition(partitions, "path")
                 .sortWithinPartitions("path", "piece", "seq")
-                .mapInPandas(_stream_documents, "version_id string, account string, path string, bytes long"))
+                .mapInPandas(_stream_documents(root), "version_id string, account string, path string, bytes long"))

@@ -15,6 +15,7 @@ from vellum.operators.history import VersionCatalogue, deletion_events
 from vellum.operators.ranking import row_numbers
 from vellum.plans import deletion
 from vellum.session import job_folder
+from vellum.sources.stores import Store
 from vellum.sources.tables import read_table
 
 DEFAULT_BASE_URL = "https://storage.example.org/webdav"  # public base of published files
@@ -166,15 +167,16 @@ def write_datasets(spark: SparkSession, folder: str, out: str | None = None) ->
     read back from a table written next to them.
     """
     out = (out or os.path.join(job_folder(spark, "datasets"), "datasets")).rstrip("/")
+    Store(out)  # an unknown kind of storage fails before any work
     releases = _releases(spark, folder)
     winners = pb.merge_catalogue(None, releases).select("release_id")
     frames, parts = pb.dataset_frames(releases, _dists(spark, folder), _blobs(spark, folder))
     frames = frames.join(winners, "release_id", "left_semi")
     rel = F.regexp_replace("version_id", r"^[^:/]+://[^/]+/[^/]+/", "")
-    path = F.concat(F.lit(out + "/account="), F.col("account"), F.lit("/"), rel, F.lit(".jsonld"))
+    path = F.concat(F.lit("account="), F.col("account"), F.lit("/"), rel, F.lit(".jsonld"))
     n = max(1, spark.sparkContext.defaultParallelism)
     index = out + "/_written"
-    pb.write_dataset_files(frames, parts, path, n).write.mode("errorifexists").parquet(index)
+    pb.write_dataset_files(frames, parts, out, path, n).write.mode("errorifexists").parquet(index)
     return spark.read.parquet(index)
 
 

@@ -5,8 +5,7 @@ on it unchanged:
 
 * :func:`read_documents`: catalogue JSON-LD documents, one per file, as the landed
   document table;
-* :func:`scan_files` / :func:`landed_files`: a folder tree of data files, listed
-  (content pruned) or as the landed file table;
+* :func:`landed_files`: a folder tree of data files, as the landed file table;
 * :func:`read_metadata`: metadata-mode submissions, one JSON array of entries per file,
   as the submission table.
 
@@ -17,12 +16,11 @@ of files (the path itself stays available for an exact key).
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.functions import jsonld
+from vellum.sources.folders import read_folder
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -54,27 +52,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                         F.lit(200).alias("http_status"), "body")
 
 
-def _binary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-
-
-def scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under ``path`` (one file, or a folder searched recursively): path,
-    length, modification time. The content column is not read. Files of length 0 are
-    not returned: Spark's file sources make no split for them."""
-    return _binary(spark, path).select("path", "length", F.col("modificationTime").alias("modified_at"))
-
-
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as the landed file table: blob_id, download_url (NULL:
     local files have none), local_path (relative to ``root``), content, modified_at."""
-    # Spark reports full URIs (``file:/...``); the part after the root's own path is local.
-    root_path = urlparse(root).path.rstrip("/") + "/"
-    start = F.instr(F.col("path"), root_path) + F.lit(len(root_path))
-    return _binary(spark, root).select(
+    return read_folder(spark, root, content=True).select(
         F.xxhash64("path").alias("blob_id"), F.lit(None).cast("string").alias("download_url"),
-        F.substring(F.col("path"), start, F.lit(1 << 30)).alias("local_path"),
-        "content", F.col("modificationTime").alias("modified_at"))
+        F.col("path").alias("local_path"), "content", "modified_at")
 
 
 def read_metadata(spark: SparkSession, path: str, version_id: str | None = None) -> DataFrame:
