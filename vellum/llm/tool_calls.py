@@ -8,99 +8,57 @@ their tool, and each call becomes one canonical JSON record.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.llm.json_schema import Json, Schema, canonical, parsed
 from vellum.operators.ranking import row_numbers
 from vellum.session import materialize
 
 REFERENCE = "$result"
-#: What JSON schema calls the types of parsed JSON. True and False are no numbers.
-TYPES = {
-    "object": lambda v: isinstance(v, dict),
-    "array": lambda v: isinstance(v, list),
-    "string": lambda v: isinstance(v, str),
-    "boolean": lambda v: isinstance(v, bool),
-    "null": lambda v: v is None,
-    "integer": lambda v: isinstance(v, (int, float)) and not isinstance(v, bool) and v == int(v),
-    "number": lambda v: isinstance(v, (int, float)) and not isinstance(v, bool),
-}
-
-
-def fault(value: object, schema: dict, path: str = "$") -> str | None:
-    """The first place where ``value`` breaks ``schema``, and how; None if it is valid.
-
-    Understood are type, enum, required, properties, additionalProperties: false, items,
-    minimum and maximum. A reference to another call's result is valid everywhere.
-    """
-    if isinstance(value, dict) and set(value) == {REFERENCE}:
-        return None
-    kinds = schema.get("type", [])
-    kinds = [kinds] if isinstance(kinds, str) else kinds
-    if kinds and not any(TYPES[k](value) for k in kinds):
-        return f"{path}: not of type {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
-        return f"{path}: not an allowed value"
-    if TYPES["number"](value) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
-        return f"{path}: out of range"
-    if isinstance(value, list) and "items" in schema:
-        return next((f for i, v in enumerate(value) if (f := fault(v, schema["items"], f"{path}[{i}]"))), None)
-    if isinstance(value, dict):
-        known = schema.get("properties", {})
-        for name in schema.get("required", []):
-            if name not in value:
-                return f"{path}.{name}: missing"
-        for name, item in value.items():
-            if name in known and (f := fault(item, known[name], f"{path}.{name}")):
-                return f
-            if name not in known and schema.get("additionalProperties") is False:
-                return f"{path}.{name}: not expected"
-    return None
-
-
-def canonical(value: object) -> str:
-    """JSON with sorted names, no spaces and text as it is."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
-
-
-def _no_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def parsed(text: str | None) -> object:
-    """Parsed JSON; ValueError if ``text`` is none, or holds numbers that JSON cannot write."""
-    if text is None:
-        raise ValueError("no JSON")
-    value = json.loads(text, parse_constant=_no_constant)
-    canonical(value)
-    return value
+
+
+def is_reference(value: Json) -> bool:
+    """Whether a value stands for another call's result, which can be anything."""
+    return isinstance(value, dict) and set(value) == {REFERENCE}
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``step``: 0 for calls that use no result, else one more than the last call used.
 
     Calls that use each other's results in a circle, or those of such calls, have no step. Results
-    of calls that do not exist are not waited for. There are as many passes as the longest
-    chain of calls; each looks only at calls that still wait.
+    of calls that do not exist are not waited for. A call that waits for a single other one is
+    skipped by those that wait for it, so a chain is done in as many passes as its length has binary digits.
     """
-    ids = ["conv_id", "call_id"]
-    used = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$result"\s*:\s*"([^"]+)"'), 1)))
+    ids, used = ["conv_id", "call_id"], ["conv_id", "uses"]
+    names = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$result"\s*:\s*"([^"]+)"'), 1))
     known = calls.select("conv_id", F.col("call_id").alias("uses"))
-    waiting = materialize(calls.select(*ids, used.alias("uses")).join(known, ["conv_id", "uses"], "left_semi"), "waiting")
-    ready = calls.select(*ids).join(waiting, ids, "left_anti")
-    steps, step = ready.withColumn("step", F.lit(0)), 0
+    # ``step``: how far a call is behind the one it uses or, once that has its step, the step itself.
+    waiting = materialize(calls.select(*ids, F.explode(names).alias("uses")).join(known, used, "left_semi")
+                          .withColumn("step", F.lit(1)), "waiting")
+    ready = calls.select(*ids).join(waiting, ids, "left_anti").withColumn("step", F.lit(0))
+    steps = ready
+
+    def follow(rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Replace the call used, if it is among ``others`` (ids, uses, step), by what that one uses."""
+        others = others.select("conv_id", F.col("call_id").alias("uses"), F.col("uses").alias("next"), F.col("step").alias("more"))
+        return rows.join(others, used, "left").select(
+            *ids, F.when(F.col("more").isNull(), F.col("uses")).otherwise(F.col("next")).alias("uses"),
+            (F.col("step") + F.coalesce("more", F.lit(0))).alias("step"))
+
     while not waiting.isEmpty():
-        step += 1
-        blocked = materialize(waiting.join(ready.select("conv_id", F.col("call_id").alias("uses")), ["conv_id", "uses"], "left_anti"),
-                              "waiting")
-        ready = materialize(waiting.select(*ids).distinct().join(blocked, ids, "left_anti"), "ready")
+        waiting = materialize(follow(waiting, ready.withColumn("uses", F.lit(None).cast("string"))), "waiting")
+        calls_left = waiting.groupBy(*ids).agg(F.count("uses").alias("open"), F.count("*").alias("n"), F.min("uses").alias("uses"),
+                                               F.max("step").alias("step"))
+        ready = materialize(calls_left.where("open = 0").select(*ids, "step"), "ready")
         if ready.isEmpty():
             break
-        steps, waiting = steps.union(ready.withColumn("step", F.lit(step))), blocked
+        steps = steps.union(ready)
+        single = calls_left.where("open = 1 AND n = 1")
+        waiting = follow(waiting.join(ready, ids, "left_anti"), single)
     return steps
 
 
@@ -128,8 +86,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
 
     Columns: conv_id, call_id, ``position`` (1, 2, ... in the conversation; null for rows
     that are not linked), ``step`` (see call_steps), ``status``, ``detail`` and ``record``. The status is
-    ok, no_result, no_call, unknown_tool, invalid_json, invalid_arguments, circular, no_id or
-    repeated_id; only ok calls have a record. Of several calls or results with one identifier the
+    ok, no_result, no_call, unknown_tool, invalid_json, invalid_schema (the tool's, or it has keywords
+    that are not supported), invalid_arguments, circular, no_id or repeated_id; only ok calls have a record. Of several calls or results with one identifier the
     first turn is linked, the others are repeated_id. Calls and results without conversation or
     identifier are no_id. The detail of both says what they are. Rows equal in all columns count
     as one.
@@ -147,6 +105,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     linked = ordered.join(results, ids, "left").join(tools, "name", "left").select(
         *ids, "position", "step", "name", "arguments", "content", "answered", "schema")
 
+    tools_read: dict[str, Schema] = {}
+
     def judge(call: dict) -> tuple[str, str | None, str | None]:
         if call["schema"] is None:
             return "unknown_tool", call["name"], None
@@ -154,7 +114,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
             arguments = parsed(call["arguments"])
         except (ValueError, RecursionError) as error:
             return "invalid_json", str(error), None
-        if wrong := fault(arguments, json.loads(call["schema"])):
+        try:
+            if call["schema"] not in tools_read:
+                tools_read[call["schema"]] = Schema(parsed(call["schema"]), is_reference)
+            wrong = tools_read[call["schema"]].fault(arguments)
+        except (ValueError, RecursionError) as error:
+            return "invalid_schema", str(error), None
+        if wrong:
             return "invalid_arguments", wrong, None
         if call["step"] is None:
             return "circular", None, None
