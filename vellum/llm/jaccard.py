@@ -33,8 +33,8 @@ COORDINATES, DENSITY = 32, 8
 POINTS, LEAF, SMALL_LEAF = 2_000, 400, 16
 #: Shared shingles up to which sets are compared as rows of a matrix.
 WIDE = 50_000
-#: Digests collected before they are sent on.
-PACK = 1_000_000
+#: Digests collected before they are sent on, and sets with one of them that are still sent one by one.
+PACK, FEW = 1_000_000, 64
 NOTHING = np.empty(0, np.uint64)
 
 
@@ -136,23 +136,27 @@ class Threshold:
         return np.concatenate(out)
 
 
-def _pairs(digests: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first row of each digest, its smallest id's partner ids, those smallest ids), rows sorted by digest and id."""
+def _pairs(digests: np.ndarray, ids: np.ndarray, more: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted digests with ids, and pairs (the smallest id of a digest, another one with it).
+
+    Only digests that more than ``more`` ids have make pairs. Of those the smallest id is kept, of others all.
+    """
     order = np.lexsort((ids, digests))
     digests, ids = digests[order], ids[order]
-    first = np.ones(len(digests), bool)
-    first[1:] = digests[1:] != digests[:-1]
-    smallest = ids[np.flatnonzero(first)[np.cumsum(first) - 1]]
-    other = ids != smallest
+    starts = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))
+    sizes = np.diff(np.append(starts, len(digests)))
+    smallest = np.repeat(ids[starts], sizes)
+    other = (ids != smallest) & np.repeat(sizes > more, sizes)
     edges = np.unique(np.stack([smallest[other], ids[other]]), axis=1) if other.any() else np.empty((2, 0), np.int64)
-    return digests[first], ids[first], edges
+    return digests[~other], ids[~other], edges
 
 
 def meetings(docs: DataFrame, text: str, width: int, least: Threshold) -> DataFrame:
-    """Pairs ``a``, ``b`` of set ids, so that similar sets are connected by pairs.
+    """Pairs ``a``, ``b`` of set ids, so that sets that link have a digest in common with one ``a``.
 
     Each digest is followed from the smallest set id that has it, never between all that have
-    it, and repeated digests are merged before the shuffle.
+    it. If very many sets of a task have it, only their smallest is sent on, and the pairs with it are
+    ``early``: the smallest set of all is then two pairs away from the others.
     """
     parts = 16 + docs.count() // 20_000
 
@@ -161,7 +165,7 @@ def meetings(docs: DataFrame, text: str, width: int, least: Threshold) -> DataFr
         digests, ids, held = [], [], 0
 
         def send() -> pa.RecordBatch:
-            keys, smallest, edges = _pairs(np.concatenate(digests), np.repeat(*map(np.array, zip(*ids))))
+            keys, smallest, edges = _pairs(np.concatenate(digests), np.repeat(*map(np.array, zip(*ids))), FEW)
             part = (keys % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             ends = np.cumsum(np.bincount(part, minlength=parts))
@@ -192,11 +196,12 @@ def meetings(docs: DataFrame, text: str, width: int, least: Threshold) -> DataFr
         joined = [b"".join(table.column(c).to_pylist()) for c in ("digests", "ids")]
         _, _, edges = _pairs(np.frombuffer(joined[0], np.uint64), np.frombuffer(joined[1], np.int64))
         known = [np.frombuffer(e, np.int64).reshape(2, -1) for e in table.column("edges").to_pylist()]
-        edges = np.unique(np.concatenate([edges, *known], axis=1), axis=1)
-        return pa.table({"a": edges[0], "b": edges[1]})
+        early = np.repeat([False, True], [edges.shape[1], sum(k.shape[1] for k in known)])
+        edges = np.concatenate([edges, *known], axis=1)
+        return pa.table({"a": edges[0], "b": edges[1], "early": early})
 
     packs = docs.select(F.col(text).cast("binary")).mapInArrow(deal, "part int, digests binary, ids binary, edges binary")
-    return packs.groupBy("part").applyInArrow(meet, "a long, b long").distinct()
+    return packs.groupBy("part").applyInArrow(meet, "a long, b long, early boolean").distinct()
 
 
 def point(hashes: np.ndarray) -> np.ndarray:
@@ -351,17 +356,9 @@ def connect(members: DataFrame, data: DataFrame, met: DataFrame, search: Search,
         return found
     crowd = members.join(lookup(large), "cluster")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch.column("da").to_pylist(), batch.column("db").to_pylist())
-            kept = [i for i, p in enumerate(pairs) if search(p, [0, 1])]
-            yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
-
     own = data.join(crowd.select("sid").distinct(), "sid", "left_semi")
-    ends = [own.select(F.col("sid").alias(x), F.col("data").alias("d" + x)) for x in ("a", "b")]
     # One pair for each member is enough to join copies.
-    direct = materialize(met.groupBy("b").agg(F.min("a").alias("a")).join(ends[1], "b").join(ends[0], "a")
-                         .select("a", "b", "da", "db").mapInArrow(compare, "a long, b long"), "links")
+    direct = materialize(compared(met.groupBy("b").agg(F.min("a").alias("a")), own, search).where("linked").select("a", "b"), "links")
     joined = connected_components(direct).withColumnsRenamed({"node": "sid", "component": "joined"})
     size = own.select("sid", F.octet_length("data").alias("size"))
     placed = row_numbers(crowd.join(size, "sid").join(joined, "sid", "left").withColumn("joined", F.coalesce("joined", "sid")),
@@ -378,16 +375,31 @@ def connect(members: DataFrame, data: DataFrame, met: DataFrame, search: Search,
     return found.union(direct).union(_search_groups(rows.select("cluster", "x", "y", "sid", "joined", "data"), ["cluster", "x", "y"], search))
 
 
-def meeting_places(met: DataFrame) -> DataFrame:
+def compared(met: DataFrame, data: DataFrame, search: Search) -> DataFrame:
+    """The pairs ``a``, ``b`` with ``linked``: whether ``search`` connects the two sets."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("da").to_pylist(), batch.column("db").to_pylist())
+            linked = [bool(search(p, [0, 1])) for p in pairs]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], names=["a", "b", "linked"])
+
+    ends = [data.select(F.col("sid").alias(x), F.col("data").alias("d" + x)) for x in ("a", "b")]
+    return met.join(ends[1], "b").join(ends[0], "a").select("a", "b", "da", "db").mapInArrow(compare, "a long, b long, linked boolean")
+
+
+def meeting_places(met: DataFrame, linked: DataFrame) -> DataFrame:
     """``cluster`` and ``sid``, so that sets with a common digest share a cluster.
 
-    A digest is followed from the smallest set of a task that has it, and that one from the
-    smallest of all. So a cluster is a set with those at most two pairs away.
+    A cluster is a set with those that it met, or that met one of these early. Where all these
+    pairs are ``linked``, as among copies of a text, the sets are connected and need no place to meet.
     """
-    x, y = met.alias("x"), met.alias("y")
-    further = x.join(y, F.col("x.b") == F.col("y.a")).select("x.a", "y.b")
-    own = met.select("a", F.col("a").alias("b"))
-    return met.union(further).union(own).distinct().select(F.col("a").alias("cluster"), F.col("b").alias("sid"))
+    early = met.where("early").select(F.col("a").alias("b"), F.col("b").alias("further"))
+    further = met.join(early, "b").select("a", F.col("further").alias("b"))
+    around = met.select("a", "b").union(further).distinct().join(linked.withColumn("linked", F.lit(True)), ["a", "b"], "left")
+    apart = materialize(around.where("linked IS NULL").select("a").distinct(), "centres")
+    near = around.select("a", "b").join(lookup(apart), "a", "left_semi").union(apart.select("a", F.col("a").alias("b")))
+    return near.select(F.col("a").alias("cluster"), F.col("b").alias("sid"))
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, text: str, width: int, least: Threshold) -> DataFrame:
@@ -402,11 +414,14 @@ def similar_sets(docs: DataFrame, sets: DataFrame, text: str, width: int, least:
         return links([np.frombuffer(s, np.uint64) for s in sets], joined, least)
 
     met = materialize(meetings(docs, text, width, least), "meetings")
-    places = materialize(meeting_places(met), "meeting-places")
-    known = materialize(sets.join(places.select("sid").distinct(), "sid", "left_semi").groupBy("sid").agg(
+    some = met.select(F.explode(F.array("a", "b")).alias("sid")).distinct()
+    known = materialize(sets.join(some, "sid", "left_semi").groupBy("sid").agg(
         F.min(F.struct("key", "mark")).alias("row"), F.first("point").alias("data")), "points")
-    possible = connected_components(connect(places, known.select("sid", "data"), met, possible, POINTS))
-    members = materialize(known.join(possible.withColumnRenamed("node", "sid"), "sid").select(
+    points = known.select("sid", "data")
+    linked = materialize(compared(met.select("a", "b").distinct(), points, possible).where("linked").select("a", "b"), "linked")
+    places = materialize(meeting_places(met, linked), "meeting-places")
+    clusters = connected_components(connect(places, points, met, possible, POINTS).union(linked))
+    members = materialize(known.join(clusters.withColumnRenamed("node", "sid"), "sid").select(
         "sid", F.col("component").alias("cluster"), F.col("row.key").alias("k"), F.col("row.mark").alias("m")), "members")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
