@@ -143,7 +143,7 @@ def _pairs(digests: np.ndarray, ids: np.ndarray, more: int = 0) -> tuple[np.ndar
     """
     order = np.lexsort((ids, digests))
     digests, ids = digests[order], ids[order]
-    starts = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))
+    starts = np.flatnonzero(np.append(True, digests[1:] != digests[:-1])[:len(digests)])
     sizes = np.diff(np.append(starts, len(digests)))
     smallest = np.repeat(ids[starts], sizes)
     other = (ids != smallest) & np.repeat(sizes > more, sizes)
