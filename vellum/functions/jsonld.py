@@ -198,6 +198,34 @@ def node_checksum(text: str) -> str | None:
     return next((node[key] for key in CHECKSUM_KEYS if key in node), None) if isinstance(node, _Hashes) else None
 
 
+#: Bytes of text from which a document may be too large for one VARIANT (128 MiB).
+LARGE = 16 << 20
+
+
+def parse_large(body, top_keys: tuple[str, ...]) -> Column:
+    """A well-formed document read one graph item at a time: struct of ``doc``, ``graph`` and ``reason``.
+
+    ``doc`` holds only the top-level object's ``top_keys``. The reason is NULL if the document is
+    accepted. Repeated keys are looked for in graph items, ``top_keys``, the context and the top level.
+    """
+    text = _col(body)
+    is_list = first_char(text) == "["
+    keys = F.when(first_char(text) == "{", F.json_object_keys(text))
+    graph = F.when(is_list, F.from_json(text, "array<variant>", STRICT)).otherwise(
+        F.from_json(text, "`@graph` array<variant>", STRICT)["@graph"])
+    named = ("@context", *top_keys)
+    head = F.from_json(text, ", ".join(f"`{k}` variant" for k in named), STRICT)
+    unread = F.lit(False)
+    for key in named:
+        unread = unread | (F.array_contains(keys, key) & head[key].isNull())
+    repeated = F.coalesce((F.size(keys) != F.size(F.array_distinct(keys))) | unread, F.lit(False))
+    wants_graph = is_list | F.array_contains(keys, "@graph")
+    reason = (F.when(~is_list & keys.isNull(), "not_a_graph").when(repeated, "duplicate_key")
+               .when(wants_graph & graph.isNull(), F.when(graph_item_texts(text).isNull(), "not_a_graph").otherwise("duplicate_key")))
+    top = F.try_parse_json(F.to_json(F.struct(*[head[k].alias(k) for k in top_keys])))
+    return F.struct(top.alias("doc"), graph.alias("graph"), reason.alias("reason"))
+
+
 def graph_item_texts(body) -> Column:
     """The original JSON text of every graph item of a document, aligned with
     :func:`graph_items` (an object's ``@graph`` array, or a top-level array).

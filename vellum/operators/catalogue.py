@@ -41,23 +41,27 @@ def current_documents(docs: DataFrame) -> DataFrame:
 
 
 def parsed_documents(current: DataFrame) -> DataFrame:
-    """Current documents with the parsed body ``doc`` (VARIANT) and the reject ``reason``.
+    """Current documents with the parsed body ``doc`` (VARIANT), its ``graph`` items and the reject ``reason``.
 
     Reasons, first that applies: ``invalid_json``, ``duplicate_key`` (valid syntax but an
     object repeats a key), ``not_a_graph`` (top level neither object nor array, or an
-    ``@graph`` that is not an array). Accepted documents have ``reason`` NULL.
+    ``@graph`` that is not an array). Accepted documents have ``reason`` NULL. Documents too
+    large for one VARIANT are parsed item by item; their ``doc`` holds the top-level edges only.
     """
-    doc = jsonld.parse("body")
-    return (current
-            .withColumn("doc", doc)
-            .withColumn("_t", F.when(F.col("doc").isNotNull(), jsonld.first_char("body")))
-            .withColumn("reason",
-                        F.when(F.col("doc").isNull(),
-                               F.when(jsonld.is_wellformed("body"), "duplicate_key").otherwise("invalid_json"))
-                        .when(~F.col("_t").isin("{", "["), "not_a_graph")
-                        .when((F.col("_t") == "{") & jsonld.field("doc", "@graph").isNotNull()
-                              & jsonld.as_array("doc", jsonld.path("@graph")).isNull(), "not_a_graph"))
-            .drop("_t"))
+    is_large = F.col("_doc").isNull() & (F.octet_length("body") > jsonld.LARGE) & jsonld.is_wellformed("body")
+    of_large = F.when(is_large, jsonld.parse_large("body", (GROUP_EDGE_KEY, ARTIFACT_EDGE_KEY)))
+    reason = (F.when(F.col("_doc").isNull(), F.when(jsonld.is_wellformed("body"), "duplicate_key").otherwise("invalid_json"))
+               .when(~F.col("_t").isin("{", "["), "not_a_graph")
+               .when((F.col("_t") == "{") & jsonld.field("_doc", "@graph").isNotNull()
+                     & jsonld.as_array("_doc", jsonld.path("@graph")).isNull(), "not_a_graph"))
+    large = F.col("_large").isNotNull()
+    return (current.withColumn("_doc", jsonld.parse("body"))
+            .withColumn("_t", F.when(F.col("_doc").isNotNull(), jsonld.first_char("body")))
+            .withColumn("_large", of_large)
+            .withColumn("doc", F.when(large, F.col("_large.doc")).otherwise(F.col("_doc")))
+            .withColumn("reason", F.when(large, F.col("_large.reason")).otherwise(reason))
+            .withColumn("graph", F.when(F.col("reason").isNull(), F.when(large, F.col("_large.graph")).otherwise(jsonld.graph_items("_doc"))))
+            .drop("_doc", "_t", "_large"))
 
 
 def document_rejects(current: DataFrame) -> DataFrame:
@@ -71,8 +75,7 @@ def document_rejects(current: DataFrame) -> DataFrame:
 
 def node_table(parsed: DataFrame) -> DataFrame:
     """One row per graph item of each accepted document: doc_uri, doc_id, pos, node (VARIANT)."""
-    items = F.when(F.col("reason").isNull(), jsonld.graph_items("doc"))
-    return parsed.select("doc_uri", "doc_id", F.posexplode(items).alias("pos", "node"))
+    return parsed.select("doc_uri", "doc_id", F.posexplode("graph").alias("pos", "node"))
 
 
 def graph_nodes(current: DataFrame) -> DataFrame:
@@ -140,9 +143,8 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
     # reason would be pushed below the parse and parse every document a second time.
     accepted = F.col("reason").isNull()
     parsed = (parsed_documents(current)
-              .withColumn("_graph", F.when(accepted, jsonld.graph_items("doc")))
               .withColumn("_texts", F.when(accepted, jsonld.graph_item_texts("body"))))
-    graph = F.col("_graph")
+    graph = F.col("graph")
     entries = F.when(accepted, F.concat(
         _tagged(F.coalesce(graph, F.expr(_EMPTY_ITEMS)), "node", F.col("_texts")),
         _edge_entries(F.col("doc"), graph, GROUP_EDGE_KEY, True, "artifact"),
