@@ -66,7 +66,7 @@ class WordCodec:
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.tokens = [t for t, _ in sorted([*vocabulary.items(), *self.special.items()], key=lambda x: x[1])]
-        self.words, self.parts = Remembered(self._word, 400_000), Remembered(self._part, 300_000)
+        self.words, self.parts = Remembered(self._word, 200_000), Remembered(self._part, 100_000)
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a whole text. Special strings in the text become their own tokens."""
