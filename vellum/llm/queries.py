@@ -55,9 +55,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """The length of every document in bytes and tokens."""
-    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
-                                       job_folder(spark, "token-counts"))
+    """The length of every document in bytes and tokens.
+
+    Counts are kept in the folder that the session setting ``spark.vellum.tokenCache`` names, so later
+    runs encode only new texts. Without it they are kept for this run.
+    """
+    cache = spark.conf.get("spark.vellum.tokenCache", None) or job_folder(spark, "token-counts")
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -78,7 +82,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     samples = language.learn_languages(docs.where(~F.col("held_out")))
-    return language.identify_languages(docs.select("doc_id", "held_out", "text"), samples).drop("text")
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), samples).drop("text", "bits")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
