@@ -37,9 +37,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that have a language; ``lang`` keeps what the source said."""
-    identified = language.identify_languages(docs, language.learn_languages(docs))
-    return identified.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Documents in one of the languages that the documents name; ``lang`` keeps what the source said.
+
+    Texts without letters go, and those that are far stranger to every language than its own texts are.
+    """
+    samples = language.learn_languages(docs)
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("bits") <= language.usual_bits(samples))
+    return language.identify_languages(docs, samples).where(known).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
