@@ -10,6 +10,7 @@ version with one ordered ``collect_list`` of that version's own parts.
 from __future__ import annotations
 
 import json
+import uuid
 from contextlib import ExitStack
 
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from vellum.functions import distributions as dist
 from vellum.functions import jsonld
 from vellum.operators.ranking import row_numbers
+from vellum.session import job_folder, materialize
 from vellum.sources.stores import Store
 
 DEFAULT_CONTEXT = "https://context.lumen.example/catalog.jsonld"  # JSON-LD context of datasets
@@ -409,37 +411,69 @@ def build_datasets(releases: DataFrame, dists: DataFrame, blobs: DataFrame,
                     F.coalesce(F.size("_p"), F.lit(0)).alias("parts"), doc.alias("document"))
 
 
-def _stream_documents(root: str):
-    """Write documents from rows sorted by (path, piece, seq): piece 0 is the header,
-    1 a part, 2 the footer. A file can be seen once its footer is written; memory holds one
-    row at a time, whatever the size of a document."""
+CHUNK_SCHEMA = ("path string, piece int, seq long, chunk string, bytes long, begins int, ends int, "
+                "version_id string, account string")
+
+
+def _write_chunks(root: str):
+    """Write the rows of a task (path, piece, seq, text ...), which are in order, one chunk for each document.
+
+    Piece 0 is the header of a document, 1 a part, 2 the footer. Memory holds one row at a time.
+    """
     def run(batches):
-        store, file, size = Store(root), None, 0
+        store, chunk = Store(root), None
         with ExitStack() as writing:
             for pdf in batches:
                 done = []
-                for path, piece, text, version_id, account in zip(pdf["path"], pdf["piece"], pdf["text"],
-                                                                  pdf["version_id"], pdf["account"]):
-                    if piece == 0:
-                        file, size, separator = writing.enter_context(store.create(path)), 0, b""
-                    data = text.encode("utf-8")
-                    if piece == 1:
-                        data, separator = separator + data, b","
-                    file.write(data)
-                    size += len(data)
-                    if piece == 2:
+                for path, piece, seq, text, version_id, account in pdf.itertuples(index=False):
+                    if chunk is None or chunk["path"] != path:
                         writing.close()
-                        done.append((version_id, account, f"{root}/{path}", size))
-                yield pd.DataFrame(done, columns=["version_id", "account", "path", "bytes"])
+                        if chunk is not None:
+                            done.append(chunk)
+                        name = uuid.uuid4().hex
+                        file = writing.enter_context(store.create(name))
+                        chunk = {"path": path, "piece": piece, "seq": seq, "chunk": name, "bytes": 0, "begins": piece, "ends": None,
+                                 "version_id": version_id, "account": account}
+                    data = b"," * (chunk["ends"] == piece == 1) + text.encode("utf-8")
+                    file.write(data)
+                    chunk["bytes"] += len(data)
+                    chunk["ends"] = piece
+                yield pd.DataFrame(done, columns=CHUNK_COLUMNS)
+            writing.close()
+            yield pd.DataFrame([] if chunk is None else [chunk], columns=CHUNK_COLUMNS)
+    return run
+
+
+CHUNK_COLUMNS = [c.split()[0] for c in CHUNK_SCHEMA.split(", ")]
+
+
+def _join_chunks(chunk_root: str, root: str):
+    """Put the chunks of each document together, block by block. They stay, as a lost task may need them again."""
+    def run(batches):
+        written, store = Store(chunk_root), Store(root)
+        for pdf in batches:
+            done = []
+            for path, chunks, version_id, account in pdf.itertuples(index=False):
+                size, before = 0, None
+                with store.create(path) as file:
+                    for c in chunks:
+                        if before == c["begins"] == 1:
+                            size += file.write(b",")
+                        for block in written.blocks(c["chunk"]):
+                            size += file.write(block)
+                        before = c["ends"]
+                done.append((version_id, account, f"{root}/{path}", size))
+            yield pd.DataFrame(done, columns=["version_id", "account", "path", "bytes"])
     return run
 
 
 def write_dataset_files(frames: DataFrame, parts: DataFrame, root: str, path: F.Column, partitions: int) -> DataFrame:
     """Write one document file per row of ``frames`` at ``path`` (a column over frames) below ``root``.
 
-    Header, parts and footer are streamed in order through one sorted partition per
-    file, so no document is ever built in memory. Returns version_id, account, path,
-    bytes of every file written (computed when read: callers write it out).
+    All rows of all documents are sorted into ranges, and each task writes its range: a release with
+    most of the files spreads over many tasks. The chunks of a document are then joined
+    by copying blocks, so no document is ever built in memory. Returns version_id, account,
+    path, bytes of every file written (computed when read: callers write it out).
     """
     # one writer per file: when several releases land on one path, the latest submission wins
     latest = Window.partitionBy("path").orderBy(F.col("submitted_at").desc(), F.col("release_id").desc())
@@ -453,6 +487,10 @@ def write_dataset_files(frames: DataFrame, parts: DataFrame, root: str, path: F.
         "path", F.lit(1).alias("piece"), F.col("seq").cast("bigint").alias("seq"),
         F.col("part_json").alias("text"), "version_id", "account")
     rows = heads.unionByName(body).unionByName(feet)
-    return (rows.repartition(partitions, "path")
-                .sortWithinPartitions("path", "piece", "seq")
-                .mapInPandas(_stream_documents(root), "version_id string, account string, path string, bytes long"))
+    order, chunk_root = ["path", "piece", "seq"], job_folder(frames.sparkSession, "dataset-chunks")
+    chunks = materialize(rows.select(*order, "text", "version_id", "account").repartitionByRange(partitions, *order)
+                         .sortWithinPartitions(*order).mapInPandas(_write_chunks(chunk_root), CHUNK_SCHEMA), "dataset-chunk-index")
+    documents = chunks.groupBy("path").agg(
+        F.sort_array(F.collect_list(F.struct("piece", "seq", "chunk", "begins", "ends"))).alias("chunks"),
+        F.first("version_id").alias("version_id"), F.first("account").alias("account"))
+    return documents.mapInPandas(_join_chunks(chunk_root, root), "version_id string, account string, path string, bytes long")
