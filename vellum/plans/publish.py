@@ -13,6 +13,7 @@ from vellum.operators import files as fl
 from vellum.operators import publish as pb
 from vellum.operators.history import VersionCatalogue, deletion_events
 from vellum.operators.ranking import row_numbers
+from vellum.operators.strict import refuse
 from vellum.plans import deletion
 from vellum.session import job_folder
 from vellum.sources.stores import Store
@@ -113,8 +114,8 @@ def publish_preflight(spark: SparkSession, folder: str, strict: bool = False) ->
     """
     releases = _releases(spark, folder)
     found = pb.first_faults(releases, pb.parse_distributions(_dists(spark, folder)), pb.validate_metadata(releases))
-    if strict and (fault := found.where("reason IS NOT NULL").first()):
-        raise ValueError(f"release {fault.release_id} cannot be published: {fault.reason}")
+    if strict:
+        refuse(found.where("reason IS NOT NULL"), "releases that cannot be published")
     return found
 
 
@@ -123,23 +124,34 @@ def duplicate_variants(spark: SparkSession, folder: str) -> DataFrame:
     return pb.duplicate_variants(pb.parse_distributions(_dists(spark, folder)))
 
 
-def upsert_catalogue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def _refuse_bad_ids(releases: DataFrame) -> None:
+    refuse(pb.validate_version_ids(releases).where("NOT coalesce(valid, false)").select("release_id", "normalised_id"),
+           "releases without a valid version id")
+
+
+def upsert_catalogue(spark: SparkSession, folder: str, root: str | None = None, strict: bool = False) -> DataFrame:
     """Submitted releases merged into the version catalogue stored under ``root``.
 
     The latest submission of each version wins. A later run with the same ``root`` continues the
-    catalogue; running it again, or with the releases in several parts, gives the same table.
+    catalogue; running it again, or with the releases in several parts, gives the same table. With
+    ``strict``, a release without a valid version id fails the job and leaves the catalogue as it is.
     """
+    if strict:
+        _refuse_bad_ids(_releases(spark, folder))
     stored = VersionCatalogue(spark, root or job_folder(spark, "catalogue"), buckets=16)
     stored.merge(_releases(spark, folder))
     return stored.live()
 
 
-def catalogue_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def catalogue_history(spark: SparkSession, folder: str, root: str | None = None, strict: bool = False) -> DataFrame:
     """The stored version catalogue after all releases and delete requests.
 
-    One row for each release with the time in which it was live. ``root`` as for
-    ``upsert_catalogue``.
+    One row for each release with the time in which it was live. ``root`` and ``strict`` as for
+    ``upsert_catalogue``; targets that cannot be deleted are refused, too.
     """
+    if strict:
+        _refuse_bad_ids(_releases(spark, folder))
+        refuse(deletion.deletion_rejects(spark, folder), "targets that cannot be deleted")
     stored = VersionCatalogue(spark, root or job_folder(spark, "catalogue"), buckets=16)
     plan = deletion.exclude_kept(spark, folder)
     stored.merge(_releases(spark, folder), deletion_events(plan, read_table(spark, folder, "targets")))
@@ -158,14 +170,17 @@ def build_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return pb.build_datasets(_releases(spark, folder), _dists(spark, folder), _blobs(spark, folder))
 
 
-def write_datasets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def write_datasets(spark: SparkSession, folder: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """The dataset document of each version's latest release written as one file per
     version under ``out/account=<account>/group/artifact/version.jsonld``.
 
     Documents are streamed into files by Arrow-batched tasks (header, parts in order,
     footer) and renamed into place when complete; the returned table of written files is
-    read back from a table written next to them.
+    read back from a table written next to them. With ``strict``, a release that could not be
+    published as a whole fails the job before anything is written.
     """
+    if strict:
+        refuse(publish_preflight(spark, folder).where("reason IS NOT NULL"), "releases that cannot be published")
     out = (out or os.path.join(job_folder(spark, "datasets"), "datasets")).rstrip("/")
     Store(out)  # an unknown kind of storage fails before any work
     releases = _releases(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vellum.operators import catalogue as cat
 from vellum.operators import resolve as res
+from vellum.operators.strict import refuse
 from vellum.session import materialize
 from vellum.sources.tables import read_table
 
@@ -107,8 +108,14 @@ def expand_collections(spark: SparkSession, folder: str) -> DataFrame:
     return res.expand_collections(res.download_targets(_targets(spark, folder)), _members(spark, folder))
 
 
-def resolve_download_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every download request resolved into the exact bag of file URLs it denotes."""
+def resolve_download_targets(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Every download request resolved into the exact bag of file URLs it denotes.
+
+    With ``strict``, a target that cannot be resolved or a malformed collection answer fails the job.
+    """
+    if strict:
+        refuse(unsupported_targets(spark, folder), "targets that cannot be resolved")
+        refuse(collection_rejects(spark, folder), "malformed collection answers")
     return resolved_with_order(spark, folder).select(*res.RESOLVED_COLUMNS)
 
 
