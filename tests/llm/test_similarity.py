@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from vellum.llm.components import connected_components
-from vellum.llm.cover_tree import near_vectors, search
+from vellum.llm.cover_tree import in_cells, near_vectors, search
 from vellum.llm.jaccard import LEAF, Threshold, jaccard_components, links, new_words, shingles
 
 
@@ -143,3 +143,19 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch, block):
     expected = [(i, int(near[i].sum()), first[i], first[i] == i) for i in [*range(len(near)), 4]]
     expected += [(i, 0, i, True) for i in range(900, 907)] + [(None, 0, None, True)]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_clustered_vectors_visit_few_cells(spark, monkeypatch):
+    monkeypatch.setattr("vellum.llm.cover_tree.BLOCK", 50)
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(40, 16))
+    vectors = centres[draw.integers(0, 40, 4_000)] + draw.normal(size=(4_000, 16)) * 0.05
+    rows = spark.createDataFrame([(1, 16, i, v.tolist()) for i, v in enumerate(vectors)], "label int, length int, row long, vector array<double>")
+    dealt = in_cells(rows, 0.98).groupBy("visitor").count().collect()
+    found = {r["visitor"]: r["count"] for r in dealt}
+    assert found[False] == 4_000 and found.get(True, 0) < 4_000
+    assert in_cells(rows, 0.98).select("cell").distinct().count() >= 40
+
+
+def test_no_vectors(spark):
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label string")).count() == 0

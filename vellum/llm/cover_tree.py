@@ -1,7 +1,9 @@
 """Exact near-duplicate search among embeddings with cover trees.
 
-Vectors with the same label are split into blocks, and each pair of blocks is compared in
-one task. A block's tree has nested levels whose radii halve; each node knows how far its
+The top level of the tree of a label is a set of centres far apart. Each vector belongs to the
+cell of its nearest centre, and it also visits those cells that can hold a vector near it: those whose border
+with its own cell is near enough. Clustered vectors visit few cells. Within a cell, vectors are
+split into blocks, and each pair of blocks is compared in one task. A block's tree has nested levels whose radii halve; each node knows how far its
 vectors lie from its centre. Two trees are walked together: a pair of nodes is dropped when
 no two of their vectors can be close enough, taken as a whole when all of them must be, and
 divided otherwise.
@@ -13,14 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.llm.batches import groups
 from vellum.llm.components import connected_components
 from vellum.session import materialize
 
-BLOCK = 4096      # vectors in a block, about
+BLOCK = 4096      # vectors in a block, and in a cell of a label without clusters, about
+CENTRES = 20_000  # vectors of all labels that centres are chosen from; the driver holds them
 FEW = 24          # vectors that are compared one by one
 SLICE = 512       # rows of a distance matrix made at once
 MARGIN = 1e-7     # distances this near to a bound are decided by the vectors themselves
@@ -145,6 +148,66 @@ def search(vectors: np.ndarray, second: np.ndarray, cosine: float) -> tuple[np.n
     return found.counts, [found.find(i) for i in range(len(unit))]
 
 
+def far_apart(vectors: np.ndarray, number: int) -> np.ndarray:
+    """Of some unit vectors so many that lie far apart: each is the one farthest from those before it."""
+    chosen, away = [0], distances(vectors[:1], vectors)[0]
+    while len(chosen) < number and away.max() > MARGIN:
+        chosen.append(int(away.argmax()))
+        away = np.minimum(away, distances(vectors[chosen[-1:]], vectors)[0])
+    return vectors[chosen]
+
+
+def cells(unit: np.ndarray, centres: np.ndarray, near: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(vector, cell, whether it only visits) for the own cell of each vector and those it visits.
+
+    A vector whose distance to the border between two cells is more than ``near`` has no partner beyond
+    it. Only the lower one of two cells sends visitors to the other.
+    """
+    away = np.maximum(2 - 2 * (unit @ centres.T), 0)
+    own = away.argmin(1)
+    between = distances(centres, centres)[own]
+    border = (away - away[np.arange(len(own)), own][:, None]) / (2 * np.maximum(between, MARGIN))
+    visits = (border <= near + MARGIN) & (np.arange(len(centres)) > own[:, None])
+    rows, other = np.nonzero(visits)
+    return (np.concatenate([np.arange(len(own)), rows]), np.concatenate([own, other]),
+            np.repeat([False, True], [len(own), len(rows)]))
+
+
+def in_cells(usable: DataFrame, cosine: float) -> DataFrame:
+    """``usable`` (label, length, row, vector) with ``cell`` and ``visitor``, a row for each cell of a vector."""
+    group = ["label", "length"]
+    sizes = materialize(usable.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).alias("cells")).where("cells > 1"), "labels")
+    each = CENTRES // max(1, sizes.count())
+    order = Window.partitionBy(*group).orderBy("row")
+    drawn = (usable.join(F.broadcast(sizes), group).withColumn("n", F.row_number().over(order))
+             .where((F.col("n") <= each) & (F.col("n") <= 4 * F.col("cells"))))
+    samples: dict[tuple, list] = {}
+    for r in drawn.select(F.col("label").cast("string"), "length", "cells", "vector").collect():
+        samples.setdefault((r["label"], r["length"]), []).append((r["cells"], r["vector"]))
+    centres = {}
+    for key, rows in samples.items():
+        vectors = np.array([v for _, v in rows])
+        centres[key] = far_apart(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), rows[0][0])
+    shared = usable.sparkSession.sparkContext.broadcast(centres)
+    near = float(np.sqrt(2 - 2 * cosine))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = list(zip(batch.column("name").to_pylist(), batch.column("length").to_pylist()))
+            for key in dict.fromkeys(keys):
+                part = batch.take(pa.array([i for i, k in enumerate(keys) if k == key], pa.int64()))
+                rows, cell, visitor = np.arange(part.num_rows), np.zeros(part.num_rows, int), np.zeros(part.num_rows, bool)
+                if key in shared.value:
+                    vectors = part.column("vector").flatten().to_numpy().reshape(part.num_rows, -1)
+                    rows, cell, visitor = cells(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), shared.value[key], near)
+                part = part.take(pa.array(rows)).drop_columns("name")
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cell, pa.int32()), pa.array(visitor)],
+                                                 names=[*part.schema.names, "cell", "visitor"])
+
+    schema = usable.withColumn("cell", F.lit(0)).withColumn("visitor", F.lit(False)).schema
+    return usable.withColumn("name", F.col("label").cast("string")).mapInArrow(deal, schema)
+
+
 def near_vectors(embeddings: DataFrame, cosine: float = 0.98, key: str = "vec_id", vector: str = "embedding",
                  label: str = "label") -> DataFrame:
     """For each row: ``key``, ``n_links``, ``component_id`` and ``kept``.
@@ -164,12 +227,18 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.98, key: str = "vec_id
     usable = rows.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct()
     usable = usable.withColumn("length", F.size("vector"))
 
-    blocks = usable.groupBy("label", "length").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = usable.join(blocks, ["label", "length"]).withColumn("own", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
-    sent = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Blocks of a cell: first those of its own vectors, then those of visitors, which are only compared with its own.
+    place, own = ["label", "length", "cell"], ~F.col("visitor")
+    dealt = materialize(in_cells(usable, cosine), "cells")
+    sizes = dealt.groupBy(*place).agg(*(F.ceil(F.count_if(c) / BLOCK).cast("int").alias(n) for c, n in ((own, "blocks"), (~own, "guests"))))
+    drawn = F.xxhash64("row")
+    placed = dealt.join(sizes, place).withColumn("own", F.when(own, F.pmod(drawn, "blocks")).otherwise(
+        F.col("blocks") + F.pmod(drawn, F.greatest("guests", F.lit(1)))).cast("int"))
+    last = F.when(own, F.col("blocks") + F.col("guests")).otherwise(F.col("blocks")) - 1
+    sent = (placed.where("blocks > 0").withColumn("other", F.explode(F.sequence(F.lit(0), last)))
             .withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
-            .select("label", "length", "x", "y", F.expr("own > x").alias("second"), "row", "vector"))
-    task = ["label", "length", "x", "y"]
+            .select(*place, "x", "y", F.expr("own > x").alias("second"), "row", "vector"))
+    task = [*place, "x", "y"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, task):
