@@ -15,7 +15,8 @@ from vellum.operators.history import VersionCatalogue, deletion_events
 from vellum.operators.ranking import row_numbers
 from vellum.operators.strict import refuse
 from vellum.plans import deletion
-from vellum.session import job_folder
+from vellum.plans.catalogue import catalogue_parts
+from vellum.session import job_folder, materialize
 from vellum.sources.stores import Store
 from vellum.sources.tables import read_table
 
@@ -195,6 +196,25 @@ def write_datasets(spark: SparkSession, folder: str, out: str | None = None, str
     return spark.read.parquet(index)
 
 
+VERSION_FOLDER = r"^([^/]+/[^/]+/[^/]+/[^/]+)/"  # account, group, artifact and version of a local path
+
+
+def local_files_left_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Local files that publishing leaves out: ``blob_id``, ``local_path`` and the first ``reason``.
+
+    ``outside`` the remote folder, in ``no_version_folder``, ``checksum_mismatch`` with the catalogue, or
+    ``overwritten`` by a later file of the same path.
+    """
+    blobs = _blobs(spark, folder)
+    status = fl.validate_checksums(blobs, catalogue_parts(spark, folder)).select("blob_id", (F.col("status") == "mismatch").alias("_differs"))
+    checked = blobs.select("blob_id", "local_path", "modified_at").join(status, "blob_id")
+    latest = (checked.where("NOT _differs").groupBy("local_path")
+              .agg(F.max_by("blob_id", F.struct("modified_at", "blob_id")).alias("_latest")))
+    reason = (F.when(fl.leaves_root("local_path"), "outside").when(~F.col("local_path").rlike(VERSION_FOLDER), "no_version_folder")
+               .when(F.col("_differs"), "checksum_mismatch").when(F.col("_latest") != F.col("blob_id"), "overwritten"))
+    return checked.join(latest, "local_path", "left").select("blob_id", "local_path", reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def publish_local_files(spark: SparkSession, folder: str, remote_root: str | None = None,
                         base_url: str = DEFAULT_BASE_URL, remote_path: str = DEFAULT_REMOTE_PATH) -> DataFrame:
     """Publish landed local files: hash them, place them in the remote folder, compute
@@ -202,10 +222,13 @@ def publish_local_files(spark: SparkSession, folder: str, remote_root: str | Non
 
     A file's version is the first four segments of its local path
     (account/group/artifact/version); its parts get ``count=n`` variants in path order,
-    and the version takes its title and licence from the latest release of that version.
+    and the version takes its title and licence from the latest release of that version,
+    whatever its host. Files that differ from their declared checksum, and the others that
+    ``local_files_left_out`` lists, are not published.
     Columns: version_key, version_id, account, files, document.
     """
-    blobs = _blobs(spark, folder)
+    left_out = materialize(local_files_left_out(spark, folder).select("blob_id"), "left-out")
+    blobs = _blobs(spark, folder).join(left_out, "blob_id", "left_anti")
     remote_root = (remote_root or os.path.join(job_folder(spark, "publish"), "remote")).rstrip("/")
     placed = fl.place_files(blobs, os.path.join(remote_root, remote_path)).where(F.col("status") == "written")
     urls = fl.public_urls(blobs, base_url, remote_path)
@@ -213,8 +236,7 @@ def publish_local_files(spark: SparkSession, folder: str, remote_root: str | Non
     files = (blobs.select("blob_id", "local_path")
                   .join(placed.select("blob_id"), "blob_id", "left_semi")
                   .join(urls, "blob_id").join(stats, "blob_id")
-                  .withColumn("version_key", F.regexp_extract("local_path", r"^([^/]+/[^/]+/[^/]+/[^/]+)/", 1))
-                  .where(F.col("version_key") != ""))
+                  .withColumn("version_key", F.regexp_extract("local_path", VERSION_FOLDER, 1)))
     ext = dist.name_extensions("local_path")
     numbered = row_numbers(files, ["version_key"], [F.col("local_path").asc(), F.col("blob_id").asc()], "_rn") \
         .select("version_key", F.col("public_url").alias("url"), "sha256", F.col("byte_length").alias("length"),
@@ -224,8 +246,11 @@ def publish_local_files(spark: SparkSession, folder: str, remote_root: str | Non
     parts = pb.part_json(rows, ("version_key", "seq"))
     grouped = parts.groupBy("version_key").agg(
         F.sort_array(F.collect_list(F.struct("seq", "part_json"))).alias("_p"))
-    catalogue = pb.merge_catalogue(None, _releases(spark, folder)) \
-        .withColumn("version_key", F.regexp_replace("version_id", r"^[^:/]+://[^/]+/", ""))
+    # Several hosts may hold one path: the latest release of all gives its version's data.
+    released = pb.merge_catalogue(None, _releases(spark, folder))
+    latest = F.max_by(F.struct(*released.columns), F.struct("submitted_at", "release_id"))
+    catalogue = (released.groupBy(F.regexp_replace("version_id", r"^[^:/]+://[^/]+/", "").alias("version_key"))
+                 .agg(latest.alias("_r")).select("version_key", "_r.*"))
     releases = _releases(spark, folder).select("release_id", "abstract", "description", "attribution",
                                                "derived_from")
     meta = catalogue.join(releases, "release_id")
