@@ -8,7 +8,7 @@ from rowsets import rows, sorted_tuples
 import model
 from vellum.operators import fetches as fx
 from vellum.operators import resolve as res
-from vellum.plans import catalogue, publish
+from vellum.plans import catalogue, files, publish
 
 T0 = dt.datetime(2025, 1, 1)
 TARGETS = ("target_id bigint, request_id bigint, pos int, verb string, target string, all_versions boolean, "
@@ -65,8 +65,9 @@ def test_attach_checksum_single_and_versions_to_read(spark):
 
 def test_publish_local_files_structure(spark, sf001, tmp_path):
     blobs = model.load(sf001, "file_blobs")
+    differs = {r.blob_id for r in files.validate_checksums(spark, sf001).collect() if r.status == "mismatch"}
     per_version = defaultdict(set)
-    for p in blobs.local_path:
+    for p in blobs.local_path[~blobs.blob_id.isin(differs)]:
         pieces = p.split("/")
         if len(pieces) >= 5:
             per_version["/".join(pieces[:4])].add(p)
