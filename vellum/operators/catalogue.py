@@ -124,9 +124,13 @@ FLAT_COLUMNS = ("kind", "parent_uri", "pos", "child_uri", "node_id", "download_u
 PART_COLUMNS = ("version_uri", "pos", "file_uri", "node_id", "download_url", "byte_size", "checksum")
 
 
-def flatten_catalogue(current: DataFrame) -> DataFrame:
+KINDS = ("part", "artifact", "version")
+
+
+def flatten_catalogue(current: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """Parts, group->artifact edges and artifact->version edges of every current
-    document in one pass: each document is parsed once and exploded once.
+    document in one pass: each document is parsed once and exploded once. Only ``kinds``
+    are made: jobs on edges do not look at parts and their checksums.
 
     Columns: kind (``part`` / ``artifact`` / ``version``), parent_uri (the document URI),
     pos, child_uri (file, artifact or version URI), node_id, download_url, byte_size,
@@ -143,12 +147,12 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
     # reason would be pushed below the parse and parse every document a second time.
     accepted = F.col("reason").isNull()
     parsed = (parsed_documents(current)
-              .withColumn("_texts", F.when(accepted, jsonld.graph_item_texts("body"))))
+              .withColumn("_texts", F.when(accepted & F.lit("part" in kinds), jsonld.graph_item_texts("body"))))
     graph = F.col("graph")
-    entries = F.when(accepted, F.concat(
-        _tagged(F.coalesce(graph, F.expr(_EMPTY_ITEMS)), "node", F.col("_texts")),
-        _edge_entries(F.col("doc"), graph, GROUP_EDGE_KEY, True, "artifact"),
-        _edge_entries(F.col("doc"), graph, ARTIFACT_EDGE_KEY, False, "version")))
+    made = {"part": _tagged(F.coalesce(graph, F.expr(_EMPTY_ITEMS)), "node", F.col("_texts")),
+            "artifact": _edge_entries(F.col("doc"), graph, GROUP_EDGE_KEY, True, "artifact"),
+            "version": _edge_entries(F.col("doc"), graph, ARTIFACT_EDGE_KEY, False, "version")}
+    entries = F.when(accepted, F.concat(*[made[k] for k in kinds]))
     e = parsed.select("doc_uri", "doc_id", F.explode(entries).alias("e")) \
               .select("doc_uri", "doc_id", F.col("e.kind").alias("kind"), F.col("e.pos").alias("pos"),
                       F.col("e.item").alias("item"), F.col("e.text").alias("text"))
@@ -167,6 +171,8 @@ def flatten_catalogue(current: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "node", jsonld.string_field("item", "downloadURL")).alias("download_url"),
         F.when(F.col("kind") == "node", jsonld.integer_field("item", "byteSize")).alias("byte_size"),
         "item", "text", "doc_id")
+    if "part" not in kinds:
+        return rows.withColumn("checksum", F.lit(None).cast("string")).select(*FLAT_COLUMNS)
     rows = jsonld.with_checksum(rows, "item", F.col("kind") == "part").drop("item")
     walk_flag = F.coalesce(F.col("needs_walk"), F.lit(False))
     # Marked nondeterministic so that no later filter on ``checksum`` is pushed below this
@@ -194,7 +200,7 @@ def version_edges_of(flat: DataFrame) -> DataFrame:
 def catalogue_parts(current: DataFrame) -> DataFrame:
     """Every Part node of every current document (``@type`` exactly ``"Part"``, ``file`` a
     string) with its declared checksum. Order and duplicates are kept (key: version_uri, pos)."""
-    return parts_of(flatten_catalogue(current))
+    return parts_of(flatten_catalogue(current, ("part",)))
 
 
 def artifact_edges(current: DataFrame) -> DataFrame:
@@ -204,14 +210,14 @@ def artifact_edges(current: DataFrame) -> DataFrame:
     (no rows at all from it). Items must be objects with a non-empty string ``@id`` of at
     most four identifier pieces; longer (version) URIs are dropped.
     """
-    return artifact_edges_of(flatten_catalogue(current))
+    return artifact_edges_of(flatten_catalogue(current, ("artifact",)))
 
 
 def version_edges(current: DataFrame) -> DataFrame:
     """Versions each artifact document names under ``cat:hasVersion`` (list or single
     object; other values give nothing). Items are objects with a string ``@id``; repeated
     references stay separate rows."""
-    return version_edges_of(flatten_catalogue(current))
+    return version_edges_of(flatten_catalogue(current, ("version",)))
 
 
 def checksum_map(parts: DataFrame) -> DataFrame:

@@ -108,15 +108,10 @@ def republished_checksums(docs: DataFrame) -> DataFrame:
     of the same version document, with the checksum the current document declares."""
     fetches = (docs.where((F.col("http_status") == 200) & F.col("body").isNotNull())
                    .select(cat.normalise_doc_uri("doc_uri").alias("doc_uri"), "doc_id", "fetched_at", "body"))
-    all_parts = cat.flatten_catalogue(fetches).where(F.col("kind") == "part").select(
-        F.col("parent_uri").alias("version_uri"), F.col("child_uri").alias("file_uri"), "pos", "checksum", "doc_id")
-    current_ids = cat.current_documents(docs).select("doc_id")
-    changed = (all_parts.where(F.col("checksum").isNotNull())
-                        .groupBy("version_uri", "file_uri")
-                        .agg(F.countDistinct(F.lower("checksum")).alias("values"))
-                        .where(F.col("values") >= 2))
-    last = (all_parts.join(current_ids, "doc_id", "left_semi").where(F.col("checksum").isNotNull())
-                     .groupBy("version_uri", "file_uri")
-                     .agg(F.lower(F.max_by("checksum", "pos")).alias("last_checksum")))
-    return changed.join(last, ["version_uri", "file_uri"], "left") \
-                  .select("version_uri", "file_uri", "values", "last_checksum")
+    parts = cat.flatten_catalogue(fetches, ("part",)).where(F.col("checksum").isNotNull()).select(
+        F.col("parent_uri").alias("version_uri"), F.col("child_uri").alias("file_uri"), "pos", F.lower("checksum").alias("checksum"), "doc_id")
+    current = cat.current_documents(docs).select("doc_id", F.lit(True).alias("is_current"))
+    return (parts.join(current, "doc_id", "left").groupBy("version_uri", "file_uri")
+                 .agg(F.countDistinct("checksum").alias("values"),
+                      F.max_by("checksum", F.when(F.col("is_current"), F.col("pos"))).alias("last_checksum"))
+                 .where(F.col("values") >= 2))

@@ -29,7 +29,7 @@ def empty_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue references to documents never landed."""
-    c = Catalogue.load(spark, folder)
+    c = Catalogue.load(spark, folder, ("artifact", "version"))
     return rp.dangling_references(c.artifact_edges, c.version_edges, c.current)
 
 

@@ -22,15 +22,17 @@ class Catalogue:
     version_edges: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Catalogue":
+    def load(cls, spark: SparkSession, folder: str, kinds: tuple[str, ...] = cat.KINDS) -> "Catalogue":
         """Flatten the landed documents once and cut the lineage there.
 
+        Only the tables of ``kinds`` have rows; jobs on edges leave parts out.
+
         Jobs that join several catalogue tables read them from one flattening written
         to the shared checkpoint folder, instead of parsing every document again for
         each table.
         """
         current = cat.current_documents(read_table(spark, folder, "jsonld_docs"))
-        flat = materialize(cat.flatten_catalogue(current), "catalogue", partition_by=("kind",))
+        flat = materialize(cat.flatten_catalogue(current, kinds), "catalogue", partition_by=("kind",))
         return cls(current=current, parts=cat.parts_of(flat),
                    artifact_edges=cat.artifact_edges_of(flat), version_edges=cat.version_edges_of(flat))
 
@@ -84,13 +86,13 @@ def collection_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group download targets expanded into their artifacts."""
-    c = Catalogue.load(spark, folder)
+    c = Catalogue.load(spark, folder, ("artifact",))
     return res.expand_groups(res.download_targets(_targets(spark, folder)), c.artifact_edges)
 
 
 def expand_artifacts(spark: SparkSession, folder: str) -> DataFrame:
     """Artifact download targets expanded into their latest or all versions."""
-    c = Catalogue.load(spark, folder)
+    c = Catalogue.load(spark, folder, ("version",))
     return res.expand_artifacts(res.download_targets(_targets(spark, folder)), c.version_edges, c.latest)
 
 
@@ -156,7 +158,7 @@ def target_collisions(spark: SparkSession, folder: str, local_dir: str | None =
 def select_files(spark: SparkSession, folder: str, prefix: str = "",
                  max_bytes: int = res.DEFAULT_MAX_BYTES, n: int = res.DEFAULT_LIMIT) -> DataFrame:
     """The first ``n`` catalogue files (by URI) under ``prefix`` and below ``max_bytes``."""
-    return res.select_files(Catalogue.load(spark, folder).parts, prefix, max_bytes, n)
+    return res.select_files(cat.catalogue_parts(cat.current_documents(read_table(spark, folder, "jsonld_docs"))), prefix, max_bytes, n)
 
 
 # Identifier pieces in SQL (DuckDB dialect), for comparing with the job.
