@@ -35,7 +35,7 @@ def source_targets(sources: DataFrame, share: float = 1.5, repeats: int = 2) ->
     Targets share ``share`` times all words by weight, but no source is repeated more than
     ``repeats`` times: what it cannot give is shared among the others in the same way. So
     sources that reach their limit are those with the least limit for their weight, and one ordered pass finds
-    the common level of the rest. There is one row for each source, which one task can order.
+    the common level of the rest. Weights are above 0. There is one row for each source, which one task can order.
     """
     limit = F.lit(float(repeats)) * F.col("source_size")
     order = Window.orderBy(F.col("limit") / F.col("weight"), F.col("weight"))
