@@ -33,6 +33,8 @@ COORDINATES, DENSITY = 32, 8
 POINTS, LEAF, SMALL_LEAF = 2_000, 400, 16
 #: Shared shingles up to which sets are compared as rows of a matrix.
 WIDE = 50_000
+#: Documents whose digests are compared in one group, about; there are as many groups as that takes.
+TOGETHER = 5_000
 #: Digests collected before they are sent on, and sets with one of them that are still sent one by one.
 PACK, FEW = 1_000_000, 64
 NOTHING = np.empty(0, np.uint64)
@@ -158,7 +160,7 @@ def meetings(docs: DataFrame, text: str, width: int, least: Threshold) -> DataFr
     it. If very many sets of a task have it, only their smallest is sent on, and the pairs with it are
     ``early``: the smallest set of all is then two pairs away from the others.
     """
-    parts = 16 + docs.count() // 20_000
+    parts = 16 + docs.count() // TOGETHER
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = new_words()
@@ -168,15 +170,15 @@ def meetings(docs: DataFrame, text: str, width: int, least: Threshold) -> DataFr
             keys, smallest, edges = _pairs(np.concatenate(digests), np.repeat(*map(np.array, zip(*ids))), FEW)
             part = (keys % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            ends = np.cumsum(np.bincount(part, minlength=parts))
             keys, smallest = keys[order], smallest[order]
-            cuts = list(zip(np.append(0, ends[:-1]), ends))
-            step = -(-edges.shape[1] // parts) or 1
+            filled, starts = np.unique(part[order], return_index=True)
+            cuts = list(zip(starts, np.append(starts[1:], len(keys))))
+            step = -(-edges.shape[1] // len(filled)) or 1
             return pa.RecordBatch.from_arrays([
-                pa.array(range(parts), pa.int32()),
+                pa.array(filled, pa.int32()),
                 pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()),
                 pa.array([smallest[a:b].tobytes() for a, b in cuts], pa.binary()),
-                pa.array([edges[:, i * step:(i + 1) * step].tobytes() for i in range(parts)], pa.binary()),
+                pa.array([edges[:, i * step:(i + 1) * step].tobytes() for i in range(len(filled))], pa.binary()),
             ], names=["part", "digests", "ids", "edges"])
 
         for batch in batches:
