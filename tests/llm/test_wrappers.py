@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from vellum.llm.main_text import extract_main_text
+from vellum.llm.main_text import Place, alignment, extract_main_text
 
 PAGE = ('<html><body><div><div><a href="/">{menu}</a></div></div><div>{advert}</div><div>{article}<div>Read all our terms.</div></div>'
         "<div>{comment}</div><div>All rights reserved by the owner of this site.</div></body></html>")
@@ -33,6 +33,12 @@ def test_the_template_tells_articles_apart(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()} == articles
 
 
+@pytest.mark.parametrize("n", [4, 400])
+def test_sequences_of_any_length_are_aligned_alike(n):
+    places = [Place(f"div part{i}") for i in range(n)]
+    assert alignment([places[-1], *places[:-1]], places) == (n - 1, [(i + 1, i) for i in range(n - 1)])
+
+
 @pytest.mark.parametrize("body", ["<div>" * 5_000 + "deep" + "</div>" * 5_000, "<div>".join(f"row {i}</div>" for i in range(10_001))[:-6],
                                   "<form><input></form>\n" * 5_000 + "<p>deep</p>", "<ul>" * 2_000 + "<li>deep"])
 def test_deep_and_wide_pages_take_seconds(spark, body):

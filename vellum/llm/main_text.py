@@ -14,12 +14,13 @@ is no burden to one task.
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 from html.parser import HTMLParser
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
@@ -33,10 +34,9 @@ from vellum.session import materialize
 EVIDENCE = 4
 #: Share of a host's varying text that its article place holds at least.
 MOST_TEXT = 0.7
-#: Levels of a tree; what lies deeper counts for its last place. Two lists of places are aligned in
-#: all ways up to this number of pairs, longer ones by name and order. Places of a host's tree and of
+#: Levels of a tree; what lies deeper counts for its last place. Places of a host's tree and of
 #: all trees of a task, beyond which the rare ones or whole trees are put away.
-DEEPEST, PAIRS, PLACES, HELD_PLACES = 40, 900, 4_000, 100_000
+DEEPEST, PLACES, HELD_PLACES = 40, 4_000, 100_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements of running text; neighbours are one place in the tree however many there are.
@@ -193,19 +193,14 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def in_order(a: list[Place], b: list[Place]) -> list[tuple[int, int]]:
-    """Pairs of places with one name, each the next after the last pair."""
-    places: dict[str, list[int]] = {}
-    for j, y in enumerate(b):
-        places.setdefault(y.name, []).append(j)
-    pairs, after = [], 0
-    for i, x in enumerate(a):
-        found = places.get(x.name, [])
-        k = bisect_left(found, after)
-        if k < len(found):
-            pairs.append((i, found[k]))
-            after = found[k] + 1
-    return pairs
+def texts(trees: list[Place]) -> set[str | None]:
+    return {p.text for tree in trees for p in tree.below() if p.letters}
+
+
+def form(tree: Place, known: set[str | None], forms: dict[tuple, int]) -> int:
+    """A number for all that makes a tree like others whose texts are ``known``: equal for equal trees."""
+    text = tree.letters > 0 and tree.text in known and (tree.text,)
+    return forms.setdefault((tree.name, text, *[form(p, known, forms) for p in tree.parts]), len(forms))
 
 
 def likeness(x: Place, y: Place) -> int:
@@ -214,27 +209,53 @@ def likeness(x: Place, y: Place) -> int:
 
 
 def alignment(a: list[Place], b: list[Place]) -> tuple[int, list[tuple[int, int]]]:
-    """The largest likeness of two sequences of trees in order, and the pairs of trees."""
+    """The largest likeness of two sequences of trees in order, and the pairs of trees.
+
+    Long sequences repeat few forms of trees, so only different forms are compared. Of the table of
+    likenesses of all ends of both, some rows are kept and those between them are computed again.
+    """
     if [x.name for x in a] == [y.name for y in b]:
         return sum(map(likeness, a, b)), [(i, i) for i in range(len(a))]
-    if len(a) * len(b) > PAIRS:
-        pairs = in_order(a, b)
-        return len(pairs), pairs
-    same = {(i, j): likeness(x, y) for i, x in enumerate(a) for j, y in enumerate(b) if x.name == y.name}
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + same.get((i, j), 0))
-    pairs, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        if (i, j) in same and best[i][j] == best[i + 1][j + 1] + same[i, j]:
-            pairs.append((i, j))
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-    return best[0][0], pairs
+    if not {x.name for x in a} & {y.name for y in b}:
+        return 0, []
+    known, forms = texts(a) & texts(b), {}
+    rows, columns = ([form(tree, known, forms) for tree in trees] for trees in (a, b))
+    different = dict(zip(columns, b))
+    place = {f: k for k, f in enumerate(different)}
+    last_first = np.array([place[f] for f in reversed(columns)])
+    like = {f: np.array([likeness(x, y) if x.name == y.name else 0 for y in different.values()]) for f, x in dict(zip(rows, a)).items()}
+
+    def above(row: np.ndarray, i: int) -> np.ndarray:
+        """The row of the table for the end of ``a`` from ``i``, by that from ``i + 1``; the shortest end of ``b`` is first."""
+        return np.maximum.accumulate(np.append(0, np.maximum(row[1:], row[:-1] + like[rows[i]][last_first])))
+
+    step = isqrt(len(a)) + 1
+    row = np.zeros(len(b) + 1, np.int64)
+    kept = {len(a): row}
+    for i in reversed(range(len(a))):
+        row = above(row, i)
+        if i % step == 0:
+            kept[i] = row
+    pairs, left = [], len(b)
+    for start in range(0, len(a), step):
+        end = min(start + step, len(a))
+        table = [kept[end]]
+        for i in reversed(range(start + 1, end)):
+            table.append(above(table[-1], i))
+        here = kept[start]
+        for i in range(start, end):
+            after = table.pop()
+            while left:
+                alike = like[rows[i]][last_first[left - 1]]
+                if alike and here[left] == after[left - 1] + alike:
+                    pairs.append((i, len(b) - left))
+                    left -= 1
+                    break
+                if here[left] == after[left]:
+                    break
+                left -= 1
+            here = after
+    return int(row[-1]), pairs
 
 
 def merge(a: Place, b: Place) -> Place:
