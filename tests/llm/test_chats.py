@@ -2,7 +2,9 @@
 
 import json
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from vellum.llm import chats, tool_calls
@@ -82,6 +84,17 @@ def test_every_stored_call_has_a_row(spark, data_root, scale):
     assert found.count() == calls > 100 and found.select("chat_id", "n").distinct().count() == calls
 
 
+def test_few_chats_are_objects_at_once():
+    message = {"role": "assistant", "content": "made up", "tool_call_id": None, "tool_calls": [{"id": "x", "name": "f", "arguments": "{}"}]}
+    batch = pa.RecordBatch.from_pylist([{"chat_id": i, "messages": [message] * 20, "tools": []} for i in range(2_000)])
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in chats.link_batches(iter([batch]))) == 40_000
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_steps_of_a_long_chain_take_few_passes(spark, monkeypatch):
     passes = []
     monkeypatch.setattr(tool_calls, "materialize", lambda df, name: (passes.append(name), materialize(df, name))[1])
