@@ -94,9 +94,10 @@ def _fold(best: DataFrame, batch_id: int, tables: dict[str, KeyedTable]) -> None
                  cat.version_edges_of(flat)),
                 (tables["rejects"], keys, cat.document_rejects(winners)),
             ]
+            n = flat.count()
             # The tables are independent: their rewrites run as concurrent Spark jobs.
             with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-                for done in [pool.submit(t.replace, k, r, batch_id, touched) for t, k, r in writes]:
+                for done in [pool.submit(t.replace, k, r, batch_id, touched, n) for t, k, r in writes]:
                     done.result()
         finally:
             flat.unpersist()

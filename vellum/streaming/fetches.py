@@ -54,11 +54,12 @@ def classify_batch(batch: DataFrame, batch_id: int, tables: dict[str, KeyedTable
         new_only = fresh.join(stored.select("request_id"), "request_id", "left_anti")
         merged = stored.unionByName(new_only.select(*stored.columns)).persist()
         try:
+            n = merged.count()
             # the two rewrites are independent: they run as concurrent Spark jobs
             with ThreadPoolExecutor(max_workers=2) as pool:
-                jobs = [pool.submit(lines.replace, keys, merged, batch_id, touched),
+                jobs = [pool.submit(lines.replace, keys, merged, batch_id, touched, n),
                         pool.submit(tables["outcomes"].replace, keys, fx.classify_fetch_attempts(merged, hosts),
-                                    batch_id, touched)]
+                                    batch_id, touched, n)]
                 for done in jobs:
                     done.result()
         finally:
