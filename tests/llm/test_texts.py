@@ -7,6 +7,7 @@ import hashlib
 import json
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -227,3 +228,14 @@ def test_tool_calls_in_order_with_their_results(spark):
     assert place["a"] < place["b"] < place["c"] and sorted(place.values()) == list(range(1, 9))
     record = next(r["record"] for r in found if (r["conv_id"], r["call_id"]) == (1, "a"))
     assert record == '{"arguments":{"n":2,"q":"é"},"id":"a","name":"find","result":"ra"}'
+
+
+def test_quality_is_learned_in_place():
+    counts = np.random.default_rng(1).random((2_000, quality.FEATURES), np.float32)
+    tracemalloc.start()
+    try:
+        scorer = quality.train(counts, np.arange(2_000) % 2, rounds=2)
+        assert tracemalloc.get_traced_memory()[1] < counts.nbytes / 4
+    finally:
+        tracemalloc.stop()
+    assert np.isfinite(scorer.weights).all()

@@ -122,9 +122,13 @@ def train(counts: np.ndarray, labels: np.ndarray, rounds: int = 200, rate: float
     """Logistic regression on the shares of hashed trigrams.
 
     Both classes weigh the same while the weights are fitted; the bias then gets their real shares back.
+    ``counts`` are single-precision numbers and scaled in place, so there is one such table in memory.
     """
-    scale = np.sqrt(len(counts)) / np.sqrt((counts ** 2).sum(0) + 1e-6)
-    x = (counts * scale).astype(np.float32)
+    squares = np.zeros(counts.shape[1], np.float32)
+    for row in counts:
+        squares += row ** 2
+    scale = np.sqrt(len(counts)) / np.sqrt(squares + 1e-6)
+    x = np.multiply(counts, scale, out=counts, casting="same_kind")
     labels = labels.astype(np.float32)
     balance = labels / max(labels.sum(), 1e-9) + (1 - labels) / max((1 - labels).sum(), 1e-9)
     balance /= balance.sum()
@@ -162,20 +166,23 @@ def learn_quality(docs: DataFrame, text: str = "text", sample: int = 4000) -> Sc
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_pylist()
-            found = [np.bincount(trigrams(np.frombuffer(_padded(t), np.uint8)), minlength=FEATURES) for t in rows]
+            found = [np.unique(trigrams(np.frombuffer(_padded(t), np.uint8)), return_counts=True) for t in rows]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([votes(t) for t in rows], pa.string()),
-                 pa.array([(f / f.sum()).astype(np.float32).tobytes() for f in found], pa.binary())],
-                names=["pattern", "shares"])
+                 pa.array([places.astype(np.uint16).tobytes() for places, _ in found], pa.binary()),
+                 pa.array([(n / n.sum()).astype(np.float32).tobytes() for _, n in found], pa.binary())],
+                names=["pattern", "places", "shares"])
 
     spread = 1_000_000
     part = min(spread, -(-sample * spread // sum(patterns.values())))
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(spread)) < part)
     # Copies of one text are drawn together; one of each is enough, and the limit keeps the bound.
-    rows = drawn.distinct().limit(2 * sample).mapInArrow(count, "pattern string, shares binary").collect()
+    rows = drawn.distinct().limit(2 * sample).mapInArrow(count, "pattern string, places binary, shares binary").collect()
     if not rows:
         return Scorer(np.zeros(FEATURES, np.float32), 0.0)
-    shares = np.stack([np.frombuffer(r["shares"], np.float32) for r in rows])
+    shares = np.zeros((len(rows), FEATURES), np.float32)
+    for own, r in zip(shares, rows):
+        own[np.frombuffer(r["places"], np.uint16)] = np.frombuffer(r["shares"], np.float32)
     return train(shares, np.array([believed[r["pattern"]] for r in rows]))
 
 
